@@ -115,3 +115,43 @@ def charset_matches(patterns: DataFrame, texts: DataFrame, key: str, text: str,
         .select("pattern", "_key")
     )
     return checked.unionByName(_everything(pats, index.texts)).withColumnRenamed("_key", key)
+
+
+def word_list_key(words: Column) -> Column:
+    """The canonical form of a word list for containment: its distinct non-empty
+    words, sorted. The empty word is contained in every text, so it drops out,
+    and a list of only empty words becomes ``[]``, which every text matches."""
+    return F.array_sort(F.array_distinct(F.filter(words, lambda w: w != F.lit(""))))
+
+
+def all_words_matches(lists: DataFrame, texts: DataFrame, key: str, text: str, index: GramIndex | None = None) -> DataFrame:
+    """All ``(pattern, key)`` pairs where ``text`` contains every word of the
+    array ``pattern`` (build it with ``word_list_key``).
+
+    Each list is driven by its rarest word: the texts containing that word are
+    found with the gram index and checked for the other words.
+    """
+    index = index or GramIndex(texts, key, text)
+    pats = lists.select("pattern").where(F.col("pattern").isNotNull()).distinct()
+    words = pats.select("pattern", F.explode("pattern").alias("word"))
+    found = substring_matches(words.select(F.col("word").alias("pattern")), texts, "_key", "_text", index)
+    found = found.withColumnRenamed("pattern", "word")
+    support = found.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
+    chosen = (
+        words.join(support, "word", "left")
+        .groupBy("pattern")
+        .agg(F.min_by("word", F.col("df")).alias("word"), F.count_if(F.col("df").isNull()).alias("missing"))
+        .where(F.col("missing") == 0)
+        .select("pattern", "word")
+    )
+    checked = (
+        chosen.join(found, "word")
+        .join(index.texts, "_key")
+        .where(F.forall(F.col("pattern"), lambda w: F.contains(F.col("_text"), w)))
+        .select("pattern", "_key")
+    )
+    empty = pats.where(F.size("pattern") == 0).select("pattern")
+    everything = index.texts.select(F.array().cast("array<string>").alias("pattern"), "_key").join(
+        empty, "pattern", "left_semi"
+    )
+    return checked.unionByName(everything).withColumnRenamed("_key", key)
