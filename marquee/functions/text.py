@@ -22,7 +22,7 @@ _WHITESPACE_RUN = r"(?U)[\s\x{1c}-\x{1f}]+"
 _PLAIN_INT = r"^[+-]?[0-9]+$"
 
 # A base-10 integer with surrounding white space allowed.
-_PADDED_INT = r"(?U)^\s*[+-]?[0-9]+\s*$"
+_PADDED_INT = r"^\s*[+-]?[0-9]+\s*$"
 
 # A decimal number such as 1999, -3, 1987.4 or .5, surrounding white space allowed.
 _DECIMAL = r"(?U)^\s*[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\s*$"
@@ -33,14 +33,20 @@ _DECIMAL = r"(?U)^\s*[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\s*$"
 CORRECTED_TITLE = r"(?d)^(.*?) ?[(]([0-9]{4})[)]$"
 
 
-def fields(value: Column) -> Column:
-    """Split a raw line on '::', keeping empty pieces (``''`` gives ``['']``)."""
-    return F.split(value, FIELD_SEP, -1)
+def field_count(value: Column) -> Column:
+    """Number of '::'-separated fields of a raw line (``''`` has one field).
+
+    Separators are counted left to right without overlap, as a split does.
+    """
+    return ((F.length(value) - F.length(F.replace(value, F.lit(FIELD_SEP), F.lit("")))) / 2 + 1).cast("int")
 
 
-def field(parts: Column, i: int) -> Column:
-    """The i-th (0-based) field of a split line, or null when it is missing."""
-    return F.get(parts, F.lit(i))
+def field(value: Column, i: int) -> Column:
+    """The i-th (0-based) '::'-separated field of a raw line; '' when missing.
+
+    A literal split, not a regular expression, so it stays cheap per row.
+    """
+    return F.split_part(value, F.lit(FIELD_SEP), F.lit(i + 1))
 
 
 def title_before_year(raw_title: Column) -> Column:
@@ -65,7 +71,7 @@ def plain_int(text: Column) -> Column:
 
 def padded_int(text: Column) -> Column:
     """The integer value of a base-10 integer with surrounding white space, else null."""
-    return F.when(text.rlike(_PADDED_INT), F.regexp_replace(text, r"(?U)^\s+|\s+$", "").try_cast("int"))
+    return F.when(text.rlike(_PADDED_INT), text.try_cast("int"))
 
 
 def is_decimal(text: Column) -> Column:

@@ -26,6 +26,41 @@ from marquee.functions import text as tx
 
 MAX_GRAM = 3
 
+# Characters with a bit of their own in a text's character signature, in order:
+# the lower-case Latin letters, the digits and the space. Every other character
+# is hashed into one of the remaining bits.
+SIGNATURE_ALPHABET = "abcdefghijklmnopqrstuvwxyz0123456789 "
+_HASHED_BITS = 64 - len(SIGNATURE_ALPHABET)
+
+
+def _char_bit(c: Column) -> Column:
+    own = F.instr(F.lit(SIGNATURE_ALPHABET), c)
+    return F.when(own > 0, own - 1).otherwise(F.lit(len(SIGNATURE_ALPHABET)) + F.pmod(F.hash(c), F.lit(_HASHED_BITS)))
+
+
+def char_signature(text: Column) -> Column:
+    """A 64-bit summary of the distinct characters of a text.
+
+    If a text holds every character of a pattern, its signature contains the
+    pattern's. For a pattern of letters, digits and spaces only the converse
+    holds too, so the signature test is exact; otherwise it is a filter that
+    the real check completes.
+    """
+    return F.aggregate(
+        tx.code_points(text),
+        F.lit(0).cast("bigint"),
+        lambda acc, c: acc.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), _char_bit(c))),
+    )
+
+
+def signature_is_exact(pattern: Column) -> Column:
+    """True when the pattern's characters all have a bit of their own."""
+    return F.forall(tx.code_points(pattern), lambda c: F.instr(F.lit(SIGNATURE_ALPHABET), c) > 0)
+
+
+def _covers(sig: Column, psig: Column) -> Column:
+    return sig.bitwiseAND(psig) == psig
+
 
 def _grams_of_length(text: Column, g: int) -> Column:
     """All substrings of exactly ``g`` code points (empty for shorter texts)."""
@@ -51,15 +86,48 @@ def pattern_grams(pattern: Column) -> Column:
 
 
 class GramIndex:
-    """An inverted index from short grams to the keys of the texts holding them."""
+    """An inverted index from short grams to the texts holding them.
 
-    def __init__(self, texts: DataFrame, key: str, text: str):
-        self.texts = texts.select(F.col(key).alias("_key"), F.col(text).alias("_text"))
-        self.postings = self.texts.select("_key", F.explode(text_grams(F.col("_text"))).alias("gram"))
-        self.frequency = self.postings.groupBy("gram").agg(F.count(F.lit(1)).alias("df"))
+    ``texts`` is ``(_key, _text, _sig)``; ``postings`` is ``(gram, _key, _sig)``,
+    carrying each text's character signature so candidates can be rejected
+    without fetching the text; ``frequency`` is ``(gram, df)``. The three can be
+    computed from a table or read back from stored copies (``store``/``load``).
+    """
+
+    def __init__(self, texts: DataFrame, key: str | None = None, text: str | None = None, *, postings=None, frequency=None):
+        if key is not None:
+            texts = texts.select(F.col(key).alias("_key"), F.col(text).alias("_text")).withColumn(
+                "_sig", char_signature(F.col("_text"))
+            )
+        self.texts = texts
+        self.postings = (
+            postings
+            if postings is not None
+            else texts.select("_key", "_sig", F.explode(text_grams(F.col("_text"))).alias("gram"))
+        )
+        self.frequency = (
+            frequency if frequency is not None else self.postings.groupBy("gram").agg(F.count(F.lit(1)).alias("df"))
+        )
+
+    def store(self, path: str) -> "GramIndex":
+        """Write the index under ``path`` and return it read back."""
+        spark = self.texts.sparkSession
+        self.texts.write.mode("overwrite").parquet(f"{path}/texts")
+        self.postings.write.mode("overwrite").parquet(f"{path}/postings")
+        self.frequency.write.mode("overwrite").parquet(f"{path}/frequency")
+        return GramIndex.load(spark, path)
+
+    @staticmethod
+    def load(spark, path: str) -> "GramIndex":
+        return GramIndex(
+            spark.read.parquet(f"{path}/texts"),
+            postings=spark.read.parquet(f"{path}/postings"),
+            frequency=spark.read.parquet(f"{path}/frequency"),
+        )
 
     def candidates(self, patterns: DataFrame, grams: Column) -> DataFrame:
-        """``(pattern, _key)`` for the texts holding each pattern's rarest gram.
+        """``(pattern, _key)`` for the texts holding each pattern's rarest gram
+        and every character of the pattern (by signature).
 
         ``grams`` is an array column over ``patterns`` of the grams any match
         must hold; a pattern with a gram the index lacks matches nothing.
@@ -73,9 +141,13 @@ class GramIndex:
                 F.count_if(F.col("df").isNull()).alias("missing"),
             )
             .where(F.col("missing") == 0)
-            .select("pattern", "gram")
+            .select("pattern", "gram", char_signature(F.col("pattern")).alias("psig"), signature_is_exact(F.col("pattern")).alias("exact"))
+        )
+        return (
+            chosen.join(self.postings, "gram")
+            .where(_covers(F.col("_sig"), F.col("psig")))
+            .select("pattern", "_key", "exact")
         )
-        return chosen.join(self.postings, "gram").select("pattern", "_key")
 
 
 def _everything(patterns: DataFrame, texts: DataFrame) -> DataFrame:
@@ -95,7 +167,7 @@ def substring_matches(patterns: DataFrame, texts: DataFrame, key: str, text: str
     nonempty = pats.where(F.length("pattern") > 0)
     cand = index.candidates(nonempty, pattern_grams(F.col("pattern")))
     checked = (
-        cand.join(index.texts, "_key")
+        cand.join(index.texts.select("_key", "_text"), "_key")
         .where(F.contains(F.col("_text"), F.col("pattern")))
         .select("pattern", "_key")
     )
@@ -104,17 +176,23 @@ def substring_matches(patterns: DataFrame, texts: DataFrame, key: str, text: str
 
 def charset_matches(patterns: DataFrame, texts: DataFrame, key: str, text: str, index: GramIndex | None = None) -> DataFrame:
     """All ``(pattern, key)`` pairs where ``text`` holds every code point of
-    ``pattern`` (order and repetition ignored). The empty pattern matches all."""
+    ``pattern`` (order and repetition ignored). The empty pattern matches all.
+
+    For patterns of letters, digits and spaces the signature test decides; the
+    others are checked against the text.
+    """
     index = index or GramIndex(texts, key, text)
     pats = patterns.select("pattern").where(F.col("pattern").isNotNull()).distinct()
     nonempty = pats.where(F.length("pattern") > 0)
     cand = index.candidates(nonempty, tx.code_points(F.col("pattern")))
+    decided = cand.where(F.col("exact")).select("pattern", "_key")
     checked = (
-        cand.join(index.texts, "_key")
+        cand.where(~F.col("exact"))
+        .join(index.texts.select("_key", "_text"), "_key")
         .where(tx.has_all_chars(F.col("_text"), F.col("pattern")))
         .select("pattern", "_key")
     )
-    return checked.unionByName(_everything(pats, index.texts)).withColumnRenamed("_key", key)
+    return decided.unionByName(checked).unionByName(_everything(pats, index.texts)).withColumnRenamed("_key", key)
 
 
 def word_list_key(words: Column) -> Column:
@@ -146,7 +224,7 @@ def all_words_matches(lists: DataFrame, texts: DataFrame, key: str, text: str, i
     )
     checked = (
         chosen.join(found, "word")
-        .join(index.texts, "_key")
+        .join(index.texts.select("_key", "_text"), "_key")
         .where(F.forall(F.col("pattern"), lambda w: F.contains(F.col("_text"), w)))
         .select("pattern", "_key")
     )

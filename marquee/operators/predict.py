@@ -82,9 +82,9 @@ def parse_requests(requests: DataFrame, exclude: str | None = None) -> DataFrame
 class Matcher:
     """The catalog, indexed once, with the containment joins the predictor uses."""
 
-    def __init__(self, catalog: DataFrame):
+    def __init__(self, catalog: DataFrame, titles: GramIndex | None = None):
         self.catalog = catalog
-        self.titles = GramIndex(catalog, "movie_id", "title")
+        self.titles = titles or GramIndex(catalog, "movie_id", "title")
         self.genre_texts = catalog.select("genres").distinct()
         self.genres = GramIndex(self.genre_texts, "genres", "genres")
         self._totals = None
@@ -325,7 +325,9 @@ def corrected_choice(m: Matcher, req: DataFrame) -> DataFrame:
     j = c.join(w, "request_id")
     cpos = _positions("mask")
     wpos = _positions("wmask")
-    pick = lambda pos: F.transform(pos, lambda p: F.element_at(F.col("words"), p))
+    def pick(pos):
+        return F.transform(pos, lambda p: F.element_at(F.col("words"), p))
+
     return j.select(
         "request_id",
         cpos.alias("char_positions"),
@@ -387,9 +389,11 @@ def narrowed(tuples: DataFrame) -> tuple[DataFrame, DataFrame]:
     return chosen, tiers
 
 
-def similar_movies(catalog: DataFrame, requests: DataFrame, mode: str = COMPAT) -> DataFrame:
+def similar_movies(
+    catalog: DataFrame, requests: DataFrame, mode: str = COMPAT, titles: GramIndex | None = None
+) -> DataFrame:
     """Per request, the distinct tuples its prediction averages over."""
-    m = Matcher(catalog)
+    m = Matcher(catalog, titles)
     req = parse_requests(requests)
     chosen, _ = narrowed(candidate_tuples(m, req, choose(m, req, mode)))
     return chosen
@@ -407,10 +411,12 @@ def rating_from(chosen: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
-def predict_batch(catalog: DataFrame, requests: DataFrame, mode: str = COMPAT) -> DataFrame:
+def predict_batch(
+    catalog: DataFrame, requests: DataFrame, mode: str = COMPAT, titles: GramIndex | None = None
+) -> DataFrame:
     """One row per request. Under ``corrected``, titles of more than 16 words
     are rejected and get nulls."""
-    m = Matcher(catalog)
+    m = Matcher(catalog, titles)
     req = parse_requests(requests)
     chosen, _ = narrowed(candidate_tuples(m, req, choose(m, req, mode)))
     if mode == COMPAT:
@@ -419,9 +425,11 @@ def predict_batch(catalog: DataFrame, requests: DataFrame, mode: str = COMPAT) -
     return req.select("request_id").join(answered, "request_id", "left")
 
 
-def narrowing_tiers(catalog: DataFrame, requests: DataFrame, mode: str = COMPAT) -> DataFrame:
+def narrowing_tiers(
+    catalog: DataFrame, requests: DataFrame, mode: str = COMPAT, titles: GramIndex | None = None
+) -> DataFrame:
     """Per request: the narrowing applied and the sizes of A, B and G (distinct tuples)."""
-    m = Matcher(catalog)
+    m = Matcher(catalog, titles)
     req = parse_requests(requests)
     choice = choose(m, req, mode)
     _, tiers = narrowed(candidate_tuples(m, req, choice))
@@ -455,8 +463,10 @@ def narrowing_tiers(catalog: DataFrame, requests: DataFrame, mode: str = COMPAT)
     )
 
 
-def chosen_subsets(catalog: DataFrame, requests: DataFrame, mode: str = COMPAT) -> DataFrame:
-    m = Matcher(catalog)
+def chosen_subsets(
+    catalog: DataFrame, requests: DataFrame, mode: str = COMPAT, titles: GramIndex | None = None
+) -> DataFrame:
+    m = Matcher(catalog, titles)
     req = parse_requests(requests)
     return choose(m, req, mode).select("request_id", "char_positions", "char_support", "word_positions", "word_support")
 
@@ -484,10 +494,10 @@ def _subsets(req: DataFrame) -> DataFrame:
     )
 
 
-def subset_support(catalog: DataFrame, requests: DataFrame, rule: str) -> DataFrame:
+def subset_support(catalog: DataFrame, requests: DataFrame, rule: str, titles: GramIndex | None = None) -> DataFrame:
     """``request_id, subset_no, support`` for every subset of every title of at
     most 16 words, under ``rule`` (``chars`` or ``words``); zeros included."""
-    m = Matcher(catalog)
+    m = Matcher(catalog, titles)
     req = parse_requests(requests).where(F.col("n") <= MAX_SUBSET_WORDS)
     sup = subset_supports(m, req, rule).select("request_id", F.posexplode("f").alias("mask", "support"))
     sup = sup.withColumn("mask", F.col("mask").cast("bigint"))
@@ -496,31 +506,31 @@ def subset_support(catalog: DataFrame, requests: DataFrame, rule: str) -> DataFr
     )
 
 
-def match_words(catalog: DataFrame, requests: DataFrame) -> DataFrame:
+def match_words(catalog: DataFrame, requests: DataFrame, titles: GramIndex | None = None) -> DataFrame:
     """``(request_id, movie_id)`` where the title contains every title word."""
-    m = Matcher(catalog)
+    m = Matcher(catalog, titles)
     req = parse_requests(requests).select("request_id", word_list_key(F.col("words")).alias("pattern"))
     return req.join(m.all_words(req), "pattern").select("request_id", "movie_id")
 
 
-def match_chars(catalog: DataFrame, requests: DataFrame) -> DataFrame:
+def match_chars(catalog: DataFrame, requests: DataFrame, titles: GramIndex | None = None) -> DataFrame:
     """``(request_id, movie_id)`` where the title holds every character of the proposed title."""
-    m = Matcher(catalog)
+    m = Matcher(catalog, titles)
     req = parse_requests(requests).select("request_id", F.col("t").alias("pattern"))
     return req.join(m.chars(req), "pattern").select("request_id", "movie_id")
 
 
-def match_genres(catalog: DataFrame, requests: DataFrame) -> DataFrame:
+def match_genres(catalog: DataFrame, requests: DataFrame, titles: GramIndex | None = None) -> DataFrame:
     """``(request_id, movie_id)`` where the genre text contains every genre word."""
-    m = Matcher(catalog)
+    m = Matcher(catalog, titles)
     req = parse_requests(requests).select("request_id", F.col("gkey").alias("pattern"))
     return req.join(m.all_genre_words(req), "pattern").select("request_id", "movie_id")
 
 
-def backtest(catalog: DataFrame, mode: str = COMPAT) -> DataFrame:
+def backtest(catalog: DataFrame, mode: str = COMPAT, titles: GramIndex | None = None) -> DataFrame:
     """Predict each catalog movie from the others: title and genres (``|`` read
     as a space) as the request, the movie's own row left out."""
-    m = Matcher(catalog)
+    m = Matcher(catalog, titles)
     requests = catalog.select(
         F.col("movie_id").alias("request_id"),
         "title",

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators import catalog as cat
+from marquee.operators.containment import GramIndex
 from marquee.sources import lines as ln
 from marquee.sources import tables as tb
 
@@ -75,6 +76,18 @@ def catalog_table(spark: SparkSession, data_dir: str, mode: str = ln.COMPAT) ->
     return spark.read.parquet(build_catalog_tables(spark, data_dir, mode).catalog)
 
 
+def title_index(spark: SparkSession, data_dir: str, mode: str = ln.COMPAT) -> GramIndex:
+    """The gram index of the catalog titles, built and stored once per session
+    next to the written catalog, then read back by every matching job."""
+    build = build_catalog_tables(spark, data_dir, mode)
+    key = _build_key(data_dir, mode) + ".titles"
+    path = f"{build.catalog}_title_index"
+    if spark.conf.get(key, None) != path:
+        GramIndex(spark.read.parquet(build.catalog), "movie_id", "title").store(path)
+        spark.conf.set(key, path)
+    return GramIndex.load(spark, path)
+
+
 # ---------------------------------------------------------------- query jobs
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marquee.operators import predict as pr
 from marquee.operators import reports as rp
-from marquee.plans.catalog_jobs import catalog_table
+from marquee.plans.catalog_jobs import catalog_table, title_index
 from marquee.sources import lines as ln
 from marquee.sources import tables as tb
 
@@ -24,16 +24,14 @@ def _catalog(spark: SparkSession, data_dir: str, mode: str) -> DataFrame:
     return catalog_table(spark, data_dir, ln.COMPAT if mode == pr.COMPAT else ln.CORRECTED)
 
 
-def _single_request(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame(
-        [(0, SAMPLE_TITLE, SAMPLE_GENRES)], "request_id BIGINT, title STRING, genres STRING"
-    )
+def _titles(spark: SparkSession, data_dir: str, mode: str):
+    return title_index(spark, data_dir, ln.COMPAT if mode == pr.COMPAT else ln.CORRECTED)
 
 
 def predict_rating(spark: SparkSession, data_dir: str, title: str | None, genres: str | None, mode: str = pr.COMPAT) -> DataFrame:
     """One row: ``predicted_rating, n_similar`` for a proposed title and genres."""
     req = spark.createDataFrame([(0, title, genres)], "request_id BIGINT, title STRING, genres STRING")
-    return pr.predict_batch(_catalog(spark, data_dir, mode), req, mode).select("predicted_rating", "n_similar")
+    return pr.predict_batch(_catalog(spark, data_dir, mode), req, mode, _titles(spark, data_dir, mode)).select("predicted_rating", "n_similar")
 
 
 def predict_rating_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +44,7 @@ def predict_rating_corrected_job(spark: SparkSession, data_dir: str) -> DataFram
 
 def predict_rating_batch(spark: SparkSession, data_dir: str, mode: str = pr.COMPAT) -> DataFrame:
     """Answers for the whole request table, written as a table."""
-    answers = pr.predict_batch(_catalog(spark, data_dir, mode), predict_requests(spark, data_dir), mode)
+    answers = pr.predict_batch(_catalog(spark, data_dir, mode), predict_requests(spark, data_dir), mode, _titles(spark, data_dir, mode))
     return tb.replace_table(answers, f"{tb.new_workspace(spark, f'predict-batch-{mode}')}/answers")
 
 
@@ -85,26 +83,32 @@ def predict_mode_differences_job(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def predict_narrowing_tier_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pr.narrowing_tiers(_catalog(spark, data_dir, pr.COMPAT), predict_requests(spark, data_dir), pr.COMPAT)
+    return pr.narrowing_tiers(_catalog(spark, data_dir, pr.COMPAT), predict_requests(spark, data_dir), pr.COMPAT, _titles(spark, data_dir, pr.COMPAT))
 
 
 def similar_movies_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pr.similar_movies(_catalog(spark, data_dir, pr.COMPAT), predict_requests(spark, data_dir), pr.COMPAT)
+    return pr.similar_movies(_catalog(spark, data_dir, pr.COMPAT), predict_requests(spark, data_dir), pr.COMPAT, _titles(spark, data_dir, pr.COMPAT))
 
 
 def similar_movies_corrected_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return pr.similar_movies(
-        _catalog(spark, data_dir, pr.CORRECTED), predict_requests(spark, data_dir), pr.CORRECTED
+        _catalog(spark, data_dir, pr.CORRECTED),
+        predict_requests(spark, data_dir),
+        pr.CORRECTED,
+        _titles(spark, data_dir, pr.CORRECTED),
     )
 
 
 def chosen_subsets_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pr.chosen_subsets(_catalog(spark, data_dir, pr.COMPAT), predict_requests(spark, data_dir), pr.COMPAT)
+    return pr.chosen_subsets(_catalog(spark, data_dir, pr.COMPAT), predict_requests(spark, data_dir), pr.COMPAT, _titles(spark, data_dir, pr.COMPAT))
 
 
 def chosen_subsets_corrected_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return pr.chosen_subsets(
-        _catalog(spark, data_dir, pr.CORRECTED), predict_requests(spark, data_dir), pr.CORRECTED
+        _catalog(spark, data_dir, pr.CORRECTED),
+        predict_requests(spark, data_dir),
+        pr.CORRECTED,
+        _titles(spark, data_dir, pr.CORRECTED),
     )
 
 
@@ -113,27 +117,27 @@ def title_word_subsets_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def subset_support_words_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pr.subset_support(_catalog(spark, data_dir, pr.COMPAT), predict_requests(spark, data_dir), "words")
+    return pr.subset_support(_catalog(spark, data_dir, pr.COMPAT), predict_requests(spark, data_dir), "words", _titles(spark, data_dir, pr.COMPAT))
 
 
 def subset_support_chars_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pr.subset_support(_catalog(spark, data_dir, pr.COMPAT), predict_requests(spark, data_dir), "chars")
+    return pr.subset_support(_catalog(spark, data_dir, pr.COMPAT), predict_requests(spark, data_dir), "chars", _titles(spark, data_dir, pr.COMPAT))
 
 
 def match_words_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pr.match_words(_catalog(spark, data_dir, pr.COMPAT), predict_requests(spark, data_dir))
+    return pr.match_words(_catalog(spark, data_dir, pr.COMPAT), predict_requests(spark, data_dir), _titles(spark, data_dir, pr.COMPAT))
 
 
 def match_chars_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pr.match_chars(_catalog(spark, data_dir, pr.COMPAT), predict_requests(spark, data_dir))
+    return pr.match_chars(_catalog(spark, data_dir, pr.COMPAT), predict_requests(spark, data_dir), _titles(spark, data_dir, pr.COMPAT))
 
 
 def match_genres_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pr.match_genres(_catalog(spark, data_dir, pr.COMPAT), predict_requests(spark, data_dir))
+    return pr.match_genres(_catalog(spark, data_dir, pr.COMPAT), predict_requests(spark, data_dir), _titles(spark, data_dir, pr.COMPAT))
 
 
 def predictor_backtest_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    results = pr.backtest(_catalog(spark, data_dir, pr.COMPAT))
+    results = pr.backtest(_catalog(spark, data_dir, pr.COMPAT), pr.COMPAT, _titles(spark, data_dir, pr.COMPAT))
     return tb.replace_table(results, f"{tb.new_workspace(spark, 'backtest')}/results")
 
 

@@ -35,8 +35,23 @@ def read_lines(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFram
     headerless text export (one line per row, no arrival time).
     """
     if fmt == "text":
-        return spark.read.text(path).select("value", F.lit(None).cast("timestamp").alias("arrived_at"))
-    return spark.read.schema(LINE_SCHEMA).parquet(path).select("value", "arrived_at")
+        df = spark.read.text(path).select("value", F.lit(None).cast("timestamp").alias("arrived_at"))
+    else:
+        df = spark.read.schema(LINE_SCHEMA).parquet(path).select("value", "arrived_at")
+    return spread(df)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when its input has fewer splits than cores.
+
+    Parsing lines is CPU work per row. A large input has far more splits than
+    cores and is returned as it is; a table stored as one or a few row groups
+    would otherwise be parsed by one task, so it is dealt out round-robin.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
 
 
 def _check_mode(mode: str) -> None:
@@ -47,20 +62,18 @@ def _check_mode(mode: str) -> None:
 def movie_line_reason(value: Column, mode: str = COMPAT) -> Column:
     """Why a movie line is malformed: ``too_few_fields``, ``no_year`` or null."""
     _check_mode(mode)
-    parts = tx.fields(value)
-    raw_title = tx.field(parts, 1)
+    raw_title = tx.field(value, 1)
     if mode == COMPAT:
         year_ok = raw_title.contains("(")
     else:
         year_ok = raw_title.rlike(tx.CORRECTED_TITLE)
-    return F.when(F.size(parts) < 3, F.lit("too_few_fields")).when(~year_ok, F.lit("no_year"))
+    return F.when(tx.field_count(value) < 3, F.lit("too_few_fields")).when(~year_ok, F.lit("no_year"))
 
 
 def movie_fields(value: Column, mode: str = COMPAT) -> list[Column]:
     """The parsed movie columns of a (well-formed) movie line."""
     _check_mode(mode)
-    parts = tx.fields(value)
-    raw_title = tx.field(parts, 1)
+    raw_title = tx.field(value, 1)
     if mode == COMPAT:
         title = F.lower(tx.title_before_year(raw_title))
         year_raw = tx.year_text(raw_title)
@@ -70,26 +83,24 @@ def movie_fields(value: Column, mode: str = COMPAT) -> list[Column]:
         year_raw = F.regexp_extract(raw_title, tx.CORRECTED_TITLE, 2)
         year = year_raw.cast("int")
     return [
-        tx.field(parts, 0).alias("movie_id"),
+        tx.field(value, 0).alias("movie_id"),
         title.alias("title"),
         year_raw.alias("year_raw"),
         year.alias("year"),
-        F.lower(tx.field(parts, 2)).alias("genres"),
+        F.lower(tx.field(value, 2)).alias("genres"),
     ]
 
 
 def rating_line_reason(value: Column) -> Column:
     """Why a rating line is malformed: ``too_few_fields``, ``bad_rating`` or null."""
-    parts = tx.fields(value)
-    return F.when(F.size(parts) < 3, F.lit("too_few_fields")).when(
-        tx.padded_int(tx.field(parts, 2)).isNull(), F.lit("bad_rating")
+    return F.when(tx.field_count(value) < 3, F.lit("too_few_fields")).when(
+        tx.padded_int(tx.field(value, 2)).isNull(), F.lit("bad_rating")
     )
 
 
 def rating_fields(value: Column) -> list[Column]:
     """The parsed rating columns of a (well-formed) rating line."""
-    parts = tx.fields(value)
-    return [tx.field(parts, 1).alias("movie_id"), tx.padded_int(tx.field(parts, 2)).alias("rating")]
+    return [tx.field(value, 1).alias("movie_id"), tx.padded_int(tx.field(value, 2)).alias("rating")]
 
 
 def parse_movie_lines(lines: DataFrame, mode: str = COMPAT, keep: list[str] | None = None) -> DataFrame:
