@@ -94,7 +94,15 @@ class GramIndex:
     computed from a table or read back from stored copies (``store``/``load``).
     """
 
-    def __init__(self, texts: DataFrame, key: str | None = None, text: str | None = None, *, postings=None, frequency=None):
+    def __init__(
+        self,
+        texts: DataFrame,
+        key: str | None = None,
+        text: str | None = None,
+        *,
+        postings=None,
+        frequency=None,
+    ):
         if key is not None:
             texts = texts.select(F.col(key).alias("_key"), F.col(text).alias("_text")).withColumn(
                 "_sig", char_signature(F.col("_text"))
@@ -178,7 +186,8 @@ def charset_matches(patterns: DataFrame, texts: DataFrame, key: str, text: str,
     """All ``(pattern, key)`` pairs where ``text`` holds every code point of
     ``pattern`` (order and repetition ignored). The empty pattern matches all.
 
-    For patterns of letters, digits and spaces the signature test decides; the
+    Candidates are the texts holding the pattern's rarest character. For
+    patterns of letters, digits and spaces the signature test decides; the
     others are checked against the text.
     """
     index = index or GramIndex(texts, key, text)

@@ -29,11 +29,12 @@ every subset with a superset-sum over a bounded array of 2^n entries.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.functions import text as tx
 from marquee.operators.catalog import TUPLE_COLUMNS
+from marquee.sources.tables import materialize
 from marquee.operators.containment import (
     GramIndex,
     all_words_matches,
@@ -89,6 +90,20 @@ class Matcher:
         self.genres = GramIndex(self.genre_texts, "genres", "genres")
         self._totals = None
 
+    def tuple_rows(self) -> DataFrame:
+        """Catalog rows with what the predictor reads: ``title``, ``genres``, the
+        truncated rating ``r``, ``is_rep`` (the row with the smallest id among
+        rows with equal (title, year_raw, genres, avg_rating), so each distinct
+        tuple is counted once) and ``copies`` (how many rows share the tuple)."""
+        same = Window.partitionBy(*TUPLE_COLUMNS)
+        return self.catalog.select(
+            "movie_id",
+            *TUPLE_COLUMNS,
+            tx.truncate(F.col("avg_rating")).alias("r"),
+            (F.col("movie_id") == F.min("movie_id").over(same)).alias("is_rep"),
+            F.count(F.lit(1)).over(same).alias("copies"),
+        )
+
     def totals(self) -> tuple[int, int]:
         """Catalog rows, and rows whose title holds a space (two scalars)."""
         if self._totals is None:
@@ -127,32 +142,24 @@ def _lookup(keys: DataFrame, key: str, support: DataFrame) -> DataFrame:
 # ------------------------------------------------------------ original choice
 
 
-def compat_choice(m: Matcher, req: DataFrame, offset: int = 0) -> DataFrame:
+def compat_choice(m: Matcher, req: DataFrame, offset: int = 0, full_supports: bool = True) -> DataFrame:
     """Per request, the original subset choice under both rules.
 
     Returns ``request_id, char_positions, char_support, word_positions,
     word_support, char_pattern, word_key``. ``offset`` is subtracted from every
     support (1 when each request's own movie, which matches everything, is left
-    out of its catalog).
+    out of its catalog). The support of the first two words together only
+    matters when no later word has more support than the first, so it is only
+    computed for those requests; with ``full_supports=False`` the support of
+    the whole title by characters is not computed (``char_support`` is then
+    null when all words are chosen).
     """
     w1 = F.element_at("words", 1)
     w2 = F.element_at("words", 2)
     singles = req.select("request_id", F.posexplode("words").alias("pos", "w"))
-    pairs = req.where(F.col("n") >= 2).select(
-        "request_id", F.concat_ws(" ", w1, w2).alias("pair"), word_list_key(F.array(w1, w2)).alias("pair_key")
-    )
-    fulls = req.select("request_id", "t", word_list_key(F.col("words")).alias("all_key"))
-
-    char_pats = (
-        singles.select(F.col("w").alias("pattern"))
-        .unionByName(pairs.select(F.col("pair").alias("pattern")))
-        .unionByName(fulls.select(F.col("t").alias("pattern")))
-    )
-    char_sup = _support(m.chars(char_pats))
-    word_sup = _support(m.substrings(singles.select(F.col("w").alias("pattern"))))
-    list_sup = _support(
-        m.all_words(pairs.select(F.col("pair_key").alias("pattern")).unionByName(fulls.select(F.col("all_key").alias("pattern"))))
-    )
+    word_pats = singles.select(F.col("w").alias("pattern"))
+    char_sup = _support(m.chars(word_pats))
+    word_sup = _support(m.substrings(word_pats))
 
     def per_word(support: DataFrame, prefix: str) -> DataFrame:
         s = _lookup(singles, "w", support)
@@ -161,28 +168,45 @@ def compat_choice(m: Matcher, req: DataFrame, offset: int = 0) -> DataFrame:
             F.max(F.when(F.col("pos") >= 1, F.col("sup"))).alias(f"{prefix}_rest"),
         )
 
-    sc = per_word(char_sup, "c")
-    sw = per_word(word_sup, "w")
-    cp = _lookup(pairs, "pair", char_sup).select("request_id", F.col("sup").alias("c_pair"))
-    wp = _lookup(pairs, "pair_key", list_sup).select("request_id", F.col("sup").alias("w_pair"))
-    cf = _lookup(fulls, "t", char_sup).select("request_id", F.col("sup").alias("c_all"))
-    wf = _lookup(fulls, "all_key", list_sup).select("request_id", F.col("sup").alias("w_all"))
-
-    j = (
+    base = materialize(
         req.select("request_id", "t", "words", "n")
-        .join(sc, "request_id", "left")
-        .join(sw, "request_id", "left")
-        .join(cp, "request_id", "left")
-        .join(wp, "request_id", "left")
-        .join(cf, "request_id", "left")
-        .join(wf, "request_id", "left")
+        .join(per_word(char_sup, "c"), "request_id", "left")
+        .join(per_word(word_sup, "w"), "request_id", "left")
     )
     many = F.col("n") >= 2
 
-    def takes_all(first: str, rest: str, pair: str) -> Column:
-        return many & (
-            (F.coalesce(F.col(rest), F.lit(0)) > F.col(first)) | (F.coalesce(F.col(pair), F.lit(0)) - offset > 0)
+    def later_wins(first: str, rest: str) -> Column:
+        return F.coalesce(F.col(rest), F.lit(0)) > F.col(first)
+
+    c_open = base.where(many & ~later_wins("c1", "c_rest")).select(
+        "request_id", F.concat_ws(" ", w1, w2).alias("pair")
+    )
+    w_open = base.where(many & ~later_wins("w1", "w_rest")).select(
+        "request_id", word_list_key(F.array(w1, w2)).alias("pair_key")
+    )
+    cp = _lookup(c_open, "pair", _support(m.chars(c_open.select(F.col("pair").alias("pattern"))))).select(
+        "request_id", F.col("sup").alias("c_pair")
+    )
+    fulls = base.select("request_id", "t", word_list_key(F.col("words")).alias("all_key"))
+    list_sup = _support(
+        m.all_words(
+            w_open.select(F.col("pair_key").alias("pattern")).unionByName(fulls.select(F.col("all_key").alias("pattern")))
+        )
+    )
+    wp = _lookup(w_open, "pair_key", list_sup).select("request_id", F.col("sup").alias("w_pair"))
+    wf = _lookup(fulls, "all_key", list_sup).select("request_id", F.col("sup").alias("w_all"))
+
+    j = base.join(cp, "request_id", "left").join(wp, "request_id", "left").join(wf, "request_id", "left")
+    if full_supports:
+        cf = _lookup(fulls, "t", _support(m.chars(fulls.select(F.col("t").alias("pattern"))))).select(
+            "request_id", F.col("sup").alias("c_all")
         )
+        j = j.join(cf, "request_id", "left")
+    else:
+        j = j.withColumn("c_all", F.lit(None).cast("bigint"))
+
+    def takes_all(first: str, rest: str, pair: str) -> Column:
+        return many & (later_wins(first, rest) | (F.coalesce(F.col(pair), F.lit(0)) - offset > 0))
 
     char_all = takes_all("c1", "c_rest", "c_pair")
     word_all = takes_all("w1", "w_rest", "w_pair")
@@ -339,28 +363,35 @@ def corrected_choice(m: Matcher, req: DataFrame) -> DataFrame:
     )
 
 
-def choose(m: Matcher, req: DataFrame, mode: str, offset: int = 0) -> DataFrame:
+def choose(m: Matcher, req: DataFrame, mode: str, offset: int = 0, full_supports: bool = True) -> DataFrame:
     _check_mode(mode)
     if mode == COMPAT:
-        return compat_choice(m, req, offset)
+        return compat_choice(m, req, offset, full_supports)
     return corrected_choice(m, req.where(F.col("n") <= MAX_SUBSET_WORDS))
 
 
 # --------------------------------------------------------------- narrowing
 
 
-def candidate_tuples(m: Matcher, req: DataFrame, choice: DataFrame) -> DataFrame:
-    """A's distinct tuples per request, flagged ``in_b`` (word choice) and ``in_g`` (genres)."""
+def candidate_tuples(m: Matcher, req: DataFrame, choice: DataFrame, char_matches: DataFrame | None = None) -> DataFrame:
+    """A's distinct tuples per request, flagged ``in_b`` (word choice) and ``in_g`` (genres).
+
+    Each distinct tuple is represented by one catalog row (see
+    ``Matcher.tuple_rows``), so no de-duplication pass is needed.
+    """
     info = req.select("request_id", "gkey", *(["exclude"] if "exclude" in req.columns else []))
     ch = choice.select("request_id", "char_pattern", "word_key").join(info, "request_id")
-    a = m.chars(ch.select(F.col("char_pattern").alias("pattern"))).withColumnRenamed("pattern", "char_pattern")
-    rows = ch.join(a, "char_pattern")
+    if char_matches is None:
+        char_matches = m.chars(ch.select(F.col("char_pattern").alias("pattern")))
+    a = char_matches.withColumnRenamed("pattern", "char_pattern")
+    rows = ch.join(a, "char_pattern").join(m.tuple_rows(), "movie_id")
     if "exclude" in ch.columns:
-        rows = rows.where(~F.col("movie_id").eqNullSafe(F.col("exclude")))
-    rows = rows.join(m.catalog.select("movie_id", *TUPLE_COLUMNS), "movie_id")
+        # A request's own row is left out; its tuple stays when another row shares it.
+        rows = rows.where(~F.col("movie_id").eqNullSafe(F.col("exclude")) | (F.col("copies") > 1))
+    rows = rows.where(F.col("is_rep"))
     in_b = F.forall(F.col("word_key"), lambda w: F.contains(F.col("title"), w))
     in_g = F.forall(F.col("gkey"), lambda g: F.contains(F.col("genres"), g))
-    return rows.select("request_id", *TUPLE_COLUMNS, in_b.alias("in_b"), in_g.alias("in_g")).distinct()
+    return rows.select("request_id", *TUPLE_COLUMNS, "r", in_b.alias("in_b"), in_g.alias("in_g"))
 
 
 def narrowed(tuples: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -389,13 +420,59 @@ def narrowed(tuples: DataFrame) -> tuple[DataFrame, DataFrame]:
     return chosen, tiers
 
 
+def predicted_ratings(m: Matcher, req: DataFrame, choice: DataFrame, char_matches: DataFrame | None = None) -> DataFrame:
+    """``request_id, predicted_rating, n_similar`` for every request, from one
+    aggregation over each request's character matches (A).
+
+    Each distinct tuple of A is represented by one row; the word and genre
+    narrowings are flags on it, and the counts and rating sums of A, A∩B, A∩G
+    and A∩B∩G are conditional aggregates, so the tier is picked per request
+    without a second pass over A.
+    """
+    flagged = candidate_tuples(m, req, choice, char_matches).select("request_id", "r", F.col("in_b").alias("b"), F.col("in_g").alias("g"))
+    agg = flagged.groupBy("request_id").agg(
+        F.count(F.lit(1)).alias("n_a"),
+        F.sum("r").alias("s_a"),
+        F.count_if("b").alias("n_ab"),
+        F.sum(F.when(F.col("b"), F.col("r"))).alias("s_ab"),
+        F.count_if("g").alias("n_ag"),
+        F.sum(F.when(F.col("g"), F.col("r"))).alias("s_ag"),
+        F.count_if(F.col("b") & F.col("g")).alias("n_abg"),
+        F.sum(F.when(F.col("b") & F.col("g"), F.col("r"))).alias("s_abg"),
+    )
+    n = (
+        F.when(F.col("n_abg") > 0, F.col("n_abg"))
+        .when(F.col("n_ab") > 0, F.col("n_ab"))
+        .when(F.col("n_ag") > 0, F.col("n_ag"))
+        .otherwise(F.col("n_a"))
+    )
+    total = (
+        F.when(F.col("n_abg") > 0, F.col("s_abg"))
+        .when(F.col("n_ab") > 0, F.col("s_ab"))
+        .when(F.col("n_ag") > 0, F.col("s_ag"))
+        .otherwise(F.col("s_a"))
+    )
+    answered = agg.select("request_id", (total / n).alias("p"), n.alias("c"))
+    return req.select("request_id").join(answered, "request_id", "left").select(
+        "request_id",
+        F.coalesce(F.col("p"), F.lit(0.0)).cast("double").alias("predicted_rating"),
+        F.coalesce(F.col("c"), F.lit(0)).cast("bigint").alias("n_similar"),
+    )
+
+
+def _compat_ratings(m: Matcher, req: DataFrame, offset: int) -> DataFrame:
+    """Original-reading predictions; the whole-title support is not needed."""
+    choice = materialize(compat_choice(m, req, offset, full_supports=False))
+    return predicted_ratings(m, req, choice)
+
+
 def similar_movies(
     catalog: DataFrame, requests: DataFrame, mode: str = COMPAT, titles: GramIndex | None = None
 ) -> DataFrame:
     """Per request, the distinct tuples its prediction averages over."""
     m = Matcher(catalog, titles)
     req = parse_requests(requests)
-    chosen, _ = narrowed(candidate_tuples(m, req, choose(m, req, mode)))
+    chosen, _ = narrowed(candidate_tuples(m, req, choose(m, req, mode, full_supports=False)))
     return chosen
 
 
@@ -418,10 +495,10 @@ def predict_batch(
     are rejected and get nulls."""
     m = Matcher(catalog, titles)
     req = parse_requests(requests)
-    chosen, _ = narrowed(candidate_tuples(m, req, choose(m, req, mode)))
     if mode == COMPAT:
-        return rating_from(chosen, req)
-    answered = rating_from(chosen, req.where(F.col("n") <= MAX_SUBSET_WORDS))
+        return _compat_ratings(m, req, offset=0)
+    short = req.where(F.col("n") <= MAX_SUBSET_WORDS)
+    answered = predicted_ratings(m, short, choose(m, short, mode))
     return req.select("request_id").join(answered, "request_id", "left")
 
 
@@ -431,7 +508,7 @@ def narrowing_tiers(
     """Per request: the narrowing applied and the sizes of A, B and G (distinct tuples)."""
     m = Matcher(catalog, titles)
     req = parse_requests(requests)
-    choice = choose(m, req, mode)
+    choice = choose(m, req, mode, full_supports=False)
     _, tiers = narrowed(candidate_tuples(m, req, choice))
     tuples = m.catalog.select("movie_id", *TUPLE_COLUMNS)
     b = (
@@ -538,8 +615,10 @@ def backtest(catalog: DataFrame, mode: str = COMPAT, titles: GramIndex | None =
         F.col("movie_id").alias("own_id"),
     )
     req = parse_requests(requests, exclude="own_id")
-    chosen, _ = narrowed(candidate_tuples(m, req, choose(m, req, mode, offset=1)))
-    pred = rating_from(chosen, req)
+    if mode == COMPAT:
+        pred = _compat_ratings(m, req, offset=1)
+    else:
+        pred = predicted_ratings(m, req, choose(m, req, mode, offset=1))
     actual = catalog.select(F.col("movie_id").alias("request_id"), tx.truncate(F.col("avg_rating")).cast("int").alias("actual"))
     return pred.join(actual, "request_id").select(
         F.col("request_id").alias("movie_id"),

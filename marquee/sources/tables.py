@@ -65,6 +65,14 @@ def shared_dir(spark: SparkSession) -> str:
     return local
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint in the
+    shared folder, for an intermediate result that later steps read more than
+    once; a lost executor then costs a re-read, not a recomputation."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def new_workspace(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under the shared folder for one job's tables."""
     return f"{shared_dir(spark)}/marquee/{name}-{uuid.uuid4().hex[:12]}"
