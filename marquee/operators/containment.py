@@ -58,6 +58,17 @@ def signature_is_exact(pattern: Column) -> Column:
     return F.forall(tx.code_points(pattern), lambda c: F.instr(F.lit(SIGNATURE_ALPHABET), c) > 0)
 
 
+def spread_rows(df: DataFrame, *keys: str) -> DataFrame:
+    """Deal a small table that feeds heavy per-row work out over all cores.
+
+    Adaptive execution packs small tables into one or two partitions; when each
+    row then drives a lot of work (walking postings, building arrays), that
+    leaves one task doing it all. An explicit partition count is kept.
+    """
+    n = 4 * df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(n, *keys) if keys else df.repartition(n)
+
+
 def _covers(sig: Column, psig: Column) -> Column:
     return sig.bitwiseAND(psig) == psig
 
@@ -104,7 +115,7 @@ class GramIndex:
         frequency=None,
     ):
         if key is not None:
-            texts = texts.select(F.col(key).alias("_key"), F.col(text).alias("_text")).withColumn(
+            texts = spread_rows(texts.select(F.col(key).alias("_key"), F.col(text).alias("_text"))).withColumn(
                 "_sig", char_signature(F.col("_text"))
             )
         self.texts = texts
@@ -121,8 +132,11 @@ class GramIndex:
         """Write the index under ``path`` and return it read back."""
         spark = self.texts.sparkSession
         self.texts.write.mode("overwrite").parquet(f"{path}/texts")
-        self.postings.write.mode("overwrite").parquet(f"{path}/postings")
-        self.frequency.write.mode("overwrite").parquet(f"{path}/frequency")
+        written = GramIndex(spread_rows(spark.read.parquet(f"{path}/texts")))
+        written.postings.write.mode("overwrite").parquet(f"{path}/postings")
+        GramIndex(written.texts, postings=spark.read.parquet(f"{path}/postings")).frequency.write.mode(
+            "overwrite"
+        ).parquet(f"{path}/frequency")
         return GramIndex.load(spark, path)
 
     @staticmethod
@@ -151,11 +165,14 @@ class GramIndex:
             .where(F.col("missing") == 0)
             .select("pattern", "gram", char_signature(F.col("pattern")).alias("psig"), signature_is_exact(F.col("pattern")).alias("exact"))
         )
-        return (
-            chosen.join(self.postings, "gram")
-            .where(_covers(F.col("_sig"), F.col("psig")))
-            .select("pattern", "_key", "exact")
-        )
+        # The pattern table is small but each pattern walks the postings of its
+        # gram, so it is spread over all cores rather than left in the one or two
+        # partitions adaptive execution would coalesce it into. The signature test
+        # is part of the join condition, so a non-matching text emits no row.
+        c = spread_rows(chosen, "pattern").alias("c")
+        p = self.postings.alias("p")
+        cond = (F.col("c.gram") == F.col("p.gram")) & _covers(F.col("p._sig"), F.col("c.psig"))
+        return c.join(p, cond).select(F.col("c.pattern").alias("pattern"), F.col("p._key").alias("_key"), F.col("c.exact").alias("exact"))
 
 
 def _everything(patterns: DataFrame, texts: DataFrame) -> DataFrame:

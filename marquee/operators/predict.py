@@ -37,6 +37,7 @@ from marquee.operators.catalog import TUPLE_COLUMNS
 from marquee.sources.tables import materialize
 from marquee.operators.containment import (
     GramIndex,
+    spread_rows,
     all_words_matches,
     charset_matches,
     substring_matches,
@@ -290,7 +291,7 @@ def _superset_sums(hist: DataFrame, req: DataFrame, space_only: bool) -> DataFra
     h = hist.where(F.col("has_space")) if space_only else hist
     cells = h.groupBy("request_id", "mask").agg(F.sum("cnt").alias("cnt"))
     maps = cells.groupBy("request_id").agg(F.map_from_entries(F.collect_list(F.struct("mask", "cnt"))).alias("cells"))
-    dense = req.select("request_id", "n").join(maps, "request_id", "left").select(
+    dense = spread_rows(req.select("request_id", "n").join(maps, "request_id", "left"), "request_id").select(
         "request_id",
         "n",
         F.transform(
