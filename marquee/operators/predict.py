@@ -90,20 +90,24 @@ class Matcher:
         self.genre_texts = catalog.select("genres").distinct()
         self.genres = GramIndex(self.genre_texts, "genres", "genres")
         self._totals = None
+        self._tuple_rows = None
 
     def tuple_rows(self) -> DataFrame:
         """Catalog rows with what the predictor reads: ``title``, ``genres``, the
         truncated rating ``r``, ``is_rep`` (the row with the smallest id among
         rows with equal (title, year_raw, genres, avg_rating), so each distinct
         tuple is counted once) and ``copies`` (how many rows share the tuple)."""
+        if self._tuple_rows is not None:
+            return self._tuple_rows
         same = Window.partitionBy(*TUPLE_COLUMNS)
-        return self.catalog.select(
+        self._tuple_rows = materialize(self.catalog.select(
             "movie_id",
             *TUPLE_COLUMNS,
             tx.truncate(F.col("avg_rating")).alias("r"),
             (F.col("movie_id") == F.min("movie_id").over(same)).alias("is_rep"),
             F.count(F.lit(1)).over(same).alias("copies"),
-        )
+        ))
+        return self._tuple_rows
 
     def totals(self) -> tuple[int, int]:
         """Catalog rows, and rows whose title holds a space (two scalars)."""
@@ -159,8 +163,8 @@ def compat_choice(m: Matcher, req: DataFrame, offset: int = 0, full_supports: bo
     w2 = F.element_at("words", 2)
     singles = req.select("request_id", F.posexplode("words").alias("pos", "w"))
     word_pats = singles.select(F.col("w").alias("pattern"))
-    char_sup = _support(m.chars(word_pats))
-    word_sup = _support(m.substrings(word_pats))
+    char_sup = materialize(_support(m.chars(word_pats)))
+    word_sup = materialize(_support(m.substrings(word_pats)))
 
     def per_word(support: DataFrame, prefix: str) -> DataFrame:
         s = _lookup(singles, "w", support)
@@ -306,11 +310,11 @@ def subset_supports(m: Matcher, req: DataFrame, rule: str) -> DataFrame:
     """Per request of at most 16 words: ``n`` and ``f``, the support of every
     word subset (indexed by mask) under ``rule``."""
     req = req.where(F.col("n") <= MAX_SUBSET_WORDS)
-    hist = _histogram(m, req, rule)
-    f_all = _superset_sums(hist, req, space_only=False)
+    hist = materialize(_histogram(m, req, rule))
+    f_all = materialize(_superset_sums(hist, req, space_only=False))
     if rule == "words":
         return f_all
-    f_space = _superset_sums(hist, req, space_only=True).withColumnRenamed("f", "fs").drop("n")
+    f_space = materialize(_superset_sums(hist, req, space_only=True)).withColumnRenamed("f", "fs").drop("n")
     # A subset of two or more words also needs a space in the title.
     return f_all.join(f_space, "request_id").select(
         "request_id",
@@ -343,8 +347,8 @@ def corrected_choice(m: Matcher, req: DataFrame) -> DataFrame:
     """Per request of at most 16 words, the corrected choice under both rules,
     with the same columns as ``compat_choice``."""
     words = req.select("request_id", "words")
-    c = corrected_pick(subset_supports(m, req, "chars")).join(words, "request_id")
-    w = corrected_pick(subset_supports(m, req, "words")).select(
+    c = materialize(corrected_pick(subset_supports(m, req, "chars"))).join(words, "request_id")
+    w = materialize(corrected_pick(subset_supports(m, req, "words"))).select(
         "request_id", F.col("mask").alias("wmask"), F.col("support").alias("wsupport")
     )
     j = c.join(w, "request_id")
@@ -365,10 +369,11 @@ def corrected_choice(m: Matcher, req: DataFrame) -> DataFrame:
 
 
 def choose(m: Matcher, req: DataFrame, mode: str, offset: int = 0, full_supports: bool = True) -> DataFrame:
+    """The subset choice per request, computed once and stored (a checkpoint)."""
     _check_mode(mode)
     if mode == COMPAT:
-        return compat_choice(m, req, offset, full_supports)
-    return corrected_choice(m, req.where(F.col("n") <= MAX_SUBSET_WORDS))
+        return materialize(compat_choice(m, req, offset, full_supports))
+    return materialize(corrected_choice(m, req.where(F.col("n") <= MAX_SUBSET_WORDS)))
 
 
 # --------------------------------------------------------------- narrowing
@@ -463,8 +468,7 @@ def predicted_ratings(m: Matcher, req: DataFrame, choice: DataFrame, char_matche
 
 def _compat_ratings(m: Matcher, req: DataFrame, offset: int) -> DataFrame:
     """Original-reading predictions; the whole-title support is not needed."""
-    choice = materialize(compat_choice(m, req, offset, full_supports=False))
-    return predicted_ratings(m, req, choice)
+    return predicted_ratings(m, req, choose(m, req, COMPAT, offset, full_supports=False))
 
 
 def similar_movies(
