@@ -57,6 +57,9 @@ def shared_dir(spark: SparkSession) -> str:
     configured = spark.sparkContext.getConf().get(_SHARED_KEY, None) or spark.conf.get(_SHARED_KEY, None)
     if configured:
         return configured.rstrip("/")
+    existing = spark.sparkContext.getCheckpointDir()
+    if existing:
+        return existing.rstrip("/")
     local = spark.conf.get(_LOCAL_KEY, None)
     if not local:
         local = tempfile.mkdtemp(prefix="marquee-")
