@@ -4,12 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marquee.llm.fingerprints import fingerprint_documents
+from marquee.llm.licenses import scan_licenses
 from marquee.llm.mixing import tempered_mix
 from marquee.llm.near_duplicates import near_duplicates
 from marquee.llm.packing import pack_documents
 from marquee.llm.personal_data import personal_data_report
 from marquee.llm.quality import quality_verdicts
-from marquee.sources.tables import table_path
+from marquee.llm.toxicity import toxicity_scores
+from marquee.llm.web_archives import archived_pages
+from marquee.sources.tables import new_workspace, table_path
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,3 +38,19 @@ def mixing_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packing_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_documents(read_documents(spark, data_dir))
+
+
+def toxicity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return toxicity_scores(read_documents(spark, data_dir), spark.read.parquet(table_path(data_dir, "labels")))
+
+
+def web_archives_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return archived_pages(spark.read.parquet(table_path(data_dir, "pages")), new_workspace(spark, "archives"))
+
+
+def fingerprints_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fingerprint_documents(read_documents(spark, data_dir))
+
+
+def licenses_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scan_licenses(read_documents(spark, data_dir))

@@ -30,6 +30,8 @@ MAX_REPEAT_PERCENT = 30
 BAND_WIDTH = 3.0
 MIN_SPREAD = 0.02
 SHORT_TEXT_SLACK = 4.0
+#: Up to so many languages, their bands are sent to all executors; more are joined by a shuffle.
+FEW_LANGUAGES = 10000
 
 STATISTICS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 _SYMBOL = np.zeros(256, dtype=bool)
@@ -122,14 +124,18 @@ class NgramModel:
     def __init__(self, ngrams: np.ndarray, counts: np.ndarray):
         order = np.argsort(ngrams)
         keys, counts = ngrams[order].astype(np.int32), counts[order].astype(np.int64)
-        tables = [(keys, counts)]
+        tables, occurs = [(keys, counts, counts)], counts
         for size in range(ORDER - 1, 0, -1):  # a shorter n-gram counts once for each class seen before it
-            keys, counts = np.unique(keys & ((1 << (BITS * size)) - 1), return_counts=True)
-            tables.append((keys, counts))
+            keys, owner, counts = np.unique(keys & ((1 << (BITS * size)) - 1), return_inverse=True, return_counts=True)
+            occurs = np.bincount(owner, weights=occurs, minlength=len(keys)).astype(np.int64)
+            tables.append((keys, counts, occurs))
         self.levels: list[_Level] = []
         self.unseen = np.float32(-BITS)
-        for keys, counts in reversed(tables):
+        for keys, counts, _ in reversed(tables):
             self.levels.append(self._level(keys, counts))
+        # an n-gram that occurs once is known from one text only and must not make that text look usual
+        for level, (_, _, occurs) in zip(self.levels, reversed(tables), strict=True):
+            level.keys, level.log_prob = level.keys[occurs > 1], level.log_prob[occurs > 1]
 
     def _level(self, keys: np.ndarray, counts: np.ndarray) -> _Level:
         if not len(keys):
@@ -148,12 +154,12 @@ class NgramModel:
         if size == 0:
             return np.full(len(keys), self.unseen)
         level = self.levels[size - 1]
-        if not len(level.keys):
-            return np.full(len(keys), self.unseen)
-        at, seen = _lookup(level.keys, keys)
-        scores = level.log_prob[at]
-        missed = np.flatnonzero(~seen)
-        if len(missed):
+        if len(level.keys):
+            at, seen = _lookup(level.keys, keys)
+            scores, missed = level.log_prob[at], np.flatnonzero(~seen)
+        else:
+            scores, missed = np.full(len(keys), self.unseen), np.arange(len(keys))
+        if len(missed) and len(level.contexts):
             context, known = _lookup(level.contexts, keys[missed] >> BITS)
             lower = self._score(keys[missed] & ((1 << (BITS * (size - 1))) - 1), size - 1)
             scores[missed] = lower + np.where(known, level.log_backoff[context], 0)
@@ -261,6 +267,9 @@ def judge_quality(docs: DataFrame, text: str = "text", lang: str = "lang", stats
     bands = scored.where(~base_failed(stats)).groupBy(F.coalesce(F.col(lang).cast("string"), F.lit("")).alias(key)).agg(quartiles.alias("quality_band"))
     bits, low, high = F.col(f"{stats}.bits"), F.col("quality_band")[0], F.col("quality_band")[1]
     room = BAND_WIDTH * F.greatest(high - low, F.lit(MIN_SPREAD)) + SHORT_TEXT_SLACK / F.sqrt(F.greatest(F.col(f"{stats}.n_scored"), F.lit(1)))
+    bands = materialize(bands)
+    if bands.count() <= FEW_LANGUAGES:
+        bands = F.broadcast(bands)
     verdict = ~base_failed(stats) & F.coalesce(bits.between(low - room, high + room), F.lit(False))
     judged = scored.withColumn(key, F.coalesce(F.col(lang).cast("string"), F.lit(""))).join(bands, key, "left")
     return judged.withColumn(kept, verdict).drop(key, "quality_band")

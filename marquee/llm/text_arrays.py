@@ -4,7 +4,7 @@ An Arrow text column is one byte buffer with offsets. ``chunks`` cuts it between
 texts into pieces of bounded size (a longer text is a piece of its own), and
 ``TextChunk`` finds words and hashes byte ranges for all texts of a piece at
 once. A null text counts as empty. Words are runs of bytes other than space and
-``\\x09``-``\\x0D``.
+``\\x09``-``\\x0D``, unless other separators are given.
 """
 
 from __future__ import annotations
@@ -19,6 +19,8 @@ CHUNK_BYTES = 1 << 20
 
 SPACE = np.zeros(256, dtype=bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
+#: Everything but ASCII letters and digits and the bytes of other scripts, for words without their punctuation.
+NOT_ALPHANUMERIC = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A") : ord("Z") + 1] += 32
 
@@ -60,7 +62,8 @@ def ranges_sum(flags: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 class TextChunk:
     """Some whole texts in one byte array; text i is ``data[offsets[i]:offsets[i + 1]]``."""
 
-    def __init__(self, data: np.ndarray, offsets: np.ndarray, lower: bool = False):
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, lower: bool = False, separators: np.ndarray = SPACE):
+        self.separators = separators
         self.data = LOWER[data] if lower else data
         self.offsets = offsets
 
@@ -69,7 +72,7 @@ class TextChunk:
 
     @cached_property
     def space(self) -> np.ndarray:
-        return SPACE[self.data]
+        return self.separators[self.data]
 
     @cached_property
     def _word_bounds(self) -> tuple[np.ndarray, np.ndarray]:
@@ -151,12 +154,12 @@ def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", dtype=np.uint8), offsets.astype(np.int64)
 
 
-def chunks(column: pa.Array, lower: bool = False, size: int = CHUNK_BYTES) -> Iterator[TextChunk]:
+def chunks(column: pa.Array, lower: bool = False, size: int = CHUNK_BYTES, separators: np.ndarray = SPACE) -> Iterator[TextChunk]:
     """The column's texts in order, in chunks of about ``size`` bytes; a longer text is never cut."""
     data, offsets = text_buffer(column)
     first, last = 0, len(offsets) - 1
     while first < last:
         stop = max(first + 1, int(np.searchsorted(offsets, offsets[first] + size, side="right")) - 1)
         start = offsets[first]
-        yield TextChunk(data[start : offsets[stop]], offsets[first : stop + 1] - start, lower)
+        yield TextChunk(data[start : offsets[stop]], offsets[first : stop + 1] - start, lower, separators)
         first = stop

@@ -2,7 +2,7 @@ import re
 from collections import Counter
 
 import numpy as np
-
+from conftest import prose
 from marquee.llm import quality
 
 
@@ -27,14 +27,14 @@ def test_statistics_equal_a_plain_count(documents, texts):
 def test_probabilities_of_a_context_sum_to_one():
     rng = np.random.default_rng(1)
     keys, counts = np.unique(rng.zipf(1.3, 20000) % (1 << 18), return_counts=True)
-    model = quality.NgramModel(keys, counts)
+    model = quality.NgramModel(keys, counts + 1)
     for context in [keys[0] >> 6, keys[len(keys) // 2] >> 6]:
         total = np.exp2(model.score((context << 6) + np.arange(64, dtype=np.int32)).astype(float)).sum()
         assert 0.9 < total < 1.0001
 
 
 def test_unusual_text_is_rejected_and_usual_text_kept(spark):
-    usual = [(i, " ".join(["the cat sat on the mat and saw a dog run by"[k % 30 :] for k in range(i, i + 12)]) + f" {i}", "en") for i in range(80)]
+    usual = [(i, prose(i, 150), "en") for i in range(80)]
     rng = np.random.default_rng(3)
     odd = [(100, " ".join("".join(map(chr, rng.integers(33, 127, 6))) for _ in range(60)), "en")]
     source = spark.createDataFrame(usual + odd, "doc_id long, text string, lang string")
