@@ -11,6 +11,7 @@ from marquee.llm.near_duplicates import near_duplicates
 from marquee.llm.packing import pack_documents
 from marquee.llm.personal_data import personal_data_report
 from marquee.llm.quality import quality_verdicts
+from marquee.llm.repeated_passages import remove_repeated_passages
 from marquee.llm.toxicity import toxicity_scores
 from marquee.llm.web_archives import archived_pages
 from marquee.sources.tables import new_workspace, table_path
@@ -54,3 +55,7 @@ def fingerprints_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def licenses_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_licenses(read_documents(spark, data_dir))
+
+
+def repeated_passages_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return remove_repeated_passages(read_documents(spark, data_dir)).drop("kept")
