@@ -8,9 +8,12 @@ which document it is from and where it lies, so that boundaries can be masked.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,25 +22,43 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from marquee.llm.text_arrays import text_buffer
+from marquee.llm.text_arrays import CHUNK_BYTES, text_buffer
 from marquee.sources.tables import new_workspace, replace_table
 
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 2
 #: Words whose ids a task remembers; more are tokenized again.
-REMEMBERED_WORDS = 1 << 19
+REMEMBERED_WORDS = 3 << 18
 TOKENIZER_FILE = "word_bpe_49k.json"
 
 
+_LETTERS = re.compile("[a-zà-öø-ÿ]+")
+_BREAK = b" \x00 "
+
+
+def _byte_letters() -> dict[int, str]:
+    """The letters that byte-level vocabularies use for bytes: printable ones stand for themselves, the others
+    follow from 256 on. A space stays, as it divides words here."""
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = iter(range(256, 512))
+    return {b: chr(b) if b in printable else chr(next(others)) for b in range(256)} | {32: " "}
+
+
 class WordTokenizer:
-    """Token ids of whole texts for a tokenizer that never joins across white space.
+    """Token ids of whole texts for a byte-level tokenizer that lowers case and never joins across white space.
 
-    Each different word is tokenized once and its ids are remembered.
+    Each different word is tokenized once and its ids are remembered. Words of
+    plain letters need no normalizing and go through the vocabulary many at a
+    time, with a break between them; all others take the whole tokenizer.
     """
 
     def __init__(self, definition: str, end: int = END_OF_DOCUMENT):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
+        plain = json.loads(definition) | {"normalizer": None, "pre_tokenizer": {"type": "WhitespaceSplit"}, "added_tokens": []}
+        self.vocabulary = Tokenizer.from_str(json.dumps(plain))
+        self.break_id = self.tokenizer.encode(_BREAK.decode(), add_special_tokens=False).ids[0]
+        self.letters = _byte_letters()
         self.end = end
         self._forget()
 
@@ -46,11 +67,36 @@ class WordTokenizer:
         self.ids, self.starts = np.array([self.end], dtype=np.uint32), np.array([0, 1])
 
     def _learn(self, words: list[bytes]) -> None:
-        encoded = self.tokenizer.encode_batch([w.decode() for w in words], add_special_tokens=False)
+        plain, pieces, others = [], [], []
+        for word in words:
+            letters = word.rstrip(b".,;:!?")
+            if letters.isalpha() or _LETTERS.fullmatch(letters.decode()):
+                plain.append(word)
+                pieces.append(letters if letters == word else letters + b" " + word[len(letters) :])
+            else:
+                others.append(word)
+        ids, sizes = [self.ids], []
+        for start in range(0, len(plain), 2000):
+            text = _BREAK.join([*pieces[start : start + 2000], b""]).decode("latin-1").translate(self.letters)
+            self._add(self.vocabulary.encode(text, add_special_tokens=False).ids, ids, sizes)
+        whole = [w for w in others if b"\x00" not in w]
+        for start in range(0, len(whole), 2000):
+            self._add(self.tokenizer.encode(_BREAK.join([*whole[start : start + 2000], b""]).decode(), add_special_tokens=False).ids, ids, sizes)
+        rest = [w for w in others if b"\x00" in w]
+        for word in rest:
+            ids.append(np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, dtype=np.uint32))
+            sizes.append([len(ids[-1])])
+        words = [*plain, *whole, *rest]
         self.index.update(zip(words, range(len(self.index), len(self.index) + len(words)), strict=True))
-        ids = [e.ids for e in encoded]
-        self.ids = np.concatenate([self.ids, np.array([i for x in ids for i in x], dtype=np.uint32)])
-        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum([len(x) for x in ids])])
+        self.ids = np.concatenate(ids)
+        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(np.concatenate(sizes))])
+
+    def _add(self, found: list[int], ids: list[np.ndarray], sizes: list[np.ndarray]) -> None:
+        """Divide the ids of many words at the breaks."""
+        found = np.array(found, dtype=np.uint32)
+        breaks = found == self.break_id
+        sizes.append(np.diff(np.flatnonzero(breaks), prepend=-1) - 1)
+        ids.append(found[~breaks])
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """All ids in one array, each text's followed by the end id, and where each text begins."""
@@ -58,7 +104,7 @@ class WordTokenizer:
             self._forget()
         words, ends = [], []
         for text in texts:
-            words += text.split()
+            words += text.lower().split()
             words.append(b" ")
             ends.append(len(words))
         numbers = list(map(self.index.get, words))
@@ -72,6 +118,12 @@ class WordTokenizer:
         return ids, np.concatenate([[0], until[np.array(ends, dtype=np.int64) - 1]]) if ends else np.zeros(1, np.int64)
 
 
+@lru_cache(maxsize=1)
+def _word_tokenizer(definition: str) -> WordTokenizer:
+    """The tokenizer of this Python worker, which later tasks find with the words it has learned."""
+    return WordTokenizer(definition)
+
+
 def tokenize(docs: DataFrame, tokenizer_dir: str) -> DataFrame:
     """Each document's ids as little-endian 32-bit numbers: ``doc_id, ids, task, start``.
 
@@ -82,13 +134,13 @@ def tokenize(docs: DataFrame, tokenizer_dir: str) -> DataFrame:
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, task, made = WordTokenizer(definition.value), TaskContext.get().partitionId(), 0
+        words, task, made = _word_tokenizer(definition.value), TaskContext.get().partitionId(), 0
         for batch in batches:
             data, offsets = text_buffer(batch.column(1))
             raw = memoryview(data)
             first = 0
             while first < len(batch):
-                last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + (4 << 20), side="right")) - 1)
+                last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + CHUNK_BYTES, side="right")) - 1)
                 ids, at = words.encode([bytes(raw[offsets[i] : offsets[i + 1]]) for i in range(first, last)])
                 column = pa.Array.from_buffers(
                     pa.large_binary(), last - first, [None, pa.py_buffer((at * 4).astype(np.int64)), pa.py_buffer(ids.astype("<u4"))]
