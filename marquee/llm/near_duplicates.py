@@ -7,7 +7,7 @@ Two sets with a similarity of 0.8 share none of their 32 bands about once in
 twenty million times.
 
 Equal sets are first merged into classes. Within a band's bucket every class is
-then compared with the smallest one, and after that only classes that are not
+then compared with the most central one, and after that only classes that are not
 yet in one component are compared with each other, so a large group of copies
 never turns into all of its pairs. A pair goes on to the comparison of whole
 sets unless its estimated similarity is far below the threshold.
@@ -162,24 +162,25 @@ def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 def _across(buckets: DataFrame) -> DataFrame:
     """Likely pairs between different components within one bucket.
 
-    ``buckets`` has ``key, component, id, size, bands``. A bucket is cut into
+    ``buckets`` has ``key, pos, component, id, size, bands``. A bucket is cut into
     blocks of about ``BLOCK`` rows, and each pair of blocks is one small group.
     """
     counts = buckets.groupBy("key").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"), F.min("component").alias("low"), F.max("component").alias("high"))
     mixed = buckets.join(counts.where("low <> high"), "key").withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
     other = F.explode(F.sequence(F.lit(0), F.col("blocks").cast("int") - 1))
     dealt = mixed.withColumn("other", other).select(
-        "key", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block", "component", "id", "size", "bands"
+        "key", "pos", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block", "component", "id", "size", "bands"
     )
 
     def pairs(group: pa.Table) -> pa.Table:
         ids, component, size, block = (group[c].to_numpy() for c in ("id", "component", "size", "block"))
         bands = group["bands"].combine_chunks().flatten().to_numpy().reshape(-1, BANDS)
-        across = block.min() != block.max()
+        across, own = block.min() != block.max(), group["pos"][0].as_py()
         found = []
         for x in range(len(ids)):
             y = np.flatnonzero((component != component[x]) & (ids > ids[x]) & ((block != block[x]) | (not across)))
             if len(y):
+                y = y[(bands[y] == bands[x]).argmax(axis=1) == own]  # a pair counts in the first band that it shares
                 y = y[_estimates(bands[x : x + 1], bands[y]) >= _lowest_estimate(np.minimum(size[x], size[y]))]
                 found.append((np.full(len(y), ids[x]), ids[y]))
         columns = [np.concatenate(x) for x in zip(*found, strict=True)] if found else [np.zeros(0, np.int64)] * 2
@@ -202,20 +203,23 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     described = materialize(source.select("id", _describe(F.col("text")).alias("s")).select("id", "s.*"))
     classes = materialize(described.where("size > 0").groupBy("identity").agg(F.min("id").alias("class"), F.first("size").alias("size"), F.first("bands").alias("bands")))
 
-    band = classes.select(F.col("class").alias("id"), F.posexplode("bands")).select("id", F.xxhash64("pos", "col").alias("key"))
-    centres = band.groupBy("key").agg(F.min("id").alias("centre"), F.count("*").alias("n")).where("n > 1").drop("n")
-    shared = materialize(band.join(centres, "key"))
+    band = classes.select(F.col("class").alias("id"), F.posexplode("bands")).select("id", "pos", F.xxhash64("pos", "col").alias("key"))
+    sizes = band.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    shared = materialize(band.join(sizes, "key"))
+    # the text from which others were made shares more buckets with them than they do with each other
+    central = shared.groupBy("id").agg(F.sum("n").alias("met"))
+    centres = shared.join(central, "id").groupBy("key").agg(F.max(F.struct("met", "id"))["id"].alias("centre"))
     nodes = classes.select(F.col("class").alias("id"), "size", "bands")
     texts = materialize(source.join(shared.select("id").distinct(), "id").groupBy("id").agg(F.min("text").alias("text")))
 
-    stars = shared.where("id <> centre").select(F.col("centre").alias("a"), F.col("id").alias("b")).distinct()
+    stars = shared.join(centres, "key").where("id <> centre").select(F.col("centre").alias("a"), F.col("id").alias("b")).distinct()
     left = nodes.select(F.col("id").alias("a"), F.col("size").alias("size_a"), F.col("bands").alias("bands_a"))
     right = nodes.select(F.col("id").alias("b"), F.col("size").alias("size_b"), F.col("bands").alias("bands_b"))
     likely = stars.join(left, "a").join(right, "b").where(_likely(F.col("bands_a"), F.col("bands_b"), F.least("size_a", "size_b"))).select("a", "b")
     links = materialize(_confirmed(materialize(likely), texts))
 
     known = connected_components(links).withColumnRenamed("node", "id")
-    placed = shared.select("key", "id").join(known, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    placed = shared.select("key", "pos", "id").join(known, "id", "left").withColumn("component", F.coalesce("component", "id"))
     more = _confirmed(materialize(_across(placed.join(nodes, "id"))), texts)
     final = connected_components(links.union(more)).select(F.col("node").alias("class"), "component")
 
