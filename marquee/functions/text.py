@@ -64,6 +64,9 @@ def year_text(raw_title: Column) -> Column:
     return F.substring(seg, F.lit(1), F.greatest(F.length(seg) - 1, F.lit(0)))
 
 
+FARTHEST = 1e17
+
+
 def plain_int(text: Column) -> Column:
     """The integer value of a plain base-10 integer text, else null."""
     return F.when(text.rlike(_PLAIN_INT), text.try_cast("int"))
@@ -80,9 +83,13 @@ def is_decimal(text: Column) -> Column:
 
 
 def truncated_decimal(text: Column) -> Column:
-    """A decimal text cut toward zero, as a BIGINT; null when it is not a decimal."""
+    """A decimal text cut toward zero, as a BIGINT; null when it is not a decimal.
+
+    Numbers beyond ``FARTHEST`` on either side count as that: scores made from
+    them fit a BIGINT, and movies keep their order.
+    """
     stripped = F.regexp_replace(text, r"(?U)^\s+|\s+$", "")
-    return F.when(is_decimal(text), stripped.try_cast("double").try_cast("bigint"))
+    return F.when(is_decimal(text), F.greatest(F.least(stripped.cast("double"), F.lit(FARTHEST)), F.lit(-FARTHEST)).cast("bigint"))
 
 
 def truncate(x: Column) -> Column:

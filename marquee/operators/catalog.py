@@ -60,7 +60,7 @@ def orphan_rating_ids(totals: DataFrame, movies: DataFrame) -> DataFrame:
 
 def unrated_movies(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     """Movies listed once that have no well-formed rating."""
-    return listed_once(movies).join(ratings.select("movie_id"), "movie_id", "left_anti")
+    return listed_once(movies).join(ratings.select("movie_id").distinct(), "movie_id", "left_anti")
 
 
 def build_catalog(movies: DataFrame, ratings: DataFrame) -> DataFrame:

@@ -481,18 +481,6 @@ def similar_movies(
     return chosen
 
 
-def rating_from(chosen: DataFrame, requests: DataFrame) -> DataFrame:
-    """``request_id, predicted_rating, n_similar`` with 0.0 and 0 for no tuples."""
-    agg = chosen.groupBy("request_id").agg(
-        F.avg(tx.truncate(F.col("avg_rating"))).alias("p"), F.count(F.lit(1)).alias("c")
-    )
-    return requests.select("request_id").join(agg, "request_id", "left").select(
-        "request_id",
-        F.coalesce(F.col("p"), F.lit(0.0)).cast("double").alias("predicted_rating"),
-        F.coalesce(F.col("c"), F.lit(0)).cast("bigint").alias("n_similar"),
-    )
-
-
 def predict_batch(
     catalog: DataFrame, requests: DataFrame, mode: str = COMPAT, titles: GramIndex | None = None
 ) -> DataFrame:

@@ -42,8 +42,12 @@ def rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return ln.read_lines(spark, tb.table_path(data_dir, "rating_lines"))
 
 
-def _build_key(data_dir: str, mode: str) -> str:
-    digest = hashlib.sha1(f"{data_dir.rstrip('/')}|{mode}".encode()).hexdigest()[:16]
+def _build_key(spark: SparkSession, data_dir: str, mode: str) -> str:
+    """A name for the catalog of these line files as they are now; the files are listed, not read."""
+    paths = [tb.table_path(data_dir, "movie_lines"), tb.table_path(data_dir, "rating_lines")]
+    file = F.xxhash64("path", "modificationTime", "length").cast("decimal(38,0)")
+    state = spark.read.format("binaryFile").load(paths).agg(F.sum(file)).first()[0]
+    digest = hashlib.sha1(f"{data_dir.rstrip('/')}|{mode}|{state}".encode()).hexdigest()[:16]
     return f"marquee.catalog.{digest}"
 
 
@@ -51,10 +55,10 @@ def build_catalog_tables(spark: SparkSession, data_dir: str, mode: str = ln.COMP
     """Parse both line tables, quarantine malformed lines, build the catalog and
     write all three as tables; return their locations.
 
-    The build is done once per session and data folder; ``refresh=True`` builds
-    again into a new workspace.
+    A session builds once for the same line files; ``refresh=True`` builds again
+    into a new workspace.
     """
-    key = _build_key(data_dir, mode)
+    key = _build_key(spark, data_dir, mode)
     known = spark.conf.get(key, None)
     if known and not refresh:
         paths = known.split("|")
@@ -80,7 +84,7 @@ def title_index(spark: SparkSession, data_dir: str, mode: str = ln.COMPAT) -> Gr
     """The gram index of the catalog titles, built and stored once per session
     next to the written catalog, then read back by every matching job."""
     build = build_catalog_tables(spark, data_dir, mode)
-    key = _build_key(data_dir, mode) + ".titles"
+    key = _build_key(spark, data_dir, mode) + ".titles"
     path = f"{build.catalog}_title_index"
     if spark.conf.get(key, None) != path:
         GramIndex(spark.read.parquet(build.catalog), "movie_id", "title").store(path)
@@ -92,13 +96,13 @@ def title_index(spark: SparkSession, data_dir: str, mode: str = ln.COMPAT) -> Gr
 
 
 def build_catalog_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The catalog under the original year reading, written and read back."""
-    return catalog_table(spark, data_dir, ln.COMPAT)
+    """The catalog under the original year reading, built anew, written and read back."""
+    return spark.read.parquet(build_catalog_tables(spark, data_dir, ln.COMPAT, refresh=True).catalog)
 
 
 def build_catalog_corrected_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The catalog under the corrected year reading, written as its own table."""
-    return catalog_table(spark, data_dir, ln.CORRECTED)
+    """The catalog under the corrected year reading, built anew and written as its own table."""
+    return spark.read.parquet(build_catalog_tables(spark, data_dir, ln.CORRECTED, refresh=True).catalog)
 
 
 def parse_movie_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:

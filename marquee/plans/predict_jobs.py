@@ -90,6 +90,14 @@ def similar_movies_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return pr.similar_movies(_catalog(spark, data_dir, pr.COMPAT), predict_requests(spark, data_dir), pr.COMPAT, _titles(spark, data_dir, pr.COMPAT))
 
 
+def similar_movies_display_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each request's prediction message beside the movies it averages over, with the rating that counts
+    for each; a request without similar movies has its message alone."""
+    counted = F.col("avg_rating").cast("int").alias("counted_rating")
+    similar = similar_movies_job(spark, data_dir).select("request_id", "title", "year_raw", "genres", "avg_rating", counted)
+    return predict_rating_display_job(spark, data_dir).join(similar, "request_id", "left")
+
+
 def similar_movies_corrected_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return pr.similar_movies(
         _catalog(spark, data_dir, pr.CORRECTED),

@@ -60,6 +60,8 @@ def shared_dir(spark: SparkSession) -> str:
     existing = spark.sparkContext.getCheckpointDir()
     if existing:
         return existing.rstrip("/")
+    if not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-cluster"):
+        raise ValueError(f"set {_SHARED_KEY} to a folder that all executors share")
     local = spark.conf.get(_LOCAL_KEY, None)
     if not local:
         local = tempfile.mkdtemp(prefix="marquee-")

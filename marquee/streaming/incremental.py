@@ -105,9 +105,11 @@ class CatalogStore:
 
     def merge_window(self, movie_lines: DataFrame, rating_lines: DataFrame, start, end) -> bool:
         """Merge the lines with ``start < arrived_at <= end`` (``start`` None: from the
-        beginning). Lines up to the last merged cutoff are never merged twice."""
+        beginning). Lines up to the last merged cutoff are never merged twice, and a window that would leave a gap after it is an error."""
         done = self.last_cutoff()
         lo = None if start is None else _ts(self.spark, start)
+        if done is not None and lo is not None and lo > done:
+            raise ValueError(f"lines between {done} and {lo} have not been merged yet")
         if done is not None:
             lo = done if lo is None else max(lo, done)
         hi = _ts(self.spark, end)

@@ -123,3 +123,17 @@ def test_backtest_matches_model(spark, sf0001):
         assert g.n_similar == want["n_similar"], m
         assert g.predicted_rating == pytest.approx(want["predicted_rating"], abs=1e-12)
         assert g.actual == int(m["avg_rating"])
+
+
+def test_messages_stand_beside_their_movies(spark, odd):
+    from marquee.plans import predict_jobs as jobs
+
+    by_request = {}
+    for r in jobs.similar_movies_display_job(spark, odd).collect():
+        by_request.setdefault(r.request_id, []).append(r)
+    assert len(by_request) == jobs.predict_requests(spark, odd).count()
+    for rows in by_request.values():
+        assert len({r.message for r in rows}) == 1
+        ratings = [r.counted_rating for r in rows if r.title is not None]
+        shown = float("".join(c for c in rows[0].message.split()[-1] if c.isdigit() or c == "."))
+        assert abs(shown - (sum(ratings) / len(ratings) if ratings else 0.0)) <= 0.00501

@@ -5,14 +5,18 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from marquee.operators import search as sr
 from marquee.plans import catalog_jobs as cj
 from marquee.plans import catalog_sql as cs
+from marquee.plans import search_jobs as sj
+from marquee.plans import stream_jobs as st
 from marquee.sources import tables as tb
 from marquee.streaming.incremental import CatalogStore
+from marquee.streaming.ledger import Ledger
 from marquee.streaming.line_streams import run_catalog_stream
 from marquee.streaming.request_streams import answers, run_request_stream
 from oracle import assert_same, rows_of_spark
@@ -93,3 +97,41 @@ def test_search_stream_in_batches_equals_batch_answers(spark, odd):
     got = answers(ledger, "answers", "request_id BIGINT, n_matches BIGINT, outcome STRING")
     assert rows_of_spark(got) == rows_of_spark(sr.search_summary_batch(catalog, requests, titles))
     assert got.count() == requests.count()
+
+
+def test_jobs_read_tables_stored_as_folders(spark, odd):
+    folder = tempfile.mkdtemp(prefix="folder-tables-test-")
+    for name in ("movie_lines", "rating_lines", "search_requests"):
+        spark.read.parquet(tb.table_path(odd, name)).repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    want = rows_of_spark(sj.search_summary_batch_job(spark, odd))
+    assert want and rows_of_spark(st.search_request_stream_job(spark, folder)) == want
+    assert rows_of_spark(st.search_request_stream_job(spark, odd)) == want
+    assert_same(st.catalog_from_line_streams_job(spark, folder), odd, cs.CATALOG_SQL)
+
+
+def test_a_gap_between_windows_is_an_error(spark, odd):
+    store = CatalogStore(spark, f"{tb.new_workspace(spark, 'merge-test')}/store")
+    mlines, rlines = cj.movie_lines(spark, odd), cj.rating_lines(spark, odd)
+    store.merge_window(mlines, rlines, None, "2024-06-01 00:00:00")
+    with pytest.raises(ValueError, match="not been merged"):
+        store.merge_window(mlines, rlines, "2025-03-01 00:00:00", "2025-09-01 00:00:00")
+
+
+def test_an_unreadable_manifest_is_an_error(spark):
+    root = tempfile.mkdtemp(prefix="ledger-test-")
+    assert Ledger(spark, f"{root}/new").last() is None
+    os.makedirs(f"{root}/_manifest")
+    with open(f"{root}/_manifest/part-0.parquet", "w") as file:  # made up: a file that is not Parquet
+        file.write("damaged")
+    with pytest.raises(Exception, match="part-0"):
+        Ledger(spark, root).last()
+
+
+def test_the_catalog_follows_new_lines(spark, odd):
+    folder = tempfile.mkdtemp(prefix="growing-tables-test-")
+    for name in ("movie_lines", "rating_lines"):
+        spark.read.parquet(tb.table_path(odd, name)).write.parquet(f"{folder}/{name}.parquet")
+    before = cj.catalog_table(spark, folder).count()
+    for name, line in (("movie_lines", "9999999::A New One (2020)::Drama"), ("rating_lines", "1::9999999::8::1700000000")):
+        spark.sql(f"SELECT '{line}' AS value, TIMESTAMP '2026-01-01' AS arrived_at").write.mode("append").parquet(f"{folder}/{name}.parquet")
+    assert cj.catalog_table(spark, folder).count() == before + 1
