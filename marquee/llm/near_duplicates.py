@@ -11,6 +11,11 @@ then compared with the most central one, and after that only classes that are no
 yet in one component are compared with each other, so a large group of copies
 never turns into all of its pairs. A pair goes on to the comparison of whole
 sets unless its estimated similarity is far below the threshold.
+
+A large group may hold many texts that are almost, but not quite, similar enough.
+Their registers cannot tell such pairs from links, so within a bucket the pairs
+are also compared by their smallest shingle hashes, which for sets of up to
+``SAMPLE`` shingles are the whole sets.
 """
 
 from __future__ import annotations
@@ -33,7 +38,9 @@ BUCKETS = 1 << BUCKET_BITS
 MANTISSA_BITS = 10
 BANDS = BUCKETS // 4
 CENTRE_GROUP = 256
-BLOCK = 512
+BLOCK = 2048
+#: A set's smallest hashes that are compared within a bucket.
+SAMPLE = 1024
 #: Chance that registers of unrelated sets agree: equal zero counts (about 0.4) and equal mantissas.
 COLLISION = 0.4 / (1 << MANTISSA_BITS)
 #: An estimate may lie this many standard deviations below the threshold and still be checked.
@@ -159,29 +166,82 @@ def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return rows.repartition("a", "part").sortWithinPartitions("a", "part", "partner").mapInArrow(compare, "a long, b long")
 
 
-def _across(buckets: DataFrame) -> DataFrame:
+def _samples(text: Column) -> Column:
+    """The ``SAMPLE`` smallest of each set's shingle hashes in 31 bits, sorted; all of them for smaller sets."""
+
+    def sample(column: pa.Array) -> pa.Array:
+        values, sizes = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
+        for chunk in chunks(column, lower=True):
+            hashes, offsets = shingle_sets(chunk)
+            owner = np.repeat(np.arange(len(chunk)), np.diff(offsets))
+            drawn = (mix(hashes + np.uint64(0x2545F4914F6CDD1D)) >> np.uint64(33)).astype(np.int32)
+            drawn = drawn[np.lexsort((drawn, owner))]
+            values.append(drawn[np.arange(len(drawn)) - offsets[owner] < SAMPLE])
+            sizes.append(np.minimum(np.diff(offsets), SAMPLE))
+        return pa.ListArray.from_arrays(np.cumsum(np.concatenate(sizes)).astype(np.int32), np.concatenate(values))
+
+    return F.arrow_udf(sample, "array<int>")(text)
+
+
+class _SampledSets:
+    """Similarity of one set to many others, from their samples."""
+
+    def __init__(self, samples: pa.ListArray, sizes: np.ndarray):
+        self.values = samples.flatten().to_numpy()
+        self.offsets = np.concatenate([[0], np.cumsum(samples.value_lengths().to_numpy())])
+        self.codes = np.unique(self.values, return_inverse=True)[1]
+        self.marked = np.zeros(len(self.values), dtype=bool)
+        self.whole = sizes <= SAMPLE
+        last = self.values[self.offsets[1:] - 1]
+        #: Up to this value, a sample holds all of its set.
+        self.reach = np.where(self.whole, np.iinfo(np.int32).max, last)
+
+    def similar(self, x: int, others: np.ndarray) -> np.ndarray:
+        """Which of the others may be similar enough to set ``x``; exact where both samples are whole sets."""
+        begin, length = self.offsets[others], self.offsets[others + 1] - self.offsets[others]
+        first = np.cumsum(length) - length
+        at = np.arange(length.sum()) + np.repeat(begin - first, length)
+        reach = np.minimum(self.reach[others], self.reach[x])
+        within = self.values[at] <= np.repeat(reach, length)
+        own = slice(self.offsets[x], self.offsets[x + 1])
+        self.marked[self.codes[own]] = True
+        both = np.add.reduceat(self.marked[self.codes[at]] & within, first, dtype=np.int64)
+        self.marked[self.codes[own]] = False
+        union = np.add.reduceat(within, first, dtype=np.int64) + np.searchsorted(self.values[own], reach, side="right") - both
+        s = SIMILAR_PERCENT / 100
+        margin = np.where(self.whole[others] & self.whole[x], 0, DEVIATIONS * np.sqrt(s * (1 - s) / SAMPLE))
+        return both >= (s - margin) * union - 1e-6
+
+
+def _across(buckets: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
     """Likely pairs between different components within one bucket.
 
-    ``buckets`` has ``key, pos, component, id, size, bands``. A bucket is cut into
-    blocks of about ``BLOCK`` rows, and each pair of blocks is one small group.
+    ``buckets`` has ``key, pos, component, id``; ``nodes`` has ``id, size, bands``. A
+    bucket is cut into blocks of about ``BLOCK`` rows, and each pair of blocks is one
+    small group.
     """
     counts = buckets.groupBy("key").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"), F.min("component").alias("low"), F.max("component").alias("high"))
-    mixed = buckets.join(counts.where("low <> high"), "key").withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks").cast("int") - 1))
-    dealt = mixed.withColumn("other", other).select(
-        "key", "pos", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block", "component", "id", "size", "bands"
+    mixed = materialize(buckets.join(counts.where("low <> high"), "key").select("key", "pos", "component", "id", F.col("blocks").cast("int").alias("blocks")))
+    sets = texts.join(mixed.select("id").distinct(), "id").select("id", _samples(F.col("text")).alias("sample")).join(nodes, "id")
+    dealt = (
+        mixed.withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .select("key", "pos", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block", "component", "id")
+        .join(sets, "id")
     )
 
     def pairs(group: pa.Table) -> pa.Table:
         ids, component, size, block = (group[c].to_numpy() for c in ("id", "component", "size", "block"))
         bands = group["bands"].combine_chunks().flatten().to_numpy().reshape(-1, BANDS)
+        sets = _SampledSets(group["sample"].combine_chunks(), size)
         across, own = block.min() != block.max(), group["pos"][0].as_py()
         found = []
         for x in range(len(ids)):
             y = np.flatnonzero((component != component[x]) & (ids > ids[x]) & ((block != block[x]) | (not across)))
+            y = y[(bands[y] == bands[x]).argmax(axis=1) == own]  # a pair counts in the first band that it shares
+            y = y[_estimates(bands[x : x + 1], bands[y]) >= _lowest_estimate(np.minimum(size[x], size[y]))]
             if len(y):
-                y = y[(bands[y] == bands[x]).argmax(axis=1) == own]  # a pair counts in the first band that it shares
-                y = y[_estimates(bands[x : x + 1], bands[y]) >= _lowest_estimate(np.minimum(size[x], size[y]))]
+                y = y[sets.similar(x, y)]
                 found.append((np.full(len(y), ids[x]), ids[y]))
         columns = [np.concatenate(x) for x in zip(*found, strict=True)] if found else [np.zeros(0, np.int64)] * 2
         return pa.table({"a": columns[0], "b": columns[1]})
@@ -220,7 +280,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
 
     known = connected_components(links).withColumnRenamed("node", "id")
     placed = shared.select("key", "pos", "id").join(known, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    more = _confirmed(materialize(_across(placed.join(nodes, "id"))), texts)
+    more = _confirmed(materialize(_across(placed, nodes, texts)), texts)
     final = connected_components(links.union(more)).select(F.col("node").alias("class"), "component")
 
     of_class = classes.select("identity", "class").join(final, "class", "left").select("identity", F.coalesce("component", "class").alias("component"))

@@ -42,6 +42,19 @@ def test_chains_of_edits_and_links_that_miss_the_smallest_member(spark):
     check(near_duplicates(docs).collect(), texts)
 
 
+def test_long_texts_just_above_and_below_the_threshold(spark):
+    """Edited copies of one long text; their sets are larger than the samples that buckets compare."""
+    base, texts = prose(5, 3000).split(), {}
+    for copy in range(24):
+        words = base[:]
+        for k in range(60 + 5 * copy):
+            words[(k * 23 + copy * 7) % len(words)] = f"edit{copy}x{k}"
+        texts[copy] = " ".join(words)
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    assert len({component for _, component in expected(texts).values()}) > 1
+    check(near_duplicates(docs).collect(), texts)
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(90, 80), (80, 80), (85, 90)], "a long, b long")
     found = {r.node: r.component for r in connected_components(links).collect()}
