@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.sources.lines import MOVIE_COLUMNS
+from marquee.sources.lines import MOVIE_COLUMNS, parse_movie_lines, parse_rating_lines
 
 CATALOG_COLUMNS = MOVIE_COLUMNS + ["avg_rating"]
 TUPLE_COLUMNS = ["title", "year_raw", "genres", "avg_rating"]
@@ -122,52 +122,48 @@ def catalog_changes(movies: DataFrame, ratings: DataFrame, c1, c2) -> DataFrame:
     ).where(F.col("change").isNotNull())
 
 
-def ingest_counts(
-    movie_lines: DataFrame,
-    rating_lines: DataFrame,
-    movie_quarantine: DataFrame,
-    rating_quarantine: DataFrame,
-    movies: DataFrame,
-    ratings: DataFrame,
-    catalog: DataFrame,
-) -> DataFrame:
+INGEST_METRICS = [
+    "movie_lines_read",
+    "movie_lines_malformed",
+    "rating_lines_read",
+    "rating_lines_malformed",
+    "repeated_ids",
+    "orphan_ids",
+    "orphan_rating_lines",
+    "unrated_movies",
+    "catalog_movies",
+    "catalog_rating_lines",
+]
+
+
+def ingest_counts(movie_lines: DataFrame, rating_lines: DataFrame, movie_quarantine: DataFrame, rating_quarantine: DataFrame) -> DataFrame:
     """One row of data-quality counts for a catalog build.
 
-    Each count is a small aggregate; they are stacked as ``(metric, value)`` rows
-    and pivoted into one row, so no join of single-row tables is needed.
+    Each table is summed per movie id first and the two sums meet in one full
+    outer join, from which all counts per id come. The small one-row results
+    are then added up column by column.
     """
-    totals = rating_totals(ratings)
-    orphans = orphan_rating_ids(totals, movies)
-    parts = [
-        movie_lines.select(F.lit("movie_lines_read").alias("m"), F.lit(1).alias("v")),
-        movie_quarantine.select(F.lit("movie_lines_malformed").alias("m"), F.lit(1).alias("v")),
-        rating_lines.select(F.lit("rating_lines_read").alias("m"), F.lit(1).alias("v")),
-        rating_quarantine.select(F.lit("rating_lines_malformed").alias("m"), F.lit(1).alias("v")),
-        listing_counts(movies).where(F.col("n_lines") >= 2).select(F.lit("repeated_ids").alias("m"), F.lit(1).alias("v")),
-        orphans.select(F.lit("orphan_ids").alias("m"), F.lit(1).alias("v")),
-        orphans.select(F.lit("orphan_rating_lines").alias("m"), F.col("rating_count").alias("v")),
-        unrated_movies(movies, ratings).select(F.lit("unrated_movies").alias("m"), F.lit(1).alias("v")),
-        catalog.select(F.lit("catalog_movies").alias("m"), F.lit(1).alias("v")),
-        catalog.join(totals, "movie_id").select(F.lit("catalog_rating_lines").alias("m"), F.col("rating_count").alias("v")),
-    ]
-    metrics = [
-        "movie_lines_read",
-        "movie_lines_malformed",
-        "rating_lines_read",
-        "rating_lines_malformed",
-        "repeated_ids",
-        "orphan_ids",
-        "orphan_rating_lines",
-        "unrated_movies",
-        "catalog_movies",
-        "catalog_rating_lines",
-    ]
-    stacked = parts[0]
-    for p in parts[1:]:
-        stacked = stacked.unionByName(p)
-    stacked = stacked.select("m", F.col("v").cast("bigint").alias("v"))
-    wide = stacked.groupBy().pivot("m", metrics).agg(F.sum("v"))
-    return wide.select(*[F.coalesce(F.col(m), F.lit(0)).cast("bigint").alias(m) for m in metrics])
+    listed = parse_movie_lines(movie_lines).groupBy("movie_id").agg(F.count(F.lit(1)).alias("n_lines"))
+    rated = parse_rating_lines(rating_lines).groupBy("movie_id").agg(F.count(F.lit(1)).alias("n_ratings"))
+    once, orphan = F.col("n_lines") == 1, F.col("n_lines").isNull()
+    per_id = listed.join(rated, "movie_id", "full_outer").agg(
+        F.count_if(F.col("n_lines") >= 2).alias("repeated_ids"),
+        F.count_if(orphan).alias("orphan_ids"),
+        F.sum(F.when(orphan, F.col("n_ratings"))).alias("orphan_rating_lines"),
+        F.count_if(once & F.col("n_ratings").isNull()).alias("unrated_movies"),
+        F.count_if(once & F.col("n_ratings").isNotNull()).alias("catalog_movies"),
+        F.sum(F.when(once, F.col("n_ratings"))).alias("catalog_rating_lines"),
+    )
+    counted = {
+        "movie_lines_read": movie_lines,
+        "rating_lines_read": rating_lines,
+        "movie_lines_malformed": movie_quarantine,
+        "rating_lines_malformed": rating_quarantine,
+    }
+    row = per_id
+    for name, table in counted.items():
+        row = row.unionByName(table.agg(F.count(F.lit(1)).alias(name)), allowMissingColumns=True)
+    return row.agg(*[F.coalesce(F.sum(m), F.lit(0)).cast("bigint").alias(m) for m in INGEST_METRICS])
 
 
 def repeated_rating_lines(rating_lines: DataFrame) -> DataFrame:

@@ -293,17 +293,13 @@ _ZETA = """aggregate(sequence(0, n - 1), h,
 def _superset_sums(hist: DataFrame, req: DataFrame, space_only: bool) -> DataFrame:
     """Per request, ``f``: for every mask, the rows whose mask contains it."""
     h = hist.where(F.col("has_space")) if space_only else hist
-    cells = h.groupBy("request_id", "mask").agg(F.sum("cnt").alias("cnt"))
-    maps = cells.groupBy("request_id").agg(F.map_from_entries(F.collect_list(F.struct("mask", "cnt"))).alias("cells"))
-    dense = spread_rows(req.select("request_id", "n").join(maps, "request_id", "left"), "request_id").select(
-        "request_id",
-        "n",
-        F.transform(
-            F.sequence(F.lit(0).cast("bigint"), F.expr("shiftleft(1L, n) - 1")),
-            lambda i: F.coalesce(F.element_at(F.col("cells"), i), F.lit(0).cast("bigint")),
-        ).alias("h"),
-    )
-    return dense.select("request_id", "n", F.expr(_ZETA).alias("f"))
+    every = F.explode(F.sequence(F.lit(0).cast("bigint"), F.expr("shiftleft(1L, n) - 1"))).alias("mask")
+    cells = req.select("request_id", every, F.lit(0).cast("bigint").alias("cnt")).unionByName(h.select("request_id", "mask", "cnt"))
+    counts = cells.groupBy("request_id", "mask").agg(F.sum("cnt").alias("cnt"))
+    # sorted by mask, the counts stand at the positions that the sums below look up
+    dense = counts.groupBy("request_id").agg(F.transform(F.array_sort(F.collect_list(F.struct("mask", "cnt"))), lambda c: c["cnt"]).alias("h"))
+    rows = spread_rows(req.select("request_id", "n").join(dense, "request_id"), "request_id")
+    return rows.select("request_id", "n", F.expr(_ZETA).alias("f"))
 
 
 def subset_supports(m: Matcher, req: DataFrame, rule: str) -> DataFrame:
@@ -343,12 +339,17 @@ def corrected_pick(sup: DataFrame) -> DataFrame:
     )
 
 
-def corrected_choice(m: Matcher, req: DataFrame) -> DataFrame:
+def corrected_choice(m: Matcher, req: DataFrame, offset: int = 0) -> DataFrame:
     """Per request of at most 16 words, the corrected choice under both rules,
-    with the same columns as ``compat_choice``."""
+    with the same columns and the same ``offset`` as ``compat_choice``."""
+
+    def pick_by(rule: str) -> DataFrame:
+        supports = subset_supports(m, req, rule)
+        return materialize(corrected_pick(supports.withColumn("f", F.transform("f", lambda x: x - offset)) if offset else supports))
+
     words = req.select("request_id", "words")
-    c = materialize(corrected_pick(subset_supports(m, req, "chars"))).join(words, "request_id")
-    w = materialize(corrected_pick(subset_supports(m, req, "words"))).select(
+    c = pick_by("chars").join(words, "request_id")
+    w = pick_by("words").select(
         "request_id", F.col("mask").alias("wmask"), F.col("support").alias("wsupport")
     )
     j = c.join(w, "request_id")
@@ -373,7 +374,7 @@ def choose(m: Matcher, req: DataFrame, mode: str, offset: int = 0, full_supports
     _check_mode(mode)
     if mode == COMPAT:
         return materialize(compat_choice(m, req, offset, full_supports))
-    return materialize(corrected_choice(m, req.where(F.col("n") <= MAX_SUBSET_WORDS)))
+    return materialize(corrected_choice(m, req.where(F.col("n") <= MAX_SUBSET_WORDS), offset))
 
 
 # --------------------------------------------------------------- narrowing
@@ -433,8 +434,28 @@ def predicted_ratings(m: Matcher, req: DataFrame, choice: DataFrame, char_matche
     Each distinct tuple of A is represented by one row; the word and genre
     narrowings are flags on it, and the counts and rating sums of A, A∩B, A∩G
     and A∩B∩G are conditional aggregates, so the tier is picked per request
-    without a second pass over A.
+    without a second pass over A. Requests with equal choices and genre words
+    are worked out once.
     """
+    if "exclude" not in req.columns:
+        profile = ["char_pattern", "word_key", "gkey"]
+        asked = choice.select("request_id", *profile[:2]).join(req.select("request_id", "gkey"), "request_id")
+        first = materialize(asked.groupBy(*profile).agg(F.min("request_id").alias("first_id")))
+        same = asked.join(first, profile).select("request_id", "first_id").dropDuplicates(["request_id"])
+        kept = first.select(F.col("first_id").alias("request_id"))
+        answered = _averages(m, req.join(kept, "request_id", "left_semi"), choice.join(kept, "request_id", "left_semi"), char_matches)
+        answered = same.join(answered.withColumnRenamed("request_id", "first_id"), "first_id").drop("first_id")
+    else:
+        answered = _averages(m, req, choice, char_matches)
+    return req.select("request_id").join(answered, "request_id", "left").select(
+        "request_id",
+        F.coalesce(F.col("p"), F.lit(0.0)).cast("double").alias("predicted_rating"),
+        F.coalesce(F.col("c"), F.lit(0)).cast("bigint").alias("n_similar"),
+    )
+
+
+def _averages(m: Matcher, req: DataFrame, choice: DataFrame, char_matches: DataFrame | None) -> DataFrame:
+    """``request_id, p, c``: mean and number of the tuples left after narrowing, for requests with any."""
     flagged = candidate_tuples(m, req, choice, char_matches).select("request_id", "r", F.col("in_b").alias("b"), F.col("in_g").alias("g"))
     agg = flagged.groupBy("request_id").agg(
         F.count(F.lit(1)).alias("n_a"),
@@ -458,12 +479,7 @@ def predicted_ratings(m: Matcher, req: DataFrame, choice: DataFrame, char_matche
         .when(F.col("n_ag") > 0, F.col("s_ag"))
         .otherwise(F.col("s_a"))
     )
-    answered = agg.select("request_id", (total / n).alias("p"), n.alias("c"))
-    return req.select("request_id").join(answered, "request_id", "left").select(
-        "request_id",
-        F.coalesce(F.col("p"), F.lit(0.0)).cast("double").alias("predicted_rating"),
-        F.coalesce(F.col("c"), F.lit(0)).cast("bigint").alias("n_similar"),
-    )
+    return agg.select("request_id", (total / n).alias("p"), n.alias("c"))
 
 
 def _compat_ratings(m: Matcher, req: DataFrame, offset: int) -> DataFrame:
@@ -495,6 +511,26 @@ def predict_batch(
     return req.select("request_id").join(answered, "request_id", "left")
 
 
+def popularity_batch(catalog: DataFrame, totals: DataFrame, requests: DataFrame, titles: GramIndex | None = None) -> DataFrame:
+    """``request_id, n_movies, predicted_count, catalog_count``: the mean number of ratings of the movies that
+    resemble each request, and of all catalog movies.
+
+    Movies that share a tuple each count with their own ratings. ``totals`` has
+    ``movie_id, rating_count``. Requests that nothing resembles get 0.
+    """
+    counted = catalog.select("movie_id", *TUPLE_COLUMNS).join(totals.select("movie_id", "rating_count"), "movie_id")
+    per_tuple = materialize(counted.groupBy(*TUPLE_COLUMNS).agg(F.count(F.lit(1)).alias("movies"), F.sum("rating_count").alias("ratings")))
+    mean = per_tuple.agg(F.try_divide(F.sum("ratings"), F.sum("movies")).cast("double").alias("mean")).first()["mean"]
+    found = similar_movies(catalog, requests, COMPAT, titles).join(per_tuple, TUPLE_COLUMNS)
+    sums = found.groupBy("request_id").agg(F.sum("movies").alias("n"), F.sum("ratings").alias("ratings"))
+    return requests.select("request_id").join(sums, "request_id", "left").select(
+        "request_id",
+        F.coalesce("n", F.lit(0)).cast("bigint").alias("n_movies"),
+        F.coalesce(F.col("ratings") / F.col("n"), F.lit(0.0)).cast("double").alias("predicted_count"),
+        F.lit(mean or 0.0).cast("double").alias("catalog_count"),
+    )
+
+
 def narrowing_tiers(
     catalog: DataFrame, requests: DataFrame, mode: str = COMPAT, titles: GramIndex | None = None
 ) -> DataFrame:
@@ -599,7 +635,8 @@ def match_genres(catalog: DataFrame, requests: DataFrame, titles: GramIndex | No
 
 def backtest(catalog: DataFrame, mode: str = COMPAT, titles: GramIndex | None = None) -> DataFrame:
     """Predict each catalog movie from the others: title and genres (``|`` read
-    as a space) as the request, the movie's own row left out."""
+    as a space) as the request, the movie's own row left out. Under ``corrected``,
+    titles of more than 16 words get nulls."""
     m = Matcher(catalog, titles)
     requests = catalog.select(
         F.col("movie_id").alias("request_id"),
@@ -611,7 +648,9 @@ def backtest(catalog: DataFrame, mode: str = COMPAT, titles: GramIndex | None =
     if mode == COMPAT:
         pred = _compat_ratings(m, req, offset=1)
     else:
-        pred = predicted_ratings(m, req, choose(m, req, mode, offset=1))
+        short = req.where(F.col("n") <= MAX_SUBSET_WORDS)
+        answered = predicted_ratings(m, short, choose(m, short, mode, offset=1))
+        pred = req.select("request_id").join(answered, "request_id", "left")
     actual = catalog.select(F.col("movie_id").alias("request_id"), tx.truncate(F.col("avg_rating")).cast("int").alias("actual"))
     return pred.join(actual, "request_id").select(
         F.col("request_id").alias("movie_id"),

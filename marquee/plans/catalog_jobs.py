@@ -1,15 +1,13 @@
 """Catalog jobs: each takes ``(spark, data_dir)`` and returns a DataFrame.
 
 ``data_dir`` is a folder of Parquet tables (``movie_lines``, ``rating_lines``
-and the request tables). The catalog build writes its outputs — the catalog and
-the two quarantine tables — to a fresh workspace under the shared folder, and
-later jobs in the same session read the written catalog instead of parsing the
-lines again.
+and the request tables). The catalog build stores its outputs — the catalog and
+the two quarantine tables — in place of the ones before, and later jobs read the
+stored catalog instead of parsing the lines again.
 """
 
 from __future__ import annotations
 
-import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,19 +17,33 @@ from marquee.operators import catalog as cat
 from marquee.operators.containment import GramIndex
 from marquee.sources import lines as ln
 from marquee.sources import tables as tb
+from marquee.sources.stored import StoredTable
 
 # Fixed cutoffs for the audit jobs that compare the catalog at two moments.
 AUDIT_CUTOFF_EARLY = "2025-01-01 00:00:00"
 AUDIT_CUTOFF_LATE = "2026-01-01 00:00:00"
 
+#: Raised when the rules for building a catalog change, so that stored ones are built again.
+CATALOG_FORMAT = 1
+
 
 @dataclass(frozen=True)
 class CatalogBuild:
     """Where one catalog build stored its tables."""
 
-    catalog: str
-    movie_quarantine: str
-    rating_quarantine: str
+    folder: str
+
+    @property
+    def catalog(self) -> str:
+        return f"{self.folder}/catalog"
+
+    @property
+    def movie_quarantine(self) -> str:
+        return f"{self.folder}/quarantine_movie_lines"
+
+    @property
+    def rating_quarantine(self) -> str:
+        return f"{self.folder}/quarantine_rating_lines"
 
 
 def movie_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,36 +54,32 @@ def rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return ln.read_lines(spark, tb.table_path(data_dir, "rating_lines"))
 
 
-def _build_key(spark: SparkSession, data_dir: str, mode: str) -> str:
-    """A name for the catalog of these line files as they are now; the files are listed, not read."""
+def _line_state(spark: SparkSession, data_dir: str) -> str:
+    """A digest of the line files as they are now; the files are listed, not read."""
     paths = [tb.table_path(data_dir, "movie_lines"), tb.table_path(data_dir, "rating_lines")]
     file = F.xxhash64("path", "modificationTime", "length").cast("decimal(38,0)")
-    state = spark.read.format("binaryFile").load(paths).agg(F.sum(file)).first()[0]
-    digest = hashlib.sha1(f"{data_dir.rstrip('/')}|{mode}|{state}".encode()).hexdigest()[:16]
-    return f"marquee.catalog.{digest}"
+    files = spark.read.format("binaryFile").load(paths).agg(F.sum(file)).first()[0]
+    return f"{CATALOG_FORMAT}:{files}"
 
 
 def build_catalog_tables(spark: SparkSession, data_dir: str, mode: str = ln.COMPAT, refresh: bool = False) -> CatalogBuild:
     """Parse both line tables, quarantine malformed lines, build the catalog and
-    write all three as tables; return their locations.
+    store all three in place of the ones before; return their locations.
 
-    A session builds once for the same line files; ``refresh=True`` builds again
-    into a new workspace.
+    While the line files are unchanged the stored catalog is used again, also by
+    later sessions; ``refresh=True`` always builds.
     """
-    key = _build_key(spark, data_dir, mode)
-    known = spark.conf.get(key, None)
-    if known and not refresh:
-        paths = known.split("|")
-        return CatalogBuild(*paths)
-    ws = tb.new_workspace(spark, f"catalog-{mode}")
-    build = CatalogBuild(f"{ws}/catalog", f"{ws}/quarantine_movie_lines", f"{ws}/quarantine_rating_lines")
-    mlines = movie_lines(spark, data_dir)
-    rlines = rating_lines(spark, data_dir)
-    ln.quarantine_movie_lines(mlines, mode).write.mode("overwrite").parquet(build.movie_quarantine)
-    ln.quarantine_rating_lines(rlines).write.mode("overwrite").parquet(build.rating_quarantine)
-    catalog = cat.build_catalog(ln.parse_movie_lines(mlines, mode), ln.parse_rating_lines(rlines))
-    catalog.write.mode("overwrite").parquet(build.catalog)
-    spark.conf.set(key, "|".join([build.catalog, build.movie_quarantine, build.rating_quarantine]))
+    stored = StoredTable(spark, data_dir, f"catalog_{mode}")
+    state = _line_state(spark, data_dir)
+    folder = None if refresh else stored.current(made_from=state)
+    build = CatalogBuild(folder or stored.new_version())
+    if folder is None:
+        mlines = movie_lines(spark, data_dir)
+        rlines = rating_lines(spark, data_dir)
+        ln.quarantine_movie_lines(mlines, mode).write.parquet(build.movie_quarantine)
+        ln.quarantine_rating_lines(rlines).write.parquet(build.rating_quarantine)
+        cat.build_catalog(ln.parse_movie_lines(mlines, mode), ln.parse_rating_lines(rlines)).write.parquet(build.catalog)
+        stored.switch_to(build.folder, made_from=state)
     return build
 
 
@@ -81,15 +89,16 @@ def catalog_table(spark: SparkSession, data_dir: str, mode: str = ln.COMPAT) ->
 
 
 def title_index(spark: SparkSession, data_dir: str, mode: str = ln.COMPAT) -> GramIndex:
-    """The gram index of the catalog titles, built and stored once per session
-    next to the written catalog, then read back by every matching job."""
+    """The gram index of the catalog titles, built and stored once per catalog,
+    then read back by every matching job."""
     build = build_catalog_tables(spark, data_dir, mode)
-    key = _build_key(spark, data_dir, mode) + ".titles"
-    path = f"{build.catalog}_title_index"
-    if spark.conf.get(key, None) != path:
-        GramIndex(spark.read.parquet(build.catalog), "movie_id", "title").store(path)
-        spark.conf.set(key, path)
-    return GramIndex.load(spark, path)
+    stored = StoredTable(spark, data_dir, f"title_index_{mode}")
+    folder = stored.current(made_from=build.folder)
+    if folder is None:
+        folder = stored.new_version()
+        GramIndex(spark.read.parquet(build.catalog), "movie_id", "title").store(folder)
+        stored.switch_to(folder, made_from=build.folder)
+    return GramIndex.load(spark, folder)
 
 
 # ---------------------------------------------------------------- query jobs
@@ -155,16 +164,11 @@ def repeated_rating_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     build = build_catalog_tables(spark, data_dir)
-    mlines = movie_lines(spark, data_dir)
-    rlines = rating_lines(spark, data_dir)
     return cat.ingest_counts(
-        mlines,
-        rlines,
+        movie_lines(spark, data_dir),
+        rating_lines(spark, data_dir),
         spark.read.parquet(build.movie_quarantine),
         spark.read.parquet(build.rating_quarantine),
-        ln.parse_movie_lines(mlines),
-        ln.parse_rating_lines(rlines),
-        spark.read.parquet(build.catalog),
     )
 
 
@@ -184,7 +188,7 @@ def catalog_changes(spark: SparkSession, data_dir: str, c1, c2) -> DataFrame:
     movies = ln.parse_movie_lines(movie_lines(spark, data_dir), keep=["arrived_at"])
     ratings = ln.parse_rating_lines(rating_lines(spark, data_dir), keep=["arrived_at"])
     changes = cat.catalog_changes(movies, ratings, c1, c2)
-    return tb.replace_table(changes, f"{tb.new_workspace(spark, 'catalog-changes')}/changes")
+    return StoredTable(spark, data_dir, "catalog_changes").replace(changes)
 
 
 def catalog_changes_job(spark: SparkSession, data_dir: str) -> DataFrame:

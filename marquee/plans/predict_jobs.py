@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from marquee.operators import predict as pr
 from marquee.operators import reports as rp
-from marquee.plans.catalog_jobs import catalog_table, title_index
+from marquee.plans.catalog_jobs import catalog_table, rating_totals_job, title_index
 from marquee.sources import lines as ln
 from marquee.sources import tables as tb
+from marquee.sources.stored import StoredTable
 
 # The proposed movie of the single-request jobs: title and genres.
 SAMPLE_TITLE = "Red Night Star"
@@ -45,7 +46,7 @@ def predict_rating_corrected_job(spark: SparkSession, data_dir: str) -> DataFram
 def predict_rating_batch(spark: SparkSession, data_dir: str, mode: str = pr.COMPAT) -> DataFrame:
     """Answers for the whole request table, written as a table."""
     answers = pr.predict_batch(_catalog(spark, data_dir, mode), predict_requests(spark, data_dir), mode, _titles(spark, data_dir, mode))
-    return tb.replace_table(answers, f"{tb.new_workspace(spark, f'predict-batch-{mode}')}/answers")
+    return StoredTable(spark, data_dir, f"predict_answers_{mode}").replace(answers)
 
 
 def predict_rating_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,10 +61,7 @@ def predict_rating_display_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The terminal's prediction message per request, also written to a text folder."""
     answers = predict_rating_batch(spark, data_dir, pr.COMPAT)
     messages = answers.select("request_id", rp.prediction_message(F.col("predicted_rating")).alias("message"))
-    ws = tb.new_workspace(spark, "predict-display")
-    stored = tb.replace_table(messages, f"{ws}/messages")
-    tb.write_text(stored, "message", f"{ws}/text")
-    return stored
+    return StoredTable(spark, data_dir, "predict_messages").replace(messages, text=F.col("message"))
 
 
 def predict_mode_differences_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,9 +142,26 @@ def match_genres_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return pr.match_genres(_catalog(spark, data_dir, pr.COMPAT), predict_requests(spark, data_dir), _titles(spark, data_dir, pr.COMPAT))
 
 
+def predict_popularity_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each proposed movie will be rated, beside the catalog's mean."""
+    answers = pr.popularity_batch(
+        _catalog(spark, data_dir, pr.COMPAT), rating_totals_job(spark, data_dir), predict_requests(spark, data_dir), _titles(spark, data_dir, pr.COMPAT)
+    )
+    return StoredTable(spark, data_dir, "popularity_answers").replace(answers)
+
+
+def _backtest(spark: SparkSession, data_dir: str, mode: str) -> DataFrame:
+    """Both readings of the subset choice are tested on the same catalog."""
+    results = pr.backtest(_catalog(spark, data_dir, pr.COMPAT), mode, _titles(spark, data_dir, pr.COMPAT))
+    return StoredTable(spark, data_dir, f"backtest_{mode}").replace(results)
+
+
 def predictor_backtest_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    results = pr.backtest(_catalog(spark, data_dir, pr.COMPAT), pr.COMPAT, _titles(spark, data_dir, pr.COMPAT))
-    return tb.replace_table(results, f"{tb.new_workspace(spark, 'backtest')}/results")
+    return _backtest(spark, data_dir, pr.COMPAT)
+
+
+def predictor_backtest_corrected_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _backtest(spark, data_dir, pr.CORRECTED)
 
 
 def predictor_backtest_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 
 from marquee.operators import predict as pr
 from marquee.plans import predict_jobs as pj
-from marquee.plans.catalog_jobs import catalog_table
+from marquee.plans.catalog_jobs import catalog_table, rating_totals_job
 from predict_model import predict
 
 
@@ -111,20 +111,42 @@ def test_match_tables_match_brute_force(spark, request, folder):
     assert (mw, mc, mg) == (ww, wc, wg)
 
 
-def test_backtest_matches_model(spark, sf0001):
+@pytest.mark.parametrize("mode", ["compat", "corrected"])
+def test_backtest_matches_model(spark, sf0001, mode):
     catalog = catalog_table(spark, sf0001)
     rows = [r.asDict() for r in catalog.collect()]
-    got = {r.movie_id: r for r in pr.backtest(catalog).collect()}
+    if mode == "corrected":  # the model walks every subset of a title, so long titles are left to the other tests
+        rows = [r for r in rows if len(r["title"].split(" ")) <= 6 or len(r["title"].split(" ")) > 16]
+        catalog = catalog.join(spark.createDataFrame([(r["movie_id"],) for r in rows], "movie_id string"), "movie_id", "left_semi")
+    got = {r.movie_id: r for r in pr.backtest(catalog, mode).collect()}
     assert len(got) == len(rows)
     for i, m in enumerate(rows):
         others = rows[:i] + rows[i + 1 :]
-        want = predict(others, m["title"], m["genres"].replace("|", " "), "compat")
+        want = predict(others, m["title"], m["genres"].replace("|", " "), mode)
         g = got[m["movie_id"]]
+        if want is None:
+            assert (g.predicted_rating, g.n_similar, g.abs_error) == (None, None, None)
+            continue
         assert g.n_similar == want["n_similar"], m
         assert g.predicted_rating == pytest.approx(want["predicted_rating"], abs=1e-12)
         assert g.actual == int(m["avg_rating"])
 
 
+def test_popularity_equals_a_plain_count(spark, odd):
+    catalog = [r.asDict() for r in catalog_table(spark, odd).collect()]
+    ratings = {r.movie_id: r.rating_count for r in rating_totals_job(spark, odd).collect()}
+    similar = {}
+    for r in pj.similar_movies_job(spark, odd).collect():
+        similar.setdefault(r.request_id, set()).add((r.title, r.year_raw, r.genres, r.avg_rating))
+    rows = pj.predict_popularity_batch_job(spark, odd).collect()
+    assert len(rows) == pj.predict_requests(spark, odd).count()
+    for r in rows:
+        counts = [ratings[m["movie_id"]] for m in catalog if (m["title"], m["year_raw"], m["genres"], m["avg_rating"]) in similar.get(r.request_id, ())]
+        assert r.n_movies == len(counts)
+        assert r.predicted_count == (sum(counts) / len(counts) if counts else 0.0)
+        assert r.catalog_count == sum(ratings[m["movie_id"]] for m in catalog) / len(catalog)
+
+
 def test_messages_stand_beside_their_movies(spark, odd):
     from marquee.plans import predict_jobs as jobs
 
