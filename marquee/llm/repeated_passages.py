@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.suffix_arrays import common_prefixes, contained, suffix_order
+from marquee.llm.suffix_arrays import common_prefixes, first_slots, suffix_order
 from marquee.llm.text_arrays import TextChunk, chunks, mix, text_buffer, whole_windows
 from marquee.sources.tables import new_workspace, replace_table
 
@@ -183,15 +183,23 @@ class _Shard:
         by_place = np.lexsort((self.start, self.row, group))
         first = np.append(True, group[by_place[1:]] != group[by_place[:-1]])
         source = by_place[np.maximum.accumulate(np.where(first, np.arange(len(first)), 0))]
+        self.first = np.zeros(len(group), dtype=np.int64)
+        self.first[by_place] = source
         self.repeated = np.zeros(len(group), dtype=bool)
         self.repeated[by_place] = (self.row[by_place] != self.row[source]) | (self.start[by_place] != self.start[source])
 
     def merge(self, earlier: _Shard) -> None:
-        """Mark the strings that an earlier shard of the same anchor holds."""
+        """Mark the strings that an earlier shard of the same anchor holds at an earlier place.
+
+        Anchors that overlap in one text may lie in different shards and share strings at the same place."""
         windows = np.lib.stride_tricks.sliding_window_view(self.texts.reshape(-1), MATCH)
         for start in range(0, len(self.order), 1 << 16):
             part = slice(start, start + (1 << 16))
-            self.repeated[part] |= contained(earlier.texts, earlier.order, windows[self.order[part]])
+            slots = first_slots(earlier.texts, earlier.order, windows[self.order[part]])
+            source = earlier.first[slots]
+            row, start_there = earlier.row[source], earlier.start[source]
+            before = (row < self.row[part]) | ((row == self.row[part]) & (start_there < self.start[part]))
+            self.repeated[part] |= (slots >= 0) & before
 
 
 def _search_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -72,7 +72,12 @@ def common_prefixes(strings: np.ndarray, lengths: np.ndarray, order: np.ndarray,
 
 
 def contained(strings: np.ndarray, order: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """Whether each row of ``wanted`` begins one of the suffixes in ``order``, by binary search.
+    """Whether each row of ``wanted`` begins one of the suffixes in ``order``."""
+    return first_slots(strings, order, wanted) >= 0
+
+
+def first_slots(strings: np.ndarray, order: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Where in ``order`` the suffixes begin that start with each row of ``wanted``, by binary search; -1 if none does.
 
     ``order`` lists suffixes with at least as many bytes as a wanted row.
     """
@@ -91,6 +96,6 @@ def contained(strings: np.ndarray, order: np.ndarray, wanted: np.ndarray) -> np.
         low[open_[less]] = middle[less] + 1
         high[open_[~less]] = middle[~less]
     inside = np.flatnonzero(low < len(order))
-    found = np.zeros(len(wanted), dtype=bool)
-    found[inside] = at(low[inside]) == keys[inside]
+    found = np.full(len(wanted), -1)
+    found[inside] = np.where(at(low[inside]) == keys[inside], low[inside], -1)
     return found

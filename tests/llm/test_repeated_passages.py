@@ -64,6 +64,19 @@ def test_shards_of_one_anchor_are_merged():
     assert ranges(8192) == ranges(7) != []
 
 
+def test_overlapping_anchors_of_one_text_do_not_repeat_each_other():
+    """Surroundings that overlap in one text share strings at the same place, also across shards."""
+    text = random.Random(3).randbytes(300)
+    low = list(range(0, 120, 10))
+    columns = [rp.pa.array([7] * 12), rp.pa.array([5] * 12), rp.pa.array(low, type=rp.pa.int32()), rp.pa.array([text[x : x + 168] for x in low], type=rp.pa.binary())]
+    batch = rp.pa.RecordBatch.from_arrays(columns, ["key", "row", "low", "text"])
+    rp.SHARD_ROWS, before = 5, rp.SHARD_ROWS
+    try:
+        assert [r for b in rp._search_shards(iter([batch])) for r in b.to_pylist()] == []
+    finally:
+        rp.SHARD_ROWS = before
+
+
 def test_suffix_order_and_prefixes():
     rng = np.random.default_rng(2)
     strings = rng.choice([0, 65, 66, 200], (30, 40)).astype(np.uint8)
