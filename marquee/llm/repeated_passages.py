@@ -9,8 +9,9 @@ place. These anchors, about one in 35 bytes, lead equal strings to each other:
 2. Anchors meet by hash. Equal surroundings make the later ones repeats. Anchors
    with one text around them everywhere are done.
 3. Where the surroundings differ, their bytes are gathered into shards. A suffix
-   array with common prefixes finds the strings that shards hold twice; an anchor
-   with more surroundings than a shard takes several, merged by binary search.
+   array with common prefixes finds the strings that a shard holds twice. An anchor
+   with more surroundings than a shard takes is dealt over several; each names the
+   first place of every string it holds, and the earliest of these is the first of all.
 4. Each document gets its repeated stretches and is cut.
 """
 
@@ -18,13 +19,14 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.suffix_arrays import common_prefixes, first_slots, suffix_order
+from marquee.llm.suffix_arrays import common_prefixes, suffix_order
 from marquee.llm.text_arrays import TextChunk, chunks, mix, text_buffer, whole_windows
 from marquee.sources.tables import new_workspace, replace_table
 
@@ -157,7 +159,7 @@ def _cut_surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         data, offsets = text_buffer(batch.column(1))
         places = batch.column(2)
         owner = np.repeat(np.arange(len(batch)), places.value_lengths().to_numpy(zero_copy_only=False))
-        key, low, high = (places.flatten().field(k).to_numpy() for k in range(3))
+        key, low, high, shard = (places.flatten().field(k).to_numpy() for k in range(4))
         rows = batch.column(0).to_numpy()[owner]
         for start in range(0, len(key), 1 << 15):
             part = slice(start, start + (1 << 15))
@@ -165,79 +167,65 @@ def _cut_surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
             ends = np.concatenate([[0], np.cumsum(size)])
             joined = data[np.repeat(begin - ends[:-1], size) + np.arange(ends[-1])]
             text = pa.Array.from_buffers(pa.binary(), len(size), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(joined)])
-            yield pa.RecordBatch.from_arrays([pa.array(key[part]), pa.array(rows[part]), pa.array(low[part]), text], ["key", "row", "low", "text"])
-
-
-class _Shard:
-    """Surroundings of some anchors, their suffix array, and which of their strings occur earlier."""
-
-    def __init__(self, rows: np.ndarray, low: np.ndarray, texts: np.ndarray, lengths: np.ndarray):
-        self.texts = texts
-        order = suffix_order(texts, lengths, MATCH)
-        same = common_prefixes(texts, lengths, order, MATCH) >= MATCH
-        column, text = order % AROUND, order // AROUND
-        group = np.cumsum(~same)
-        whole = column + MATCH <= lengths[text]
-        self.order, group = order[whole], group[whole]
-        self.row, self.start = rows[text[whole]], low[text[whole]] + column[whole]
-        by_place = np.lexsort((self.start, self.row, group))
-        first = np.append(True, group[by_place[1:]] != group[by_place[:-1]])
-        source = by_place[np.maximum.accumulate(np.where(first, np.arange(len(first)), 0))]
-        self.first = np.zeros(len(group), dtype=np.int64)
-        self.first[by_place] = source
-        self.repeated = np.zeros(len(group), dtype=bool)
-        self.repeated[by_place] = (self.row[by_place] != self.row[source]) | (self.start[by_place] != self.start[source])
-
-    def merge(self, earlier: _Shard) -> None:
-        """Mark the strings that an earlier shard of the same anchor holds at an earlier place.
-
-        Anchors that overlap in one text may lie in different shards and share strings at the same place."""
-        windows = np.lib.stride_tricks.sliding_window_view(self.texts.reshape(-1), MATCH)
-        for start in range(0, len(self.order), 1 << 16):
-            part = slice(start, start + (1 << 16))
-            slots = first_slots(earlier.texts, earlier.order, windows[self.order[part]])
-            source = earlier.first[slots]
-            row, start_there = earlier.row[source], earlier.start[source]
-            before = (row < self.row[part]) | ((row == self.row[part]) & (start_there < self.start[part]))
-            self.repeated[part] |= (slots >= 0) & before
+            yield pa.RecordBatch.from_arrays([pa.array(key[part]), pa.array(shard[part]), pa.array(rows[part]), pa.array(low[part]), text], ["key", "shard", "row", "low", "text"])
+
+
+def _compare_strings(rows: np.ndarray, low: np.ndarray, texts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ...]:
+    """For every 100-byte string of some surroundings: its flat position, row and start, whether it
+    occurs earlier among them, and whether it stands for its first place."""
+    order = suffix_order(texts, lengths, MATCH)
+    same = common_prefixes(texts, lengths, order, MATCH) >= MATCH
+    column, text = order % AROUND, order // AROUND
+    whole = column + MATCH <= lengths[text]
+    group = np.cumsum(~same)[whole]
+    row, start = rows[text[whole]], low[text[whole]] + column[whole]
+    by_place = np.lexsort((start, row, group))
+    new = np.append(True, group[by_place[1:]] != group[by_place[:-1]])
+    source = by_place[np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))]
+    repeated, first = np.zeros((2, len(group)), dtype=bool)
+    repeated[by_place] = (row[by_place] != row[source]) | (start[by_place] != start[source])
+    first[by_place] = new
+    return order[whole], row, start, repeated, first
 
 
 def _search_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From surroundings sorted by anchor and place, the ranges of strings that occur earlier."""
+    """From surroundings sorted by anchor and shard, the ranges of strings that occur earlier in them
+    (key 0), and the first place of each string of an anchor that has several shards."""
     held: pa.Table | None = None
-    earlier: list[_Shard] = []
-    earlier_key = None
 
-    def search(table: pa.Table) -> pa.RecordBatch:
-        nonlocal earlier, earlier_key
+    def search(table: pa.Table) -> Iterator[pa.RecordBatch]:
         table = table.combine_chunks()
-        keys, rows, low = (table[c].to_numpy() for c in ("key", "row", "low"))
-        column = table["text"].chunk(0)
-        data, offsets = text_buffer(column)
+        keys, shards, rows, low = (table[c].to_numpy() for c in ("key", "shard", "row", "low"))
+        data, offsets = text_buffer(table["text"].chunk(0))
         lengths = np.diff(offsets)
         texts = np.zeros((len(keys), AROUND), dtype=np.uint8)
         texts[np.arange(AROUND) < lengths[:, None]] = data[offsets[0] : offsets[-1]]
-        shard = _Shard(rows, low, texts, lengths)
-        if earlier_key == keys[0]:
-            for other in earlier:
-                shard.merge(other)
-        if keys[0] != keys[-1] or earlier_key != keys[0]:
-            earlier, earlier_key = [], keys[-1]
-        earlier.append(shard)
-        found = shard.repeated
-        return _batch("row low high", *merged(shard.row[found], shard.start[found], shard.start[found]))
+        position, row, start, repeated, first = _compare_strings(rows, low, texts, lengths)
+        found = merged(row[repeated], start[repeated], start[repeated])
+        none = np.zeros(len(found[0]), dtype=np.int64)
+        yield _batch("row low high key string", *found, none, none)
+        first &= shards[position // AROUND] >= 0
+        if first.any():
+            position, row, start = position[first], row[first], start[first]
+            flat = TextChunk(texts.reshape(-1), np.array([0, texts.size]))
+            string = flat.range_hash(position, position + MATCH).view(np.int64)
+            for at in range(0, len(row), 1 << 17):
+                part = slice(at, at + (1 << 17))
+                yield _batch("row low high key string", row[part], start[part], start[part], keys[position[part] // AROUND], string[part])
 
     for batch in batches:
         table = pa.Table.from_batches([batch])
         held = table if held is None else pa.concat_tables([held, table])
         while len(held) > SHARD_ROWS:
-            keys = held["key"].to_numpy()
-            begins = np.flatnonzero(keys[1 : SHARD_ROWS + 1] != keys[:SHARD_ROWS]) + 1
-            cut = int(begins[-1]) if len(begins) else SHARD_ROWS
-            yield search(held.slice(0, cut))
+            key, shard = held["key"].to_numpy(), held["shard"].to_numpy()
+            begins = np.flatnonzero((key[1:] != key[:-1]) | (shard[1:] != shard[:-1])) + 1
+            if not len(begins):
+                break
+            cut = int(begins[max(0, np.searchsorted(begins, SHARD_ROWS, side="right") - 1)])
+            yield from search(held.slice(0, cut))
             held = held.slice(cut)
     if held is not None and len(held):
-        yield search(held)
+        yield from search(held)
 
 
 def _number_rows(docs: DataFrame) -> DataFrame:
@@ -250,17 +238,30 @@ def _number_rows(docs: DataFrame) -> DataFrame:
     return replace_table(ordered.withColumn("row", F.monotonically_increasing_id()), new_workspace(docs.sparkSession, "numbered"))
 
 
-def repeated_ranges(texts: DataFrame) -> DataFrame:
-    """Ranges of starts (inclusive) of 100-byte strings of ``texts`` (``row, text``) that occur earlier."""
+def repeated_ranges(texts: DataFrame, shard_rows: int = SHARD_ROWS) -> DataFrame:
+    """Ranges of starts (inclusive) of 100-byte strings of ``texts`` (``row, text``) that occur earlier.
+
+    An anchor with more than ``shard_rows`` different surroundings is dealt over several tasks.
+    """
     spark = texts.sparkSession
     sent = texts.select("row", "text").mapInArrow(_send_anchors, "settled boolean, key long, around long, row long, low int, high int")
     met = sent.repartition("key").sortWithinPartitions("key", "around", "row", "low")
     compared = replace_table(met.mapInArrow(_compare_surroundings, "row long, low int, high int, key long"), new_workspace(spark, "anchors"))
     # keys are odd numbers, so 0 marks the ranges that are known to be repeated
-    unclear = compared.where("key <> 0").groupBy("row").agg(F.collect_list(F.struct("key", "low", "high")).alias("places"))
-    around = texts.select("row", "text").join(unclear, "row").select("row", "text", "places").mapInArrow(_cut_surroundings, "key long, row long, low int, text binary")
-    searched = around.repartition("key").sortWithinPartitions("key", "row", "low").mapInArrow(_search_shards, "row long, low int, high int")
-    return compared.where("key = 0").select("row", "low", "high").union(searched)
+    unclear = compared.where("key <> 0")
+    # half full on average, so that chance does not overfill a shard
+    many = unclear.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") > shard_rows).select("key", F.ceil(2 * F.col("n") / shard_rows).alias("shards"))
+    shard = F.coalesce(F.pmod(F.xxhash64("row", "low"), F.col("shards")), F.lit(-1)).cast("int")
+    dealt = unclear.join(F.broadcast(many), "key", "left").withColumn("shard", shard)
+    places = dealt.groupBy("row").agg(F.collect_list(F.struct("key", "low", "high", "shard")).alias("places"))
+    around = texts.select("row", "text").join(places, "row").select("row", "text", "places").mapInArrow(_cut_surroundings, "key long, shard int, row long, low int, text binary")
+    met_again = around.repartition("key", "shard").sortWithinPartitions("key", "shard", "row", "low")
+    searched = replace_table(met_again.mapInArrow(_search_shards, "row long, low int, high int, key long, string long"), new_workspace(spark, "strings"))
+    strings = searched.where("key <> 0")
+    earliest = strings.groupBy("key", "string").agg(F.min(F.struct("row", "low")).alias("earliest"), F.count("*").alias("n")).where("n > 1").drop("n")
+    later = strings.join(earliest, ["key", "string"]).where(F.struct("row", "low") != F.col("earliest"))
+    parts = [compared.where("key = 0"), searched.where("key = 0"), later]
+    return reduce(DataFrame.union, [p.select("row", "low", "high") for p in parts])
 
 
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:

@@ -69,33 +69,3 @@ def common_prefixes(strings: np.ndarray, lengths: np.ndarray, order: np.ndarray,
             growing = growing[length[growing] < limit[growing]]
         shared[here] = length
     return shared[order]
-
-
-def contained(strings: np.ndarray, order: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """Whether each row of ``wanted`` begins one of the suffixes in ``order``."""
-    return first_slots(strings, order, wanted) >= 0
-
-
-def first_slots(strings: np.ndarray, order: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """Where in ``order`` the suffixes begin that start with each row of ``wanted``, by binary search; -1 if none does.
-
-    ``order`` lists suffixes with at least as many bytes as a wanted row.
-    """
-    size = wanted.shape[1]
-    windows = np.lib.stride_tricks.sliding_window_view(strings.reshape(-1), size)
-    low, high = np.zeros(len(wanted), dtype=np.int64), np.full(len(wanted), len(order))
-    keys = np.ascontiguousarray(wanted).view(f"S{size}").reshape(-1)
-
-    def at(places: np.ndarray) -> np.ndarray:
-        return np.ascontiguousarray(windows[order[places]]).view(f"S{size}").reshape(-1)
-
-    for _ in range(int(len(order)).bit_length()):
-        open_ = np.flatnonzero(low < high)
-        middle = (low[open_] + high[open_]) // 2
-        less = at(middle) < keys[open_]
-        low[open_[less]] = middle[less] + 1
-        high[open_[~less]] = middle[~less]
-    inside = np.flatnonzero(low < len(order))
-    found = np.full(len(wanted), -1)
-    found[inside] = np.where(at(low[inside]) == keys[inside], low[inside], -1)
-    return found

@@ -1,11 +1,12 @@
 import hashlib
 import random
+from collections import Counter
 
 import numpy as np
 from conftest import prose
 
 from marquee.llm import repeated_passages as rp
-from marquee.llm.suffix_arrays import common_prefixes, contained, suffix_order
+from marquee.llm.suffix_arrays import common_prefixes, suffix_order
 
 
 def expected(texts):
@@ -47,34 +48,51 @@ def test_overlapping_pieces_of_many_lengths(spark):
     check(spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(7), texts)
 
 
-def test_shards_of_one_anchor_are_merged():
+def starts_of_ranges(rows):
+    return {(r.row, start) for r in rows for start in range(r.low, r.high + 1)}
+
+
+def test_one_anchor_dealt_over_many_shards(spark):
+    """A phrase amid much different text, some of it repeated, and runs of one sign with overlapping anchors."""
     rng = random.Random(9)
-    middle = bytes(rng.randrange(256) for _ in range(40))
-    pool = [(bytes(rng.randrange(256) for _ in range(64)), bytes(rng.randrange(256) for _ in range(64))) for _ in range(6)]
-    texts = [(a[rng.choice([0, 9]) :][:64].rjust(64, b"x") + middle + b)[:168] for _ in range(60) for a, _ in [rng.choice(pool)] for _, b in [rng.choice(pool)]]
-    batch = rp.pa.RecordBatch.from_arrays([rp.pa.array([7] * 60), rp.pa.array(range(60)), rp.pa.array([0] * 60, type=rp.pa.int32()), rp.pa.array(texts, type=rp.pa.binary())], ["key", "row", "low", "text"])
+    phrase = prose(1, 30)[:60]
+    pool = [prose(s, 40)[:90] for s in range(10, 22)]
+    texts = [rng.choice(pool)[rng.choice([0, 9]) :] + phrase + rng.choice(pool) for _ in range(150)]
+    texts += [prose(100 + i, 30) + "-" * (60 + i) + prose(200 + i, 30) for i in range(40)]
+    seen, want = set(), set()
+    for row, text in enumerate(texts):
+        data = text.encode()
+        for start in range(len(data) - 99):
+            if data[start : start + 100] in seen:
+                want.add((row, start))
+            seen.add(data[start : start + 100])
+    source = spark.createDataFrame(list(enumerate(texts)), "row long, text string").repartition(6)
+    assert starts_of_ranges(rp.repeated_ranges(source, shard_rows=7).collect()) == want != set()
+    assert starts_of_ranges(rp.repeated_ranges(source).collect()) == want
+
+
+def test_no_task_gets_all_surroundings_of_one_anchor(spark, monkeypatch):
+    sizes = spark.sparkContext.accumulator(0)
+    search = rp._search_shards
 
-    def ranges(size):
-        rp.SHARD_ROWS, before = size, rp.SHARD_ROWS
-        try:
-            return sorted((r["row"], r["low"], r["high"]) for b in rp._search_shards(iter([batch])) for r in b.to_pylist())
-        finally:
-            rp.SHARD_ROWS = before
+    def counted(batches):
+        held = list(batches)
+        groups = Counter(pair for b in held for pair in zip(b["key"].to_pylist(), b["shard"].to_pylist(), strict=True))
+        sizes.add(sum(n > 40 for n in groups.values()))
+        yield from search(iter(held))
 
-    assert ranges(8192) == ranges(7) != []
+    monkeypatch.setattr(rp, "_search_shards", counted)
+    phrase = prose(1, 30)[:60]
+    source = spark.createDataFrame([(i, prose(1000 + i, 40) + phrase + prose(5000 + i, 40)) for i in range(400)], "row long, text string")
+    assert rp.repeated_ranges(source, shard_rows=40).count() == 0
+    assert sizes.value == 0
 
 
-def test_overlapping_anchors_of_one_text_do_not_repeat_each_other():
+def test_overlapping_anchors_of_one_text_do_not_repeat_each_other(spark):
     """Surroundings that overlap in one text share strings at the same place, also across shards."""
-    text = random.Random(3).randbytes(300)
-    low = list(range(0, 120, 10))
-    columns = [rp.pa.array([7] * 12), rp.pa.array([5] * 12), rp.pa.array(low, type=rp.pa.int32()), rp.pa.array([text[x : x + 168] for x in low], type=rp.pa.binary())]
-    batch = rp.pa.RecordBatch.from_arrays(columns, ["key", "row", "low", "text"])
-    rp.SHARD_ROWS, before = 5, rp.SHARD_ROWS
-    try:
-        assert [r for b in rp._search_shards(iter([batch])) for r in b.to_pylist()] == []
-    finally:
-        rp.SHARD_ROWS = before
+    text = prose(3, 30) + "-" * 69 + prose(4, 30)
+    source = spark.createDataFrame([(5, text), (6, prose(7, 30) + "-" * 69 + prose(8, 30))], "row long, text string")
+    assert rp.repeated_ranges(source, shard_rows=1).collect() == []
 
 
 def test_suffix_order_and_prefixes():
@@ -89,9 +107,6 @@ def test_suffix_order_and_prefixes():
     for k in range(1, len(order)):
         a, b = suffix[order[k - 1]][:25], suffix[order[k]][:25]
         assert shared[k] == next((n for n, (x, y) in enumerate(zip(a, b, strict=False)) if x != y), min(len(a), len(b)))
-    whole = np.array([p for p in order if len(suffix[p]) >= 10])
-    wanted = np.array([list(suffix[p][:10]) for p in whole[::7]] + [[1] * 10, [255] * 10], dtype=np.uint8)
-    assert contained(strings, whole, wanted).tolist() == [True] * len(whole[::7]) + [False] * 2
 
 
 def test_odd_and_empty_tables(odd_rows):
