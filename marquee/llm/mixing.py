@@ -4,54 +4,54 @@ A source's documents are laid end to end in an order drawn by hash and cut into
 blocks of equal length. With weight w, block i of a source is released at slot
 i / w and due by slot (i + 1) / w; of the released blocks the one due earliest
 takes the next slot. Up to any slot, each source is then within one block of
-its share. The schedule repeats after a fixed number of slots, so only one
-period is worked out and joined to the blocks, however many there are.
+its exact share, however long the mix is. When a source has run out, the others
+share its slots by their weights.
 """
 
 from __future__ import annotations
 
 import heapq
+import math
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 BLOCK_BYTES = 1 << 18
-PERIOD = 1000
 #: Parts of one source that are summed side by side.
 PARTS = 1024
 
 
-def period_turns(weights: dict[str, float], period: int = PERIOD) -> dict[str, int]:
-    """Whole turns per period for each source, at least one, nearest to its weight."""
-    if not weights:
-        return {}
-    period = max(period, 10 * len(weights))
-    total = sum(weights.values())
-    exact = {s: w * period / total for s, w in weights.items()}
-    turns = {s: max(1, int(x)) for s, x in exact.items()}
-    order = sorted(exact, key=lambda s: (int(exact[s]) - exact[s], s))
-    spare = period - sum(turns.values())
-    for s in order[: max(0, spare)]:
-        turns[s] += 1
-    return turns
-
-
-def schedule(turns: dict[str, int]) -> list[tuple[str, int, int]]:
-    """(source, turn, slot) for one period: of the released turns, the one due earliest goes first."""
-    period = sum(turns.values())
-    waiting = [(0, -(-period // n), s, 0) for s, n in sorted(turns.items())]
-    heapq.heapify(waiting)
-    ready: list[tuple[int, str, int]] = []
-    slots = []
-    for slot in range(period):
-        while waiting and waiting[0][0] <= slot:
-            _, due, source, turn = heapq.heappop(waiting)
-            heapq.heappush(ready, (due, source, turn))
-        _, source, turn = heapq.heappop(ready)
-        slots.append((source, turn, slot))
-        if (turn := turn + 1) < turns[source]:
-            heapq.heappush(waiting, (turn * period // turns[source], -(-(turn + 1) * period // turns[source]), source, turn))
-    return slots
+def schedule(weights: dict[str, float], blocks: dict[str, int]) -> Iterator[str]:
+    """The source of each slot, until all blocks are placed: of the released blocks, the one due earliest goes first."""
+    left = {s: n for s, n in sorted(blocks.items()) if n > 0}
+    given, share = dict.fromkeys(left, 0), dict.fromkeys(left, 0.0)
+    while left:
+        total = math.fsum(weights[s] for s in left)
+        pace = {s: total / weights[s] for s in left}
+
+        def window(source: str) -> tuple[int, int, str]:
+            ahead = given[source] - share[source]
+            # rounded, so that a product just beside a whole number counts as that number
+            return math.floor(round(ahead * pace[source], 6)), math.ceil(round((ahead + 1) * pace[source], 6)), source
+
+        waiting, ready, slot = [window(s) for s in left], [], 0
+        heapq.heapify(waiting)
+        while True:
+            while waiting and (waiting[0][0] <= slot or not ready):
+                heapq.heappush(ready, heapq.heappop(waiting)[1:])
+            source = heapq.heappop(ready)[1]
+            yield source
+            slot += 1
+            given[source] += 1
+            if given[source] == left[source]:
+                break
+            heapq.heappush(waiting, window(source))
+        del left[source]
+        for s in left:
+            share[s] += slot / pace[s]
 
 
 def tempered_weights(sizes: dict[str, int], power: float) -> dict[str, float]:
@@ -66,9 +66,9 @@ def mix_sources(docs: DataFrame, power: float = 1.0, weights: dict[str, float] |
     sources, ``place`` orders the documents of a block. ``weights`` names each
     source's target; sources without one, and all if it is not given, get their
     size to the given power. No row is left out: when a source has run out, the
-    others keep their turns, and ``on_target`` tells the slots before that.
-    Null sources form one source; null and empty texts take no room. The number
-    of sources, not of rows, bounds what reaches the driver.
+    others share its slots, and ``on_target`` tells the slots before that.
+    Null sources form one source; null and empty texts take no room. The driver
+    works out the slots from the sources' sizes, a few bytes for each block.
     """
     spark = docs.sparkSession
     order = F.xxhash64("doc_id")
@@ -83,23 +83,24 @@ def mix_sources(docs: DataFrame, power: float = 1.0, weights: dict[str, float] |
     sizes = {r["key"]: r["bytes"] for r in sums.groupBy("key").agg(F.sum("bytes").alias("bytes")).collect()}
 
     targets = tempered_weights(sizes, power) if weights is None else {**tempered_weights(sizes, power), **{s: w for s, w in weights.items() if s in sizes}}
-    turns = period_turns(targets)
-    period = sum(turns.values())
-    slots = schedule(turns)
-    slot_of = {(source, turn): slot for source, turn, slot in slots}
-    blocks = {s: -(-n // block_bytes) for s, n in sizes.items()}
-    ends = min((blocks[s] // turns[s] * period + slot_of[s, blocks[s] % turns[s]] for s in turns), default=0)
-    table = spark.createDataFrame([(s, t, x, turns[s]) for s, t, x in slots], "key string, turn long, first long, turns long")
+    # empty texts at the very end of a source may begin one more block
+    blocks = {s: n // block_bytes + 1 for s, n in sizes.items()}
+    names = sorted(blocks)
+    number = {s: k for k, s in enumerate(names)}
+    turns = np.fromiter((number[s] for s in schedule(targets, blocks)), dtype=np.int32)
+    slots = np.argsort(turns, kind="stable")
+    begins = np.searchsorted(turns[slots], np.arange(len(names) + 1))
+    ends = min((int(slots[end - 1]) + 1 for end in begins[1:]), default=0)
+    block = np.arange(len(slots)) - begins[turns[slots]]
+    table = spark.createDataFrame(pa.table({"number": turns[slots], "block": block, "slot": slots}))
+    numbers = spark.createDataFrame(list(number.items()), "key string, number int")
 
     running = Window.partitionBy("key", "part").orderBy("drawn", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
     placed = rows.withColumn("inside", F.coalesce(F.sum("n_bytes").over(running), F.lit(0))).join(starts, ["key", "part"])
     at = F.col("before") + F.col("inside")
     blocked = placed.withColumn("block", F.floor(at / block_bytes)).withColumn("place", F.pmod(at, F.lit(block_bytes)))
-    per_source = F.broadcast(table.select("key", "turns").distinct())
-    turned = blocked.join(per_source, "key").withColumn("turn", F.pmod("block", "turns"))
-    slotted = turned.join(F.broadcast(table.drop("turns")), ["key", "turn"])
-    slot = F.floor(F.col("block") / F.col("turns")) * period + F.col("first")
-    return slotted.select("doc_id", "source", "n_bytes", "block", slot.alias("slot"), "place", (slot < ends).alias("on_target"))
+    slotted = blocked.join(F.broadcast(numbers), "key").join(F.broadcast(table), ["number", "block"])
+    return slotted.select("doc_id", "source", "n_bytes", "block", "slot", "place", (F.col("slot") < ends).alias("on_target"))
 
 
 def order_by_mix(docs: DataFrame) -> DataFrame:

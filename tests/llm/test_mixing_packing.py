@@ -1,23 +1,30 @@
 import os
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 from tokenizers import Tokenizer
 
-from marquee.llm.mixing import mix_sources, order_by_mix, period_turns, schedule
+from marquee.llm.mixing import mix_sources, order_by_mix, schedule
 from marquee.llm.packing import pack_documents
 
 
-def test_every_source_stays_within_one_block_of_its_share():
-    turns = period_turns({"a": 0.5, "b": 0.301, "c": 0.15, "d": 0.049})
+def test_every_source_stays_within_one_block_of_its_exact_share():
+    weights = {"a": 0.5, "b": 0.30137, "c": 0.14999, "d": 0.04844, "e": 0.0002}
     given = defaultdict(int)
-    for source, turn, slot in schedule(turns):
-        assert turn == given[source]
+    for slot, source in enumerate(schedule(weights, dict.fromkeys(weights, 50000))):
         given[source] += 1
-        for s, n in turns.items():
-            assert abs(given[s] - (slot + 1) * n / sum(turns.values())) < 1
-    assert given == turns
+        for s, w in weights.items():
+            assert abs(given[s] - (slot + 1) * w) < 1 + 1e-6
+        if given[source] == 50000:
+            break
+
+
+def test_sources_that_run_out_leave_their_slots_to_the_others():
+    blocks = {"a": 10, "b": 300, "c": 600, "none": 0}
+    order = list(schedule({"a": 8, "b": 1, "c": 1, "none": 1}, blocks))
+    assert Counter(order) == {"a": 10, "b": 300, "c": 600}
+    assert abs(order[20:420].count("b") - 200) <= 2
 
 
 def test_mix_places_every_document_once(spark, documents, odd_rows):
