@@ -1,6 +1,6 @@
 """Near-duplicate texts by HyperMinHash signatures, confirmed on whole shingle sets.
 
-Texts are compared as sets of four-word shingles. Each set is dealt over 128
+Texts are compared as sets of word shingles, of four words unless told otherwise. Each set is dealt over 128
 buckets; a bucket's register keeps the leading-zero count of its smallest hash
 and the ten bits after the first one. Four registers make a band of 64 bits.
 Two sets with a similarity of 0.8 share none of their 32 bands about once in
@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.components import connected_components
-from marquee.llm.shingles import shingle_sets
+from marquee.llm.shingles import SHINGLE_WORDS, shingle_sets
 from marquee.llm.text_arrays import chunks, mix
 from marquee.sources.tables import materialize
 
@@ -82,13 +82,13 @@ def signatures(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return registers.view(np.int64)
 
 
-def _describe(text: Column) -> Column:
+def _describe(text: Column, words: int) -> Column:
     """Struct of the set's size, a 128-bit identity of the set, and its signature."""
 
     def describe(column: pa.Array) -> pa.Array:
         sizes, identities, bands = [], [], []
         for chunk in chunks(column, lower=True):
-            hashes, offsets = shingle_sets(chunk)
+            hashes, offsets = shingle_sets(chunk, words)
             sizes.append(np.diff(offsets))
             sums = []
             for seed in (1, 2):
@@ -131,7 +131,7 @@ def _likely(bands_a: Column, bands_b: Column, size: Column) -> Column:
     return F.arrow_udf(likely, "boolean")(bands_a, bands_b, size)
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+def _confirmed(pairs: DataFrame, texts: DataFrame, words: int) -> DataFrame:
     """Of the pairs ``a, b``, those whose whole sets are similar enough.
 
     Each ``a`` meets its partners in groups of about ``CENTRE_GROUP``; a task
@@ -150,7 +150,7 @@ def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
             a, partner, ids = batch.column(0).to_pylist(), batch.column(2).to_pylist(), batch.column(3).to_pylist()
             found, row = [], 0
             for chunk in chunks(batch.column(4), lower=True):
-                hashes, offsets = shingle_sets(chunk)
+                hashes, offsets = shingle_sets(chunk, words)
                 for i in range(len(chunk)):
                     own = hashes[offsets[i] : offsets[i + 1]]
                     if not partner[row]:
@@ -166,13 +166,13 @@ def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return rows.repartition("a", "part").sortWithinPartitions("a", "part", "partner").mapInArrow(compare, "a long, b long")
 
 
-def _samples(text: Column) -> Column:
+def _samples(text: Column, words: int) -> Column:
     """The ``SAMPLE`` smallest of each set's shingle hashes in 31 bits, sorted; all of them for smaller sets."""
 
     def sample(column: pa.Array) -> pa.Array:
         values, sizes = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
         for chunk in chunks(column, lower=True):
-            hashes, offsets = shingle_sets(chunk)
+            hashes, offsets = shingle_sets(chunk, words)
             owner = np.repeat(np.arange(len(chunk)), np.diff(offsets))
             drawn = (mix(hashes + np.uint64(0x2545F4914F6CDD1D)) >> np.uint64(33)).astype(np.int32)
             drawn = drawn[np.lexsort((drawn, owner))]
@@ -213,7 +213,7 @@ class _SampledSets:
         return both >= (s - margin) * union - 1e-6
 
 
-def _across(buckets: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
+def _across(buckets: DataFrame, nodes: DataFrame, texts: DataFrame, words: int) -> DataFrame:
     """Likely pairs between different components within one bucket.
 
     ``buckets`` has ``key, pos, component, id``; ``nodes`` has ``id, size, bands``. A
@@ -222,7 +222,7 @@ def _across(buckets: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame
     """
     counts = buckets.groupBy("key").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"), F.min("component").alias("low"), F.max("component").alias("high"))
     mixed = materialize(buckets.join(counts.where("low <> high"), "key").select("key", "pos", "component", "id", F.col("blocks").cast("int").alias("blocks")))
-    sets = texts.join(mixed.select("id").distinct(), "id").select("id", _samples(F.col("text")).alias("sample")).join(nodes, "id")
+    sets = texts.join(mixed.select("id").distinct(), "id").select("id", _samples(F.col("text"), words).alias("sample")).join(nodes, "id")
     dealt = (
         mixed.withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
@@ -249,10 +249,10 @@ def _across(buckets: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame
     return dealt.groupBy("key", "i", "j").applyInArrow(pairs, "a long, b long").distinct()
 
 
-def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", words: int = SHINGLE_WORDS) -> DataFrame:
     """One row per row of ``docs``: ``doc_id, n_shingles, component_id, kept``.
 
-    Documents are linked if their shingle sets share at least 80 percent of
+    Documents are linked if their sets of shingles of ``words`` words share at least 80 percent of
     their union; ``component_id`` is the smallest id that links lead to, and the
     document with that id is kept. Null, empty and blank texts are linked with
     nothing. Rows that repeat an id count as one document. Rows with a null id
@@ -260,7 +260,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     table gives an empty one.
     """
     source = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).cast("string").alias("text"))
-    described = materialize(source.select("id", _describe(F.col("text")).alias("s")).select("id", "s.*"))
+    described = materialize(source.select("id", _describe(F.col("text"), words).alias("s")).select("id", "s.*"))
     classes = materialize(described.where("size > 0").groupBy("identity").agg(F.min("id").alias("class"), F.first("size").alias("size"), F.first("bands").alias("bands")))
 
     band = classes.select(F.col("class").alias("id"), F.posexplode("bands")).select("id", "pos", F.xxhash64("pos", "col").alias("key"))
@@ -276,11 +276,11 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     left = nodes.select(F.col("id").alias("a"), F.col("size").alias("size_a"), F.col("bands").alias("bands_a"))
     right = nodes.select(F.col("id").alias("b"), F.col("size").alias("size_b"), F.col("bands").alias("bands_b"))
     likely = stars.join(left, "a").join(right, "b").where(_likely(F.col("bands_a"), F.col("bands_b"), F.least("size_a", "size_b"))).select("a", "b")
-    links = materialize(_confirmed(materialize(likely), texts))
+    links = materialize(_confirmed(materialize(likely), texts, words))
 
     known = connected_components(links).withColumnRenamed("node", "id")
     placed = shared.select("key", "pos", "id").join(known, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    more = _confirmed(materialize(_across(placed, nodes, texts)), texts)
+    more = _confirmed(materialize(_across(placed, nodes, texts, words)), texts, words)
     final = connected_components(links.union(more)).select(F.col("node").alias("class"), "component")
 
     of_class = classes.select("identity", "class").join(final, "class", "left").select("identity", F.coalesce("component", "class").alias("component"))
@@ -289,10 +289,11 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     return labelled.select(F.col("id").alias("doc_id"), F.col("size").alias("n_shingles"), component.alias("component_id"), F.col("id").eqNullSafe(component).alias("kept"))
 
 
-def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
+def keep_one_of_each_group(docs: DataFrame, words: int = 5) -> DataFrame:
     """The rows of ``docs`` whose document stands for its group of near copies, with their columns.
 
+    Shingles of five words tell edited texts apart sooner than those of four, so fewer documents go.
     Of rows that repeat a document id, the one with the smallest text stays.
     """
-    kept = near_duplicates(docs).where("kept").select(F.col("doc_id").alias("near_duplicates_kept_id")).distinct()
+    kept = near_duplicates(docs, words=words).where("kept").select(F.col("doc_id").alias("near_duplicates_kept_id")).distinct()
     return docs.join(kept, docs["doc_id"].cast("long").eqNullSafe(F.col("near_duplicates_kept_id")), "left_semi")

@@ -61,6 +61,16 @@ def test_components_of_a_long_chain(spark):
     assert found == {**{i: 0 for i in range(41)}, 80: 80, 85: 80, 90: 80}
 
 
+def test_texts_alike_by_four_words_but_not_by_five_both_stay(spark):
+    words = [f"word{i}" for i in range(203)]
+    edited = words[:]
+    for at in (20, 60, 100, 140, 180):
+        edited[at] = f"edit{at}"
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(edited))], "doc_id long, text string")
+    assert near_duplicates(docs).where("kept").count() == 1
+    assert keep_one_of_each_group(docs).count() == 2
+
+
 def test_odd_and_empty_tables(odd_rows):
     assert near_duplicates(odd_rows).count() == odd_rows.count()
     kept = keep_one_of_each_group(odd_rows)
