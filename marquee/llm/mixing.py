@@ -106,10 +106,9 @@ def mix_sources(docs: DataFrame, power: float = 1.0, weights: dict[str, float] |
 def order_by_mix(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` dealt and sorted by their place in the mix, with the columns they came with.
 
-    Sources keep the shares they have, so every file and every stretch of a
-    file holds all sources in proportion.
+    Small sources are lifted as in ``tempered_mix``; no document is left out.
     """
-    places = mix_sources(docs).select(F.col("doc_id").alias("mixed_doc_id"), "slot", "place").dropDuplicates(["mixed_doc_id"])
+    places = tempered_mix(docs).select(F.col("doc_id").alias("mixed_doc_id"), "slot", "place").dropDuplicates(["mixed_doc_id"])
     ordered = docs.join(places, docs["doc_id"].eqNullSafe(places["mixed_doc_id"]))
     return ordered.repartitionByRange("slot").sortWithinPartitions("slot", "place").select(*[docs[c] for c in docs.columns])
 

@@ -43,6 +43,13 @@ def test_mix_places_every_document_once(spark, documents, odd_rows):
     assert mix_sources(odd_rows.limit(0)).count() == 0
 
 
+def test_ordering_lifts_small_sources(spark):
+    docs = spark.range(66).selectExpr("id as doc_id", "if(id < 6, 'small', 'large') as source", "repeat('x', 262144) as text")
+    order = [r.source for r in order_by_mix(docs).select("source").collect()]
+    assert order.count("small") == 6
+    assert max(i for i, s in enumerate(order) if s == "small") < 45
+
+
 def test_pieces_cover_each_document_and_fill_the_sequences(documents, odd_rows, texts):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     pieces, used = defaultdict(list), defaultdict(list)
