@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.llm.fingerprints import fingerprint_documents
+from marquee.llm.language_model import text_probabilities
 from marquee.llm.licenses import scan_licenses
 from marquee.llm.mixing import tempered_mix
 from marquee.llm.near_duplicates import near_duplicates
@@ -59,3 +60,7 @@ def licenses_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_repeated_passages(read_documents(spark, data_dir)).drop("kept")
+
+
+def language_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return text_probabilities(read_documents(spark, data_dir))
