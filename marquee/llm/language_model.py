@@ -12,6 +12,7 @@ A text is its lower-cased words followed by one end.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -27,11 +28,11 @@ from marquee.sources.tables import materialize, new_workspace, replace_table
 
 #: The most frequent words, whose counts every task holds.
 KNOWN_WORDS = 1 << 17
-#: At most so many texts, drawn by hash, shape the network that all tasks start from.
+#: About so many texts, drawn by hash, shape the network that all tasks start from.
 SAMPLE_TEXTS = 1500
 SAMPLE_PASSES = 2
 #: Texts are read in pieces of about so many bytes; a longer text is never cut.
-PIECE_BYTES = 24 << 20
+PIECE_BYTES = 20 << 20
 #: Weights that travel in one row when copies are averaged.
 SLICE = 1 << 12
 
@@ -121,7 +122,15 @@ class Vocabulary:
 
 def build_vocabulary(counts: DataFrame, texts: int) -> Vocabulary:
     """Gather what all tasks need from ``word, count`` and the number of texts."""
-    top = counts.orderBy(F.col("count").desc(), "word").limit(KNOWN_WORDS).toArrow()
+    # a short histogram tells from which frequency on there are few enough words
+    level = F.floor(F.log2("count") * 16)
+    room, least = KNOWN_WORDS, math.inf
+    for row in sorted(counts.groupBy(level.alias("level")).agg(F.count("*").alias("n")).collect(), reverse=True):
+        room -= row["n"]
+        if room < 0:
+            break
+        least = row["level"]
+    top = counts.where(level >= F.lit(least)).toArrow().sort_by([("count", "descending"), ("word", "ascending")])
     words, known = pa.concat_arrays([pa.array([], pa.string()), *[c.cast(pa.string()) for c in top["word"].chunks]]), top["count"].to_numpy()
     totals = np.zeros((2, rm.ENDINGS))
     for row in counts.groupBy(_ending(F.col("word")).alias("ending")).agg(F.sum("count").alias("n"), F.count("*").alias("words")).collect():
@@ -137,7 +146,7 @@ def train(docs: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
 
     Each task trains a copy on all its texts; the copies are averaged by the
     symbols they have read. All copies start from one network, learned from a
-    sample of at most ``SAMPLE_TEXTS`` texts.
+    sample of about ``SAMPLE_TEXTS`` texts.
     """
     context = docs.sparkSession.sparkContext
     shared = context.broadcast(vocabulary)
@@ -178,7 +187,8 @@ def train(docs: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
         return both[: rm.SIZE], both[rm.SIZE :]
 
     first = rm.Learner(rm.starting_weights(vocabulary.symbol_counts()))
-    sample = docs.select(F.xxhash64("doc_id").alias("drawn"), F.col("text").cast("string")).orderBy("drawn").limit(SAMPLE_TEXTS).select("text")
+    share = SAMPLE_TEXTS / max(vocabulary.texts, SAMPLE_TEXTS)
+    sample = docs.where(F.pmod(F.xxhash64(F.lit(5), "doc_id"), F.lit(1 << 30)) < math.ceil(share * (1 << 30))).select(F.col("text").cast("string"))
     start = learned(sample.repartition(1), (first.weights, first.squares), SAMPLE_PASSES)
     return learned(texts, start, 1)[0]
 

@@ -213,12 +213,12 @@ def _windows(symbols: np.ndarray, ends: np.ndarray, most_lanes: int = 0) -> Iter
     lengths = ends - starts
     dealt = lanes(lengths, most_lanes or LANES)
     dealt.sort(key=lambda texts: -int(lengths[texts].sum()))
-    streams = [np.concatenate([np.arange(starts[t], ends[t]) for t in texts]) for texts in dealt]
+    streams = [np.concatenate([np.arange(starts[t], ends[t], dtype=np.int32) for t in texts]) for texts in dealt]
     sizes = np.array([len(s) for s in streams])
     for begin in range(0, int(sizes[0]), WINDOW):
         width = int(np.searchsorted(-sizes, -begin, side="left"))
         steps = min(WINDOW, int(sizes[0]) - begin)
-        places = np.full((steps, width), -1)
+        places = np.full((steps, width), -1, dtype=np.int32)
         for lane in range(width):
             part = streams[lane][begin : begin + steps]
             places[: len(part), lane] = part
@@ -253,8 +253,15 @@ class Learner:
 
     def _step(self, name: str, gradient: np.ndarray, rows=slice(None)) -> None:
         part, squares = views(self.weights)[name], views(self.squares)[name]
-        squares[rows] += gradient * gradient
-        part[rows] = np.clip(part[rows] - RATE * gradient / np.sqrt(squares[rows]), -LARGEST, LARGEST) if "bias" not in name else part[rows] - RATE * gradient / np.sqrt(squares[rows])
+        # views for whole parts, copies for some rows, which are then put back
+        weight, square = part[rows], squares[rows]
+        square += gradient * gradient
+        gradient *= RATE
+        gradient /= np.sqrt(square)
+        weight -= gradient
+        if "bias" not in name:
+            np.clip(weight, -LARGEST, LARGEST, out=weight)
+        part[rows], squares[rows] = weight, square
 
     def learn(self, symbols: np.ndarray, ends: np.ndarray) -> None:
         state = np.zeros((STATE, LANES), np.float32)
