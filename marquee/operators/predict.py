@@ -20,11 +20,15 @@ any; otherwise the first word alone. ``corrected`` takes K = the longest
 supported prefix length and the best-supported K-word subset (earliest on
 ties); it enumerates subsets, so it answers titles of at most 16 words.
 
-Supports and matches come from the gram-index containment joins (distinct
-patterns, rarest gram first), so the plan never pairs every request with every
-movie. The corrected reading builds, per request, a histogram of which-words-
-matched masks over the matching rows only, and turns it into the support of
-every subset with a superset-sum over a bounded array of 2^n entries.
+Predictions need only counts and sums. Every movie is described once by keys:
+its title's characters, and those words of the requests that its title and
+genres contain. How many movies hold all keys of a list is then counted with
+bitmaps (``key_sets``), so no row is made for a request and a movie. Jobs that
+name the matching movies find them with the gram-index containment joins.
+
+The supports of all subsets of a title come from a histogram of which-words-
+matched masks over the matching rows and a superset-sum over a bounded array of
+2^n entries.
 """
 
 from __future__ import annotations
@@ -35,6 +39,7 @@ from pyspark.sql import functions as F
 from marquee.functions import text as tx
 from marquee.operators.catalog import TUPLE_COLUMNS
 from marquee.sources.tables import materialize
+from marquee.operators.key_sets import sum_holders
 from marquee.operators.containment import (
     GramIndex,
     spread_rows,
@@ -60,25 +65,17 @@ def _check_mode(mode: str) -> None:
         raise ValueError(f"mode must be {COMPAT!r} or {CORRECTED!r}, not {mode!r}")
 
 
-def parse_requests(requests: DataFrame, exclude: str | None = None) -> DataFrame:
-    """``request_id, t, words, n, gkey`` (and ``exclude``) for prediction requests.
+def parse_requests(requests: DataFrame) -> DataFrame:
+    """``request_id, t, words, n, gkey`` for prediction requests.
 
     ``t`` is the lower-cased title, ``words`` its single-space split, ``gkey``
-    the canonical list of genre words. ``exclude`` names a column holding a
-    catalog ``movie_id`` to leave out of that request's catalog.
+    the canonical list of genre words.
     """
     t = F.lower(F.coalesce(F.col("title"), F.lit("")))
     genre_words = tx.words_on_space(F.lower(F.coalesce(F.col("genres"), F.lit(""))))
-    cols = [
-        F.col("request_id"),
-        t.alias("t"),
-        tx.words_on_space(t).alias("words"),
-        F.size(tx.words_on_space(t)).alias("n"),
-        word_list_key(genre_words).alias("gkey"),
-    ]
-    if exclude:
-        cols.append(F.col(exclude).alias("exclude"))
-    return requests.select(*cols)
+    return requests.select(
+        "request_id", t.alias("t"), tx.words_on_space(t).alias("words"), F.size(tx.words_on_space(t)).alias("n"), word_list_key(genre_words).alias("gkey")
+    )
 
 
 class Matcher:
@@ -133,98 +130,101 @@ class Matcher:
         return texts.join(self.catalog.select("genres", "movie_id"), "genres").select("pattern", "movie_id")
 
 
-def _support(matches: DataFrame) -> DataFrame:
-    return matches.groupBy("pattern").agg(F.count(F.lit(1)).alias("sup"))
+def char_keys(text: Column) -> Column:
+    """The keys of a title that holds every character of ``text``."""
+    return F.array_sort(F.transform(F.filter(tx.code_points(text), lambda c: c != ""), lambda c: F.concat(F.lit("c"), c)))
 
 
-def _lookup(keys: DataFrame, key: str, support: DataFrame) -> DataFrame:
-    """Attach ``sup`` (0 when absent) to rows whose ``key`` column is a pattern."""
-    return keys.join(support.withColumnRenamed("pattern", key), key, "left").withColumn(
-        "sup", F.coalesce(F.col("sup"), F.lit(0))
-    )
+def word_keys(words: Column) -> Column:
+    """The keys of a title that contains every word of an array."""
+    return F.transform(word_list_key(words), lambda w: F.concat(F.lit("w"), w))
+
+
+def genre_keys(words: Column) -> Column:
+    """The keys of a genre text that contains every word of an array."""
+    return F.transform(word_list_key(words), lambda w: F.concat(F.lit("g"), w))
+
+
+class Supports:
+    """How many movies match, by characters, title words and genre words of some requests."""
+
+    def __init__(self, m: Matcher, req: DataFrame):
+        found = m.substrings(req.select(F.explode("words").alias("pattern")).where("pattern <> ''"))
+        in_title = found.groupBy("movie_id").agg(F.collect_list(F.concat(F.lit("w"), "pattern")).alias("in_title"))
+        asked = req.select(F.explode("gkey").alias("pattern"))
+        in_genres = substring_matches(asked, m.genre_texts, "genres", "genres", m.genres).groupBy("genres").agg(
+            F.collect_list(F.concat(F.lit("g"), "pattern")).alias("in_genres")
+        )
+        none = F.array().cast("array<string>")
+        keys = F.concat(char_keys(F.col("title")), F.coalesce("in_title", none), F.coalesce("in_genres", none))
+        rep = F.col("is_rep").cast("long")
+        self.rows = materialize(
+            m.tuple_rows().join(in_title, "movie_id", "left").join(in_genres, "genres", "left").select(
+                "movie_id", keys.alias("keys"), F.lit(1).alias("sup"), rep.alias("tuples"), (F.coalesce("r", F.lit(0)) * rep).alias("ratings")
+            )
+        )
+
+    def of(self, lists: DataFrame) -> DataFrame:
+        """``wanted, sup, tuples, ratings`` for each distinct list of keys: the movies that hold them all,
+        the distinct tuples among these, and the sum of the tuples' truncated ratings."""
+        return materialize(sum_holders(self.rows, lists, "movie_id", ["sup", "tuples", "ratings"]))
+
+
+def _with_support(rows: DataFrame, supports: DataFrame) -> DataFrame:
+    return rows.join(supports.select("wanted", "sup"), "wanted", "left").withColumn("sup", F.coalesce("sup", F.lit(0)))
 
 
 # ------------------------------------------------------------ original choice
 
 
-def compat_choice(m: Matcher, req: DataFrame, offset: int = 0, full_supports: bool = True) -> DataFrame:
+def compat_choice(s: Supports, req: DataFrame, offset: int = 0) -> DataFrame:
     """Per request, the original subset choice under both rules.
 
     Returns ``request_id, char_positions, char_support, word_positions,
     word_support, char_pattern, word_key``. ``offset`` is subtracted from every
     support (1 when each request's own movie, which matches everything, is left
-    out of its catalog). The support of the first two words together only
-    matters when no later word has more support than the first, so it is only
-    computed for those requests; with ``full_supports=False`` the support of
-    the whole title by characters is not computed (``char_support`` is then
-    null when all words are chosen).
+    out of its catalog). All supports that the rule may read are counted at once.
     """
-    w1 = F.element_at("words", 1)
-    w2 = F.element_at("words", 2)
-    singles = req.select("request_id", F.posexplode("words").alias("pos", "w"))
-    word_pats = singles.select(F.col("w").alias("pattern"))
-    char_sup = materialize(_support(m.chars(word_pats)))
-    word_sup = materialize(_support(m.substrings(word_pats)))
-
-    def per_word(support: DataFrame, prefix: str) -> DataFrame:
-        s = _lookup(singles, "w", support)
-        return s.groupBy("request_id").agg(
-            F.max(F.when(F.col("pos") == 0, F.col("sup"))).alias(f"{prefix}1"),
-            F.max(F.when(F.col("pos") >= 1, F.col("sup"))).alias(f"{prefix}_rest"),
-        )
+    words, w1 = F.col("words"), F.element_at("words", 1)
+    first_two = F.slice("words", 1, 2)
 
-    base = materialize(
-        req.select("request_id", "t", "words", "n")
-        .join(per_word(char_sup, "c"), "request_id", "left")
-        .join(per_word(word_sup, "w"), "request_id", "left")
-    )
-    many = F.col("n") >= 2
+    def kinds(keys) -> Column:
+        """Every word alone (``pos`` from 0), the first two words (-1) and all words (-2)."""
+        alone = F.transform(words, lambda w, i: F.struct(i.alias("pos"), keys(F.array(w)).alias("wanted")))
+        pair, whole = (F.struct(F.lit(p).alias("pos"), keys(ws).alias("wanted")) for p, ws in ((-1, first_two), (-2, words)))
+        return F.explode(F.concat(alone, F.array(pair, whole))).alias("k")
 
-    def later_wins(first: str, rest: str) -> Column:
-        return F.coalesce(F.col(rest), F.lit(0)) > F.col(first)
+    def by_chars(ws: Column) -> Column:
+        return char_keys(F.array_join(ws, " "))
 
-    c_open = base.where(many & ~later_wins("c1", "c_rest")).select(
-        "request_id", F.concat_ws(" ", w1, w2).alias("pair")
-    )
-    w_open = base.where(many & ~later_wins("w1", "w_rest")).select(
-        "request_id", word_list_key(F.array(w1, w2)).alias("pair_key")
-    )
-    cp = _lookup(c_open, "pair", _support(m.chars(c_open.select(F.col("pair").alias("pattern"))))).select(
-        "request_id", F.col("sup").alias("c_pair")
-    )
-    fulls = base.select("request_id", "t", word_list_key(F.col("words")).alias("all_key"))
-    list_sup = _support(
-        m.all_words(
-            w_open.select(F.col("pair_key").alias("pattern")).unionByName(fulls.select(F.col("all_key").alias("pattern")))
+    lists = materialize(
+        req.select("request_id", F.lit("c").alias("rule"), kinds(by_chars)).union(req.select("request_id", F.lit("w").alias("rule"), kinds(word_keys))).select(
+            "request_id", "rule", "k.pos", "k.wanted"
         )
     )
-    wp = _lookup(w_open, "pair_key", list_sup).select("request_id", F.col("sup").alias("w_pair"))
-    wf = _lookup(fulls, "all_key", list_sup).select("request_id", F.col("sup").alias("w_all"))
-
-    j = base.join(cp, "request_id", "left").join(wp, "request_id", "left").join(wf, "request_id", "left")
-    if full_supports:
-        cf = _lookup(fulls, "t", _support(m.chars(fulls.select(F.col("t").alias("pattern"))))).select(
-            "request_id", F.col("sup").alias("c_all")
-        )
-        j = j.join(cf, "request_id", "left")
-    else:
-        j = j.withColumn("c_all", F.lit(None).cast("bigint"))
+    counted = _with_support(lists, s.of(lists)).groupBy("request_id").agg(
+        *[
+            F.max(F.when((F.col("rule") == rule) & which, F.col("sup"))).alias(f"{rule}_{name}")
+            for rule in "cw"
+            for name, which in (("first", F.col("pos") == 0), ("rest", F.col("pos") > 0), ("pair", F.col("pos") == -1), ("all", F.col("pos") == -2))
+        ]
+    )
+    j = req.select("request_id", "t", "words", "n").join(counted, "request_id")
 
-    def takes_all(first: str, rest: str, pair: str) -> Column:
-        return many & (later_wins(first, rest) | (F.coalesce(F.col(pair), F.lit(0)) - offset > 0))
+    def takes_all(rule: str) -> Column:
+        later_wins = F.coalesce(f"{rule}_rest", F.lit(0)) > F.col(f"{rule}_first")
+        return (F.col("n") >= 2) & (later_wins | (F.col(f"{rule}_pair") - offset > 0))
 
-    char_all = takes_all("c1", "c_rest", "c_pair")
-    word_all = takes_all("w1", "w_rest", "w_pair")
-    every = F.sequence(F.lit(1), F.col("n"))
-    first = F.array(F.lit(1))
+    every, first = F.sequence(F.lit(1), F.col("n")), F.array(F.lit(1))
+    char_all, word_all = takes_all("c"), takes_all("w")
     return j.select(
         "request_id",
         F.when(char_all, every).otherwise(first).alias("char_positions"),
-        (F.when(char_all, F.col("c_all")).otherwise(F.col("c1")) - offset).cast("bigint").alias("char_support"),
+        (F.when(char_all, F.col("c_all")).otherwise(F.col("c_first")) - offset).cast("bigint").alias("char_support"),
         F.when(word_all, every).otherwise(first).alias("word_positions"),
-        (F.when(word_all, F.col("w_all")).otherwise(F.col("w1")) - offset).cast("bigint").alias("word_support"),
+        (F.when(word_all, F.col("w_all")).otherwise(F.col("w_first")) - offset).cast("bigint").alias("word_support"),
         F.when(char_all, F.col("t")).otherwise(w1).alias("char_pattern"),
-        word_list_key(F.when(word_all, F.col("words")).otherwise(F.array(w1))).alias("word_key"),
+        word_list_key(F.when(word_all, words).otherwise(F.array(w1))).alias("word_key"),
     )
 
 
@@ -324,81 +324,63 @@ def _positions(mask: str, n: str = "n") -> Column:
     return F.expr(f"filter(sequence(1, {n}), j -> (shiftright({mask}, {n} - j) & 1) = 1)")
 
 
-def corrected_pick(sup: DataFrame) -> DataFrame:
-    """From subset supports, the corrected choice: ``mask`` and ``support``."""
-    k = F.expr(
-        "coalesce(array_max(filter(sequence(1, n), k -> "
-        "element_at(f, shiftleft(shiftleft(1, k) - 1, n - k) + 1) > 0)), 1)"
-    )
-    best = F.expr(
-        "array_max(filter(transform(f, (x, i) -> named_struct('support', x, 'mask', CAST(i AS BIGINT))), "
-        "s -> bit_count(s.mask) = kk AND s.mask > 0))"
-    )
-    return sup.withColumn("kk", k).select("request_id", "n", best.alias("best")).select(
-        "request_id", "n", F.col("best.mask").alias("mask"), F.col("best.support").alias("support")
-    )
+# ----------------------------------------------------------- corrected choice
 
 
-def corrected_choice(m: Matcher, req: DataFrame, offset: int = 0) -> DataFrame:
+def corrected_choice(s: Supports, req: DataFrame, offset: int = 0) -> DataFrame:
     """Per request of at most 16 words, the corrected choice under both rules,
-    with the same columns and the same ``offset`` as ``compat_choice``."""
+    with the same columns and the same ``offset`` as ``compat_choice``.
 
-    def pick_by(rule: str) -> DataFrame:
-        supports = subset_supports(m, req, rule)
-        return materialize(corrected_pick(supports.withColumn("f", F.transform("f", lambda x: x - offset)) if offset else supports))
+    The supports of the prefixes tell the subset's size; only the subsets of that size are then counted.
+    """
 
-    words = req.select("request_id", "words")
-    c = pick_by("chars").join(words, "request_id")
-    w = pick_by("words").select(
-        "request_id", F.col("mask").alias("wmask"), F.col("support").alias("wsupport")
-    )
-    j = c.join(w, "request_id")
-    cpos = _positions("mask")
-    wpos = _positions("wmask")
-    def pick(pos):
+    def pick(pos: Column) -> Column:
         return F.transform(pos, lambda p: F.element_at(F.col("words"), p))
 
-    return j.select(
-        "request_id",
-        cpos.alias("char_positions"),
-        F.col("support").cast("bigint").alias("char_support"),
-        wpos.alias("word_positions"),
-        F.col("wsupport").cast("bigint").alias("word_support"),
-        F.array_join(pick(cpos), " ").alias("char_pattern"),
-        word_list_key(pick(wpos)).alias("word_key"),
+    def chosen(keys, prefix: str) -> DataFrame:
+        prefixes = req.select("request_id", F.explode(F.transform(F.sequence(F.lit(1), F.col("n")), lambda k: F.struct(k.alias("size"), keys(F.slice("words", 1, k)).alias("wanted")))).alias("k"))
+        prefixes = materialize(prefixes.select("request_id", "k.size", "k.wanted"))
+        size = _with_support(prefixes, s.of(prefixes)).groupBy("request_id").agg(
+            F.coalesce(F.max(F.when(F.col("sup") > offset, F.col("size"))), F.lit(1)).alias("size")
+        )
+        masks = F.expr("filter(sequence(1L, shiftleft(1L, n) - 1), m -> bit_count(m) = size)")
+        subsets = req.select("request_id", "n", "words").join(size, "request_id").withColumn("mask", F.explode(masks))
+        subsets = materialize(subsets.select("request_id", "n", "mask", keys(pick(_positions("mask"))).alias("wanted")))
+        best = _with_support(subsets, s.of(subsets)).groupBy("request_id").agg(F.max(F.struct("sup", "mask", "n")).alias("best"))
+        return best.select("request_id", _positions("best.mask", "best.n").alias(f"{prefix}_positions"), (F.col("best.sup") - offset).cast("bigint").alias(f"{prefix}_support"))
+
+    by_chars = chosen(lambda ws: char_keys(F.array_join(ws, " ")), "char")
+    by_words = chosen(word_keys, "word")
+    return req.select("request_id", "words").join(by_chars, "request_id").join(by_words, "request_id").select(
+        "request_id", "char_positions", "char_support", "word_positions", "word_support",
+        F.array_join(pick(F.col("char_positions")), " ").alias("char_pattern"),
+        word_list_key(pick(F.col("word_positions"))).alias("word_key"),
     )
 
 
-def choose(m: Matcher, req: DataFrame, mode: str, offset: int = 0, full_supports: bool = True) -> DataFrame:
+def choose(s: Supports, req: DataFrame, mode: str, offset: int = 0) -> DataFrame:
     """The subset choice per request, computed once and stored (a checkpoint)."""
     _check_mode(mode)
     if mode == COMPAT:
-        return materialize(compat_choice(m, req, offset, full_supports))
-    return materialize(corrected_choice(m, req.where(F.col("n") <= MAX_SUBSET_WORDS), offset))
+        return materialize(compat_choice(s, req, offset))
+    return materialize(corrected_choice(s, req.where(F.col("n") <= MAX_SUBSET_WORDS), offset))
 
 
 # --------------------------------------------------------------- narrowing
 
 
-def candidate_tuples(m: Matcher, req: DataFrame, choice: DataFrame, char_matches: DataFrame | None = None) -> DataFrame:
+def candidate_tuples(m: Matcher, req: DataFrame, choice: DataFrame) -> DataFrame:
     """A's distinct tuples per request, flagged ``in_b`` (word choice) and ``in_g`` (genres).
 
     Each distinct tuple is represented by one catalog row (see
     ``Matcher.tuple_rows``), so no de-duplication pass is needed.
     """
-    info = req.select("request_id", "gkey", *(["exclude"] if "exclude" in req.columns else []))
-    ch = choice.select("request_id", "char_pattern", "word_key").join(info, "request_id")
-    if char_matches is None:
-        char_matches = m.chars(ch.select(F.col("char_pattern").alias("pattern")))
-    a = char_matches.withColumnRenamed("pattern", "char_pattern")
-    rows = ch.join(a, "char_pattern").join(m.tuple_rows(), "movie_id")
-    if "exclude" in ch.columns:
-        # A request's own row is left out; its tuple stays when another row shares it.
-        rows = rows.where(~F.col("movie_id").eqNullSafe(F.col("exclude")) | (F.col("copies") > 1))
-    rows = rows.where(F.col("is_rep"))
+    ch = choice.select("request_id", "char_pattern", "word_key").join(req.select("request_id", "gkey"), "request_id")
+    a = m.chars(ch.select(F.col("char_pattern").alias("pattern"))).withColumnRenamed("pattern", "char_pattern")
+    rows = ch.join(a, "char_pattern").join(m.tuple_rows(), "movie_id").where(F.col("is_rep"))
     in_b = F.forall(F.col("word_key"), lambda w: F.contains(F.col("title"), w))
     in_g = F.forall(F.col("gkey"), lambda g: F.contains(F.col("genres"), g))
-    return rows.select("request_id", *TUPLE_COLUMNS, "r", in_b.alias("in_b"), in_g.alias("in_g"))
+    return rows.select("request_id", *TUPLE_COLUMNS, in_b.alias("in_b"), in_g.alias("in_g"))
 
 
 def narrowed(tuples: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -427,64 +409,38 @@ def narrowed(tuples: DataFrame) -> tuple[DataFrame, DataFrame]:
     return chosen, tiers
 
 
-def predicted_ratings(m: Matcher, req: DataFrame, choice: DataFrame, char_matches: DataFrame | None = None) -> DataFrame:
-    """``request_id, predicted_rating, n_similar`` for every request, from one
-    aggregation over each request's character matches (A).
+def predicted_ratings(s: Supports, req: DataFrame, choice: DataFrame) -> DataFrame:
+    """``request_id, predicted_rating, n_similar`` for every request.
 
-    Each distinct tuple of A is represented by one row; the word and genre
-    narrowings are flags on it, and the counts and rating sums of A, A∩B, A∩G
-    and A∩B∩G are conditional aggregates, so the tier is picked per request
-    without a second pass over A. Requests with equal choices and genre words
-    are worked out once.
+    The tuples of A, A∩B, A∩G and A∩B∩G are counted, and the narrowest set that
+    holds any decides. Where ``req`` has the columns ``own_tuples`` and
+    ``own_ratings``, they belong to the request's own movie, which is in all
+    four sets, and are taken off.
     """
-    if "exclude" not in req.columns:
-        profile = ["char_pattern", "word_key", "gkey"]
-        asked = choice.select("request_id", *profile[:2]).join(req.select("request_id", "gkey"), "request_id")
-        first = materialize(asked.groupBy(*profile).agg(F.min("request_id").alias("first_id")))
-        same = asked.join(first, profile).select("request_id", "first_id").dropDuplicates(["request_id"])
-        kept = first.select(F.col("first_id").alias("request_id"))
-        answered = _averages(m, req.join(kept, "request_id", "left_semi"), choice.join(kept, "request_id", "left_semi"), char_matches)
-        answered = same.join(answered.withColumnRenamed("request_id", "first_id"), "first_id").drop("first_id")
-    else:
-        answered = _averages(m, req, choice, char_matches)
-    return req.select("request_id").join(answered, "request_id", "left").select(
+    chars, words, genres = char_keys(F.col("char_pattern")), word_keys(F.col("word_key")), genre_keys(F.col("gkey"))
+    # from the narrowest set to the widest
+    sets = [F.concat(chars, words, genres), F.concat(chars, words), F.concat(chars, genres), chars]
+    asked = choice.select("request_id", "char_pattern", "word_key").join(req, "request_id")
+    own = ["own_tuples", "own_ratings"] if "own_tuples" in req.columns else []
+    lists = materialize(asked.select("request_id", *own, F.posexplode(F.array(*sets)).alias("level", "wanted")))
+    n, total = F.coalesce("tuples", F.lit(0)), F.coalesce("ratings", F.lit(0))
+    if own:
+        n, total = n - F.col("own_tuples"), total - F.col("own_ratings")
+    counted = lists.join(s.of(lists), "wanted", "left").select("request_id", "level", n.alias("n"), total.alias("total")).where("n > 0")
+    best = counted.groupBy("request_id").agg(F.min(F.struct("level", "n", "total")).alias("best"))
+    return req.select("request_id").join(best, "request_id", "left").select(
         "request_id",
-        F.coalesce(F.col("p"), F.lit(0.0)).cast("double").alias("predicted_rating"),
-        F.coalesce(F.col("c"), F.lit(0)).cast("bigint").alias("n_similar"),
+        F.coalesce(F.col("best.total") / F.col("best.n"), F.lit(0.0)).cast("double").alias("predicted_rating"),
+        F.coalesce(F.col("best.n"), F.lit(0)).cast("bigint").alias("n_similar"),
     )
 
 
-def _averages(m: Matcher, req: DataFrame, choice: DataFrame, char_matches: DataFrame | None) -> DataFrame:
-    """``request_id, p, c``: mean and number of the tuples left after narrowing, for requests with any."""
-    flagged = candidate_tuples(m, req, choice, char_matches).select("request_id", "r", F.col("in_b").alias("b"), F.col("in_g").alias("g"))
-    agg = flagged.groupBy("request_id").agg(
-        F.count(F.lit(1)).alias("n_a"),
-        F.sum("r").alias("s_a"),
-        F.count_if("b").alias("n_ab"),
-        F.sum(F.when(F.col("b"), F.col("r"))).alias("s_ab"),
-        F.count_if("g").alias("n_ag"),
-        F.sum(F.when(F.col("g"), F.col("r"))).alias("s_ag"),
-        F.count_if(F.col("b") & F.col("g")).alias("n_abg"),
-        F.sum(F.when(F.col("b") & F.col("g"), F.col("r"))).alias("s_abg"),
-    )
-    n = (
-        F.when(F.col("n_abg") > 0, F.col("n_abg"))
-        .when(F.col("n_ab") > 0, F.col("n_ab"))
-        .when(F.col("n_ag") > 0, F.col("n_ag"))
-        .otherwise(F.col("n_a"))
-    )
-    total = (
-        F.when(F.col("n_abg") > 0, F.col("s_abg"))
-        .when(F.col("n_ab") > 0, F.col("s_ab"))
-        .when(F.col("n_ag") > 0, F.col("s_ag"))
-        .otherwise(F.col("s_a"))
-    )
-    return agg.select("request_id", (total / n).alias("p"), n.alias("c"))
-
-
-def _compat_ratings(m: Matcher, req: DataFrame, offset: int) -> DataFrame:
-    """Original-reading predictions; the whole-title support is not needed."""
-    return predicted_ratings(m, req, choose(m, req, COMPAT, offset, full_supports=False))
+def _answer(m: Matcher, req: DataFrame, mode: str, offset: int = 0) -> DataFrame:
+    """Predictions for all requests; under ``corrected``, titles of more than 16 words get nulls."""
+    s = Supports(m, req)
+    short = req if mode == COMPAT else req.where(F.col("n") <= MAX_SUBSET_WORDS)
+    answered = predicted_ratings(s, short, choose(s, short, mode, offset))
+    return answered if mode == COMPAT else req.select("request_id").join(answered, "request_id", "left")
 
 
 def similar_movies(
@@ -493,7 +449,7 @@ def similar_movies(
     """Per request, the distinct tuples its prediction averages over."""
     m = Matcher(catalog, titles)
     req = parse_requests(requests)
-    chosen, _ = narrowed(candidate_tuples(m, req, choose(m, req, mode, full_supports=False)))
+    chosen, _ = narrowed(candidate_tuples(m, req, choose(Supports(m, req), req, mode)))
     return chosen
 
 
@@ -502,13 +458,8 @@ def predict_batch(
 ) -> DataFrame:
     """One row per request. Under ``corrected``, titles of more than 16 words
     are rejected and get nulls."""
-    m = Matcher(catalog, titles)
-    req = parse_requests(requests)
-    if mode == COMPAT:
-        return _compat_ratings(m, req, offset=0)
-    short = req.where(F.col("n") <= MAX_SUBSET_WORDS)
-    answered = predicted_ratings(m, short, choose(m, short, mode))
-    return req.select("request_id").join(answered, "request_id", "left")
+    _check_mode(mode)
+    return _answer(Matcher(catalog, titles), parse_requests(requests), mode)
 
 
 def popularity_batch(catalog: DataFrame, totals: DataFrame, requests: DataFrame, titles: GramIndex | None = None) -> DataFrame:
@@ -537,7 +488,7 @@ def narrowing_tiers(
     """Per request: the narrowing applied and the sizes of A, B and G (distinct tuples)."""
     m = Matcher(catalog, titles)
     req = parse_requests(requests)
-    choice = choose(m, req, mode, full_supports=False)
+    choice = choose(Supports(m, req), req, mode)
     _, tiers = narrowed(candidate_tuples(m, req, choice))
     tuples = m.catalog.select("movie_id", *TUPLE_COLUMNS)
     b = (
@@ -574,7 +525,7 @@ def chosen_subsets(
 ) -> DataFrame:
     m = Matcher(catalog, titles)
     req = parse_requests(requests)
-    return choose(m, req, mode).select("request_id", "char_positions", "char_support", "word_positions", "word_support")
+    return choose(Supports(m, req), req, mode).select("request_id", "char_positions", "char_support", "word_positions", "word_support")
 
 
 def title_word_subsets(requests: DataFrame) -> DataFrame:
@@ -637,20 +588,13 @@ def backtest(catalog: DataFrame, mode: str = COMPAT, titles: GramIndex | None =
     """Predict each catalog movie from the others: title and genres (``|`` read
     as a space) as the request, the movie's own row left out. Under ``corrected``,
     titles of more than 16 words get nulls."""
+    _check_mode(mode)
     m = Matcher(catalog, titles)
-    requests = catalog.select(
-        F.col("movie_id").alias("request_id"),
-        "title",
-        F.regexp_replace("genres", "[|]", " ").alias("genres"),
-        F.col("movie_id").alias("own_id"),
-    )
-    req = parse_requests(requests, exclude="own_id")
-    if mode == COMPAT:
-        pred = _compat_ratings(m, req, offset=1)
-    else:
-        short = req.where(F.col("n") <= MAX_SUBSET_WORDS)
-        answered = predicted_ratings(m, short, choose(m, short, mode, offset=1))
-        pred = req.select("request_id").join(answered, "request_id", "left")
+    requests = catalog.select(F.col("movie_id").alias("request_id"), "title", F.regexp_replace("genres", "[|]", " ").alias("genres"))
+    # a movie's tuple stays in its catalog if another movie shares it
+    alone = (F.col("copies") == 1).cast("long")
+    own = m.tuple_rows().select(F.col("movie_id").alias("request_id"), alone.alias("own_tuples"), (alone * F.coalesce("r", F.lit(0))).alias("own_ratings"))
+    pred = _answer(m, parse_requests(requests).join(own, "request_id"), mode, offset=1)
     actual = catalog.select(F.col("movie_id").alias("request_id"), tx.truncate(F.col("avg_rating")).cast("int").alias("actual"))
     return pred.join(actual, "request_id").select(
         F.col("request_id").alias("movie_id"),
