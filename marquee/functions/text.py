@@ -114,9 +114,7 @@ def contains_all(text: Column, needles: Column) -> Column:
 
 def code_points(text: Column) -> Column:
     """The distinct code points of a text, as an array of one-character strings."""
-    return F.array_distinct(
-        F.transform(F.sequence(F.lit(1), F.greatest(F.length(text), F.lit(1))), lambda i: F.substring(text, i, 1))
-    )
+    return F.array_distinct(F.split(text, "", -1))
 
 
 def has_all_chars(text: Column, pattern: Column) -> Column:

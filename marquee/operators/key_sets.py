@@ -12,6 +12,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -50,20 +51,18 @@ class KeyBitmaps:
         order = np.lexsort((owner, codes))
         self.owners = owner[order]
         self.starts = np.searchsorted(codes[order], np.arange(len(self.codes) + 1))
-        self.common = np.diff(self.starts) * COMMON > len(kind)
-        self.bitmaps: dict[int, np.ndarray] = {}
+        common = np.flatnonzero(np.diff(self.starts) * COMMON > len(kind))
+        self.bitmap = np.full(len(self.codes), -1)
+        self.bitmap[common] = np.arange(len(common))
+        self.bits = np.zeros((len(common), self.words), dtype=np.uint64)
+        for k, code in enumerate(common):
+            held = np.zeros(self.words * 64, dtype=bool)
+            held[self._rows(code)] = True
+            self.bits[k] = np.packbits(held, bitorder="little").view(np.uint64)
 
     def _rows(self, code: int) -> np.ndarray:
         return self.owners[self.starts[code] : self.starts[code + 1]]
 
-    def _bitmap(self, code: int) -> np.ndarray:
-        found = self.bitmaps.get(code)
-        if found is None:
-            bits = np.zeros(self.words * 64, dtype=bool)
-            bits[self._rows(code)] = True
-            found = self.bitmaps[code] = np.packbits(bits, bitorder="little").view(np.uint64)
-        return found
-
     def sums(self, keys: list[str]) -> np.ndarray:
         """The summed amounts of the rows that hold all these keys."""
         if not keys:
@@ -71,27 +70,29 @@ class KeyBitmaps:
         codes = [self.codes.get(key) for key in keys]
         if None in codes:
             return np.zeros_like(self.everything)
-        codes.sort(key=lambda code: self.starts[code + 1] - self.starts[code])
-        if self.common[codes[0]]:
-            bits = np.bitwise_and.reduce([self._bitmap(code) for code in codes])
-            counts = np.add.reduceat(np.bitwise_count(bits), self.begins, dtype=np.int64)
-            return counts @ self.kinds
-        rows = self._rows(codes[0])
-        for code in codes[1:]:
-            if self.common[code]:
-                bits = self._bitmap(code)[rows >> 6] >> (rows & 63).astype(np.uint64)
-                rows = rows[(bits & np.uint64(1)).astype(bool)]
-            else:
-                rows = rows[np.isin(rows, self._rows(code), assume_unique=True)]
+        bitmaps = self.bitmap[codes]
+        rare = [self._rows(code) for code, k in zip(codes, bitmaps.tolist(), strict=True) if k < 0]
+        bitmaps = bitmaps[bitmaps >= 0]
+        if not rare:
+            bits = np.bitwise_and.reduce(self.bits[bitmaps])
+            return np.add.reduceat(np.bitwise_count(bits), self.begins, dtype=np.int64) @ self.kinds
+        rare.sort(key=len)
+        rows = rare[0]
+        for others in rare[1:]:
+            rows = rows[np.isin(rows, others, assume_unique=True)]
+        if len(bitmaps):
+            bits = np.bitwise_and.reduce(self.bits[bitmaps[:, None], rows >> 6]) >> (rows & 63).astype(np.uint64)
+            rows = rows[(bits & np.uint64(1)).astype(bool)]
         return self.amounts[rows].sum(axis=0)
 
 
 def sum_holders(rows: DataFrame, lists: DataFrame, row_id: str, amounts: list[str]) -> DataFrame:
     """For each distinct key list, the sums over all rows that hold every key of it.
 
-    ``rows`` has ``keys`` (distinct strings), the whole-numbered columns
-    ``amounts`` and an id, by which the rows are dealt; ``lists`` has ``wanted`` (distinct strings, in one order).
-    Returns ``wanted`` and the sums. An empty list is held by all rows; nulls are left out.
+    ``rows`` has ``keys``, the whole-numbered columns ``amounts`` and an id, by
+    which the rows are dealt; ``lists`` has ``wanted``. Both are texts of distinct
+    keys with a space between them. Returns ``wanted`` and the sums. An empty
+    list is held by all rows; nulls are left out.
     """
     lists = lists.select("wanted").where("wanted is not null").distinct()
     rows = rows.select(row_id, "keys", F.array(*[F.col(a).cast("long") for a in amounts]).alias("amounts"))
@@ -107,14 +108,14 @@ def sum_holders(rows: DataFrame, lists: DataFrame, row_id: str, amounts: list[st
         return F.pmod(F.xxhash64(column), F.lit(count)).cast("int")
 
     def answer(held: pa.Table, asked: pa.Table) -> pa.Table:
-        wanted = asked["wanted"].combine_chunks().cast(pa.list_(pa.string()))
+        wanted = asked["wanted"].combine_chunks()
         if not len(held) or not len(wanted):
             return pa.table({"wanted": wanted[:0], "sums": pa.array([], pa.list_(pa.int64()))})
         flat = held["amounts"].combine_chunks().flatten().to_numpy().reshape(len(held), -1)
-        bitmaps = KeyBitmaps(held["keys"].combine_chunks(), flat)
-        return pa.table({"wanted": wanted, "sums": pa.array([bitmaps.sums(keys) for keys in wanted.to_pylist()], pa.list_(pa.int64()))})
+        bitmaps = KeyBitmaps(pc.split_pattern(held["keys"].combine_chunks(), " "), flat)
+        return pa.table({"wanted": wanted, "sums": pa.array([bitmaps.sums(keys.split()) for keys in wanted.to_pylist()], pa.list_(pa.int64()))})
 
     left = rows.withColumn("block", dealt(row_id, blocks)).drop(row_id).withColumn("part", all_of(parts))
     right = lists.withColumn("part", dealt("wanted", parts)).withColumn("block", all_of(blocks))
-    cells = left.groupBy("block", "part").cogroup(right.groupBy("block", "part")).applyInArrow(answer, "wanted array<string>, sums array<long>")
+    cells = left.groupBy("block", "part").cogroup(right.groupBy("block", "part")).applyInArrow(answer, "wanted string, sums array<long>")
     return cells.groupBy("wanted").agg(*[F.sum(F.col("sums")[i]).alias(a) for i, a in enumerate(amounts)])

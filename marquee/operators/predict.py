@@ -131,8 +131,8 @@ class Matcher:
 
 
 def char_keys(text: Column) -> Column:
-    """The keys of a title that holds every character of ``text``."""
-    return F.array_sort(F.transform(F.filter(tx.code_points(text), lambda c: c != ""), lambda c: F.concat(F.lit("c"), c)))
+    """The keys of a title that holds every character of ``text``; a ``c`` alone stands for a space, as keys hold none."""
+    return F.array_sort(F.transform(F.filter(tx.code_points(text), lambda c: c != ""), lambda c: F.concat(F.lit("c"), F.replace(c, F.lit(" "), F.lit("")))))
 
 
 def word_keys(words: Column) -> Column:
@@ -145,6 +145,10 @@ def genre_keys(words: Column) -> Column:
     return F.transform(word_list_key(words), lambda w: F.concat(F.lit("g"), w))
 
 
+def key_text(*keys: Column) -> Column:
+    return F.array_join(F.concat(*keys), " ")
+
+
 class Supports:
     """How many movies match, by characters, title words and genre words of some requests."""
 
@@ -156,7 +160,7 @@ class Supports:
             F.collect_list(F.concat(F.lit("g"), "pattern")).alias("in_genres")
         )
         none = F.array().cast("array<string>")
-        keys = F.concat(char_keys(F.col("title")), F.coalesce("in_title", none), F.coalesce("in_genres", none))
+        keys = key_text(char_keys(F.col("title")), F.coalesce("in_title", none), F.coalesce("in_genres", none))
         rep = F.col("is_rep").cast("long")
         self.rows = materialize(
             m.tuple_rows().join(in_title, "movie_id", "left").join(in_genres, "genres", "left").select(
@@ -190,8 +194,8 @@ def compat_choice(s: Supports, req: DataFrame, offset: int = 0) -> DataFrame:
 
     def kinds(keys) -> Column:
         """Every word alone (``pos`` from 0), the first two words (-1) and all words (-2)."""
-        alone = F.transform(words, lambda w, i: F.struct(i.alias("pos"), keys(F.array(w)).alias("wanted")))
-        pair, whole = (F.struct(F.lit(p).alias("pos"), keys(ws).alias("wanted")) for p, ws in ((-1, first_two), (-2, words)))
+        alone = F.transform(words, lambda w, i: F.struct(i.alias("pos"), key_text(keys(F.array(w))).alias("wanted")))
+        pair, whole = (F.struct(F.lit(p).alias("pos"), key_text(keys(ws)).alias("wanted")) for p, ws in ((-1, first_two), (-2, words)))
         return F.explode(F.concat(alone, F.array(pair, whole))).alias("k")
 
     def by_chars(ws: Column) -> Column:
@@ -338,14 +342,14 @@ def corrected_choice(s: Supports, req: DataFrame, offset: int = 0) -> DataFrame:
         return F.transform(pos, lambda p: F.element_at(F.col("words"), p))
 
     def chosen(keys, prefix: str) -> DataFrame:
-        prefixes = req.select("request_id", F.explode(F.transform(F.sequence(F.lit(1), F.col("n")), lambda k: F.struct(k.alias("size"), keys(F.slice("words", 1, k)).alias("wanted")))).alias("k"))
+        prefixes = req.select("request_id", F.explode(F.transform(F.sequence(F.lit(1), F.col("n")), lambda k: F.struct(k.alias("size"), key_text(keys(F.slice("words", 1, k))).alias("wanted")))).alias("k"))
         prefixes = materialize(prefixes.select("request_id", "k.size", "k.wanted"))
         size = _with_support(prefixes, s.of(prefixes)).groupBy("request_id").agg(
             F.coalesce(F.max(F.when(F.col("sup") > offset, F.col("size"))), F.lit(1)).alias("size")
         )
         masks = F.expr("filter(sequence(1L, shiftleft(1L, n) - 1), m -> bit_count(m) = size)")
         subsets = req.select("request_id", "n", "words").join(size, "request_id").withColumn("mask", F.explode(masks))
-        subsets = materialize(subsets.select("request_id", "n", "mask", keys(pick(_positions("mask"))).alias("wanted")))
+        subsets = materialize(subsets.select("request_id", "n", "mask", key_text(keys(pick(_positions("mask")))).alias("wanted")))
         best = _with_support(subsets, s.of(subsets)).groupBy("request_id").agg(F.max(F.struct("sup", "mask", "n")).alias("best"))
         return best.select("request_id", _positions("best.mask", "best.n").alias(f"{prefix}_positions"), (F.col("best.sup") - offset).cast("bigint").alias(f"{prefix}_support"))
 
@@ -419,7 +423,7 @@ def predicted_ratings(s: Supports, req: DataFrame, choice: DataFrame) -> DataFra
     """
     chars, words, genres = char_keys(F.col("char_pattern")), word_keys(F.col("word_key")), genre_keys(F.col("gkey"))
     # from the narrowest set to the widest
-    sets = [F.concat(chars, words, genres), F.concat(chars, words), F.concat(chars, genres), chars]
+    sets = [key_text(chars, words, genres), key_text(chars, words), key_text(chars, genres), key_text(chars)]
     asked = choice.select("request_id", "char_pattern", "word_key").join(req, "request_id")
     own = ["own_tuples", "own_ratings"] if "own_tuples" in req.columns else []
     lists = materialize(asked.select("request_id", *own, F.posexplode(F.array(*sets)).alias("level", "wanted")))
@@ -437,6 +441,8 @@ def predicted_ratings(s: Supports, req: DataFrame, choice: DataFrame) -> DataFra
 
 def _answer(m: Matcher, req: DataFrame, mode: str, offset: int = 0) -> DataFrame:
     """Predictions for all requests; under ``corrected``, titles of more than 16 words get nulls."""
+    # each request makes long key lists, so the requests are spread over all cores first
+    req = materialize(spread_rows(req))
     s = Supports(m, req)
     short = req if mode == COMPAT else req.where(F.col("n") <= MAX_SUBSET_WORDS)
     answered = predicted_ratings(s, short, choose(s, short, mode, offset))
