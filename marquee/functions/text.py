@@ -19,7 +19,7 @@ FIELD_SEP = "::"
 _WHITESPACE_RUN = r"(?U)[\s\x{1c}-\x{1f}]+"
 
 # A plain base-10 integer, optionally signed.
-_PLAIN_INT = r"^[+-]?[0-9]+$"
+_PLAIN_INT = r"^[+-]?[0-9]+\z"
 
 # A base-10 integer with surrounding white space allowed.
 _PADDED_INT = r"^\s*[+-]?[0-9]+\s*$"
@@ -64,9 +64,6 @@ def year_text(raw_title: Column) -> Column:
     return F.substring(seg, F.lit(1), F.greatest(F.length(seg) - 1, F.lit(0)))
 
 
-FARTHEST = 1e17
-
-
 def plain_int(text: Column) -> Column:
     """The integer value of a plain base-10 integer text, else null."""
     return F.when(text.rlike(_PLAIN_INT), text.try_cast("int"))
@@ -82,14 +79,15 @@ def is_decimal(text: Column) -> Column:
     return F.coalesce(text.rlike(_DECIMAL), F.lit(False))
 
 
-def truncated_decimal(text: Column) -> Column:
+def truncated_decimal(text: Column, farthest: int) -> Column:
     """A decimal text cut toward zero, as a BIGINT; null when it is not a decimal.
 
-    Numbers beyond ``FARTHEST`` on either side count as that: scores made from
-    them fit a BIGINT, and movies keep their order.
+    Numbers beyond ``farthest`` on either side count as that.
     """
-    stripped = F.regexp_replace(text, r"(?U)^\s+|\s+$", "")
-    return F.when(is_decimal(text), F.greatest(F.least(stripped.cast("double"), F.lit(FARTHEST)), F.lit(-FARTHEST)).cast("bigint"))
+    whole = F.regexp_extract(text, r"(?U)^\s*([+-]?[0-9]*)", 1)
+    # a text without digits before the point is 0; one with too many for a decimal is far beyond the limit
+    number = F.when(whole.rlike("[0-9]"), F.coalesce(whole.try_cast("decimal(38,0)"), F.when(whole.startswith("-"), -farthest).otherwise(farthest))).otherwise(0)
+    return F.when(is_decimal(text), F.greatest(F.least(number, F.lit(farthest)), F.lit(-farthest)).cast("bigint"))
 
 
 def truncate(x: Column) -> Column:

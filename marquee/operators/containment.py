@@ -19,13 +19,19 @@ gram makes a large partition, which adaptive execution splits (skew join).
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions import text as tx
+from marquee.sources.tables import materialize
 
 MAX_GRAM = 3
 
+#: With more texts than this, a search for first matches begins with a share of them.
+FIRST_TEXTS = 1 << 16
+
 # Characters with a bit of their own in a text's character signature, in order:
 # the lower-case Latin letters, the digits and the space. Every other character
 # is hashed into one of the remaining bits.
@@ -131,8 +137,11 @@ class GramIndex:
     def store(self, path: str) -> "GramIndex":
         """Write the index under ``path`` and return it read back."""
         spark = self.texts.sparkSession
+        # in the order of the keys, so that a reader of the first ones skips the rest
         self.texts.write.mode("overwrite").parquet(f"{path}/texts")
-        written = GramIndex(spread_rows(spark.read.parquet(f"{path}/texts")))
+        texts = spark.read.parquet(f"{path}/texts")
+        parts = 4 * spark.sparkContext.defaultParallelism
+        written = GramIndex(texts.repartitionByRange(parts, "_key").sortWithinPartitions("_key"))
         written.postings.write.mode("overwrite").parquet(f"{path}/postings")
         GramIndex(written.texts, postings=spark.read.parquet(f"{path}/postings")).frequency.write.mode(
             "overwrite"
@@ -147,13 +156,15 @@ class GramIndex:
             frequency=spark.read.parquet(f"{path}/frequency"),
         )
 
-    def candidates(self, patterns: DataFrame, grams: Column) -> DataFrame:
+    def candidates(self, patterns: DataFrame, grams: Column, chars: Column | None = None) -> DataFrame:
         """``(pattern, _key)`` for the texts holding each pattern's rarest gram
         and every character of the pattern (by signature).
 
         ``grams`` is an array column over ``patterns`` of the grams any match
         must hold; a pattern with a gram the index lacks matches nothing.
+        ``chars`` is a text of the pattern's characters where the pattern is no text.
         """
+        chars = F.col("pattern") if chars is None else chars
         wanted = patterns.select("pattern", F.explode(grams).alias("gram"))
         chosen = (
             wanted.join(self.frequency, "gram", "left")
@@ -163,7 +174,7 @@ class GramIndex:
                 F.count_if(F.col("df").isNull()).alias("missing"),
             )
             .where(F.col("missing") == 0)
-            .select("pattern", "gram", char_signature(F.col("pattern")).alias("psig"), signature_is_exact(F.col("pattern")).alias("exact"))
+            .select("pattern", "gram", char_signature(chars).alias("psig"), signature_is_exact(chars).alias("exact"))
         )
         # The pattern table is small but each pattern walks the postings of its
         # gram, so it is spread over all cores rather than left in the one or two
@@ -181,6 +192,29 @@ def _everything(patterns: DataFrame, texts: DataFrame) -> DataFrame:
     return texts.select(F.lit("").alias("pattern"), "_key").join(empty, "pattern", "left_semi")
 
 
+def first_substring_matches(patterns: DataFrame, index: GramIndex) -> DataFrame:
+    """``(pattern, _key)`` for the first text by key that contains each pattern.
+
+    Patterns are first looked for among the first texts only, where the common
+    ones are found; the others go on among more texts, and last among all.
+    """
+    open_patterns = patterns.select("pattern").where(F.col("pattern").isNotNull()).distinct()
+    # a sample of bounded size tells which keys come first
+    n = index.texts.count()
+    drawn = index.texts.where(F.pmod(F.xxhash64("_key"), F.lit(max(1, n // 2000))) == 0).select("_key")
+    keys = sorted(row["_key"] for row in drawn.collect()) if n > FIRST_TEXTS else []
+    found = []
+    for share in (1024, 32):
+        if n // share > FIRST_TEXTS // 32 and len(keys) >= share:
+            last = F.lit(keys[len(keys) // share])
+            early = GramIndex(index.texts.where(F.col("_key") <= last), postings=index.postings.where(F.col("_key") <= last), frequency=index.frequency)
+            hits = materialize(substring_matches(open_patterns, early.texts, "_key", "_text", early).groupBy("pattern").agg(F.min("_key").alias("_key")))
+            found.append(hits)
+            open_patterns = materialize(open_patterns.join(hits, "pattern", "left_anti"))
+    found.append(substring_matches(open_patterns, index.texts, "_key", "_text", index).groupBy("pattern").agg(F.min("_key").alias("_key")))
+    return reduce(DataFrame.unionByName, found)
+
+
 def substring_matches(patterns: DataFrame, texts: DataFrame, key: str, text: str, index: GramIndex | None = None) -> DataFrame:
     """All ``(pattern, key)`` pairs where ``text`` contains ``pattern`` literally.
 
@@ -232,24 +266,14 @@ def all_words_matches(lists: DataFrame, texts: DataFrame, key: str, text: str, i
     """All ``(pattern, key)`` pairs where ``text`` contains every word of the
     array ``pattern`` (build it with ``word_list_key``).
 
-    Each list is driven by its rarest word: the texts containing that word are
-    found with the gram index and checked for the other words.
+    The rarest gram of all words together is looked up, so a common word in a
+    list costs nothing if another one is rare.
     """
     index = index or GramIndex(texts, key, text)
     pats = lists.select("pattern").where(F.col("pattern").isNotNull()).distinct()
-    words = pats.select("pattern", F.explode("pattern").alias("word"))
-    found = substring_matches(words.select(F.col("word").alias("pattern")), texts, "_key", "_text", index)
-    found = found.withColumnRenamed("pattern", "word")
-    support = found.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
-    chosen = (
-        words.join(support, "word", "left")
-        .groupBy("pattern")
-        .agg(F.min_by("word", F.col("df")).alias("word"), F.count_if(F.col("df").isNull()).alias("missing"))
-        .where(F.col("missing") == 0)
-        .select("pattern", "word")
-    )
+    grams = F.array_distinct(F.flatten(F.transform("pattern", pattern_grams)))
     checked = (
-        chosen.join(found, "word")
+        index.candidates(pats.where(F.size("pattern") > 0), grams, F.array_join("pattern", ""))
         .join(index.texts.select("_key", "_text"), "_key")
         .where(F.forall(F.col("pattern"), lambda w: F.contains(F.col("_text"), w)))
         .select("pattern", "_key")

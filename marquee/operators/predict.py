@@ -33,6 +33,8 @@ matched masks over the matching rows and a superset-sum over a bounded array of
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -541,18 +543,31 @@ def title_word_subsets(requests: DataFrame) -> DataFrame:
     return _subsets(req).drop("mask")
 
 
-def _subsets(req: DataFrame) -> DataFrame:
-    from pyspark.sql import Window
+#: How many ways there are to choose k of n words, at place 17 * n + k.
+_CHOICES = [math.comb(n, k) for n in range(MAX_SUBSET_WORDS + 1) for k in range(MAX_SUBSET_WORDS + 1)]
+
+
+def subset_number(positions: Column, n: Column) -> Column:
+    """The number of a subset among all of ``n`` words, by size and then by position list, from 1."""
 
-    full = F.expr("shiftleft(1L, n) - 1")
-    masks = req.select("request_id", "n", "words", F.explode(F.sequence(F.lit(1).cast("bigint"), full)).alias("mask"))
-    order = Window.partitionBy("request_id").orderBy(F.bit_count("mask"), F.col("mask").desc())
-    pos = _positions("mask")
-    return masks.select(
+    def ways(n: Column, k: Column) -> Column:
+        return F.element_at(F.lit(_CHOICES), n * (MAX_SUBSET_WORDS + 1) + k + 1)
+
+    size = F.size(positions)
+    up_to_size = F.aggregate(F.sequence(F.lit(1), size), F.lit(0), lambda total, k: total + ways(n, k))
+    # of each size, those that differ from this one first by a later position come after it
+    after = F.aggregate(F.transform(positions, lambda p, i: ways(n - p, size - i)), F.lit(0), lambda total, w: total + w)
+    return up_to_size - after
+
+
+def _subsets(req: DataFrame) -> DataFrame:
+    masks = req.select("request_id", "n", "words", F.explode(F.expr("sequence(1L, shiftleft(1L, n) - 1)")).alias("mask"))
+    placed = masks.withColumn("positions", _positions("mask"))
+    return placed.select(
         "request_id",
-        F.row_number().over(order).cast("int").alias("subset_no"),
-        pos.alias("positions"),
-        F.transform(pos, lambda p: F.element_at(F.col("words"), p)).alias("words"),
+        subset_number(F.col("positions"), F.col("n")).alias("subset_no"),
+        "positions",
+        F.transform("positions", lambda p: F.element_at(F.col("words"), p)).alias("words"),
         "mask",
     )
 

@@ -24,7 +24,7 @@ AUDIT_CUTOFF_EARLY = "2025-01-01 00:00:00"
 AUDIT_CUTOFF_LATE = "2026-01-01 00:00:00"
 
 #: Raised when the rules for building a catalog change, so that stored ones are built again.
-CATALOG_FORMAT = 1
+CATALOG_FORMAT = 2
 
 
 @dataclass(frozen=True)
