@@ -115,14 +115,21 @@ def _primed(wording: str) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters)
 
 
-def _wrapped_notice(text: str, words: list[re.Match], cue: int) -> dict | None:
-    """The notice of several lines around word number ``cue``: the wording that has most words in common, less those it misses."""
+def _possible_wordings(words: list[re.Match]) -> list[tuple]:
+    """The long wordings that a text has enough words for."""
+    have = Counter(w[0] for w in words)
+    return [w for w in _long_wordings() if (w[3] - have).total() <= int(MOST_MISSING * len(w[2]))]
+
+
+def _wrapped_notice(text: str, words: list[re.Match], free: int, cue: int, wordings: list[tuple]) -> dict | None:
+    """The notice of several lines around word number ``cue``: the wording that has most words in common, less those it misses.
+    Words before number ``free`` belong to notices found before."""
     best, most = None, 0
-    for license_id, wording, want, counts in _long_wordings():
+    for license_id, wording, want, counts in wordings:
         allowed = int(MOST_MISSING * len(want))
-        if len(want) <= most or len(words) < len(want) - allowed:
+        if len(want) <= most or len(words) - free < len(want) - allowed:
             continue
-        first = max(0, cue - len(want) - allowed)
+        first = max(free, cue - len(want) - allowed)
         near = [w[0] for w in words[first : cue + len(want) + allowed]]
         if (counts - Counter(near)).total() > allowed:
             continue
@@ -173,8 +180,9 @@ def find_licenses(text: str | None) -> list[dict]:
         if words is None:
             words = list(_WORD.finditer(text))
             ends = [w.end() for w in words]
+            wordings = _possible_wordings(words)
         free = bisect.bisect_right(ends, after)
-        notice = _wrapped_notice(text, words[free:], bisect.bisect_right(ends, cue.start()) - free)
+        notice = _wrapped_notice(text, words, free, bisect.bisect_right(ends, cue.start()), wordings)
         if notice:
             found.append(notice)
             after = notice["end"]

@@ -25,33 +25,28 @@ PARTS = 1024
 
 
 def schedule(weights: dict[str, float], blocks: dict[str, int]) -> Iterator[str]:
-    """The source of each slot, until all blocks are placed: of the released blocks, the one due earliest goes first."""
+    """The source of each slot, until all blocks are placed: of the released blocks, the one due earliest goes first.
+
+    Time passes faster when fewer sources are left to share the slots, so the
+    releases and deadlines of the others stay as they are when one runs out.
+    """
     left = {s: n for s, n in sorted(blocks.items()) if n > 0}
-    given, share = dict.fromkeys(left, 0), dict.fromkeys(left, 0.0)
-    while left:
-        total = math.fsum(weights[s] for s in left)
-        pace = {s: total / weights[s] for s in left}
-
-        def window(source: str) -> tuple[int, int, str]:
-            ahead = given[source] - share[source]
-            # rounded, so that a product just beside a whole number counts as that number
-            return math.floor(round(ahead * pace[source], 6)), math.ceil(round((ahead + 1) * pace[source], 6)), source
-
-        waiting, ready, slot = [window(s) for s in left], [], 0
-        heapq.heapify(waiting)
-        while True:
-            while waiting and (waiting[0][0] <= slot or not ready):
-                heapq.heappush(ready, heapq.heappop(waiting)[1:])
-            source = heapq.heappop(ready)[1]
-            yield source
-            slot += 1
-            given[source] += 1
-            if given[source] == left[source]:
-                break
-            heapq.heappush(waiting, window(source))
-        del left[source]
-        for s in left:
-            share[s] += slot / pace[s]
+    given = dict.fromkeys(left, 0)
+    total, least = math.fsum(weights[s] for s in left), min((weights[s] for s in left), default=0)
+    waiting, ready, now = [(0.0, s) for s in left], [], 0.0
+    while waiting or ready:
+        # a hair later, so that a release that rounding puts just behind this moment counts
+        while waiting and (waiting[0][0] <= now * (1 + 1e-12) or not ready):
+            source = heapq.heappop(waiting)[1]
+            heapq.heappush(ready, ((given[source] + 1) / weights[source], source))
+        source = heapq.heappop(ready)[1]
+        yield source
+        now += 1 / total
+        given[source] += 1
+        if given[source] < left[source]:
+            heapq.heappush(waiting, (given[source] / weights[source], source))
+        else:
+            total = max(total - weights[source], least)
 
 
 def tempered_weights(sizes: dict[str, int], power: float) -> dict[str, float]:
@@ -108,9 +103,10 @@ def order_by_mix(docs: DataFrame) -> DataFrame:
 
     Small sources are lifted as in ``tempered_mix``; no document is left out.
     """
+    whole = docs.select("doc_id", F.struct("*").alias("row"))
     places = tempered_mix(docs).select(F.col("doc_id").alias("mixed_doc_id"), "slot", "place").dropDuplicates(["mixed_doc_id"])
-    ordered = docs.join(places, docs["doc_id"].eqNullSafe(places["mixed_doc_id"]))
-    return ordered.repartitionByRange("slot").sortWithinPartitions("slot", "place").select(*[docs[c] for c in docs.columns])
+    ordered = whole.join(places, whole["doc_id"].eqNullSafe(places["mixed_doc_id"]))
+    return ordered.repartitionByRange("slot").sortWithinPartitions("slot", "place").select("row.*")
 
 
 def tempered_mix(docs: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,7 @@ from marquee.sources.tables import new_workspace, replace_table
 
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 2
-#: Words whose ids a task remembers; more are tokenized again.
+#: Words whose ids a task remembers. When there are more, the later half goes, as frequent words are met early.
 REMEMBERED_WORDS = 3 << 18
 TOKENIZER_FILE = "word_bpe_49k.json"
 
@@ -53,24 +54,31 @@ class WordTokenizer:
     """
 
     def __init__(self, definition: str, end: int = END_OF_DOCUMENT):
-        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer, self.whole = Tokenizer.from_str(definition), Tokenizer.from_str(definition)
+        # words are in lower case here, while special tokens stand only for themselves as they are written
         self.tokenizer.encode_special_tokens = True
+        self.special = [t["content"].encode() for t in json.loads(definition)["added_tokens"]]
         plain = json.loads(definition) | {"normalizer": None, "pre_tokenizer": {"type": "WhitespaceSplit"}, "added_tokens": []}
         self.vocabulary = Tokenizer.from_str(json.dumps(plain))
         self.break_id = self.tokenizer.encode(_BREAK.decode(), add_special_tokens=False).ids[0]
         self.letters = _byte_letters()
         self.end = end
-        self._forget()
+        self.index: dict[bytes, int] = {b" ": 0}  # the end of a text, as no word is a space
+        self.ids, self.starts = np.array([end], dtype=np.uint32), np.array([0, 1])
 
     def _forget(self) -> None:
-        self.index: dict[bytes, int] = {b" ": 0}  # the end of a text, as no word is a space
-        self.ids, self.starts = np.array([self.end], dtype=np.uint32), np.array([0, 1])
+        """Keep the words that were learned first."""
+        keep = REMEMBERED_WORDS // 2
+        self.index = dict(islice(self.index.items(), keep))
+        self.ids, self.starts = self.ids[: self.starts[keep]].copy(), self.starts[: keep + 1].copy()
 
     def _learn(self, words: list[bytes]) -> None:
         plain, pieces, others = [], [], []
         for word in words:
             letters = word.rstrip(b".,;:!?")
-            if letters.isalpha() or _LETTERS.fullmatch(letters.decode()):
+            if word[:1] == b" ":
+                others.append(word)
+            elif letters.isalpha() or _LETTERS.fullmatch(letters.decode()):
                 plain.append(word)
                 pieces.append(letters if letters == word else letters + b" " + word[len(letters) :])
             else:
@@ -79,6 +87,11 @@ class WordTokenizer:
         for start in range(0, len(plain), 2000):
             text = _BREAK.join([*pieces[start : start + 2000], b""]).decode("latin-1").translate(self.letters)
             self._add(self.vocabulary.encode(text, add_special_tokens=False).ids, ids, sizes)
+        special = [w for w in others if w.startswith(b" ")]
+        for text in special:
+            ids.append(np.array(self.whole.encode(text[1:].decode(), add_special_tokens=False).ids, dtype=np.uint32))
+            sizes.append([len(ids[-1])])
+        others = [w for w in others if not w.startswith(b" ")]
         whole = [w for w in others if b"\x00" not in w]
         for start in range(0, len(whole), 2000):
             self._add(self.tokenizer.encode(_BREAK.join([*whole[start : start + 2000], b""]).decode(), add_special_tokens=False).ids, ids, sizes)
@@ -86,7 +99,7 @@ class WordTokenizer:
         for word in rest:
             ids.append(np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, dtype=np.uint32))
             sizes.append([len(ids[-1])])
-        words = [*plain, *whole, *rest]
+        words = [*plain, *special, *whole, *rest]
         self.index.update(zip(words, range(len(self.index), len(self.index) + len(words)), strict=True))
         self.ids = np.concatenate(ids)
         self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(np.concatenate(sizes))])
@@ -104,7 +117,10 @@ class WordTokenizer:
             self._forget()
         words, ends = [], []
         for text in texts:
-            words += text.lower().split()
+            if any(token in text for token in self.special):
+                words.append(b" " + text)  # tokenized as a whole; no word begins with a space
+            else:
+                words += text.lower().split()
             words.append(b" ")
             ends.append(len(words))
         numbers = list(map(self.index.get, words))

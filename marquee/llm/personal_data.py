@@ -28,7 +28,8 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _LOGIN = re.compile(r"://[^\s/?#@]+@[^\s<>\"']+")
 _SCHEME_REST = re.compile(r"[^\s<>\"']+")
-_IDENTIFIER = re.compile(r"[ \t]*(?:no\.?|number|id)?[ \t]*[:=#]?[ \t]*[\"']?([A-Za-z0-9][A-Za-z0-9_-]{5,})", re.IGNORECASE)
+#: White space is never given back, as nothing behind it could take it; long runs would take very long otherwise.
+_IDENTIFIER = re.compile(r"[ \t]*+(?:no\.?|number|id)?[ \t]*+[:=#]?[ \t]*+[\"']?([A-Za-z0-9][A-Za-z0-9_-]{5,})", re.IGNORECASE)
 
 #: Schemes whose addresses name a person, and words that announce an identifier.
 PERSON_SCHEMES = ["mailto:", "tel:", "sip:", "skype:"]

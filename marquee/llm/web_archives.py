@@ -1,8 +1,8 @@
 """Web archives (WARC): writing pages as captures, and reading captures back whole.
 
-A capture is three records: the request, the response and metadata about it.
-Request and metadata name the response in ``WARC-Concurrent-To``; reading
-groups the records by that identifier into one nested row per capture. A page
+A capture is made of several records: the request, the response and metadata
+about it. Records name others of their capture in ``WARC-Concurrent-To``; reading
+follows these names and gathers the records into one nested row per capture. A page
 whose payload another page has already is written as a revisit of that page's
 response and holds no payload of its own.
 """
@@ -19,13 +19,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.llm.components import connected_components
+from marquee.sources.tables import materialize
+
 #: A file is read by one task from start to end, so its captures are limited; more files hold the rest.
 CAPTURES_PER_FILE = 10000
 BATCH_BYTES = 16 << 20
 _BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 
 RECORD_FIELDS = {
-    "capture": "string", "kind": "string", "record_id": "string", "uri": "string", "date": "string", "refers_to": "string",
+    "concurrent_to": "string", "kind": "string", "record_id": "string", "uri": "string", "date": "string", "refers_to": "string",
     "digest": "string", "http_header": "string", "payload": "binary", "payload_bytes": "long", "payload_digest": "string",
 }
 
@@ -95,7 +98,9 @@ def parse_records(archive: io.BufferedIOBase) -> Iterator[tuple[dict[str, str],
         header: dict[str, str] = {}
         while (line := archive.readline().rstrip(b"\r\n")):
             field, _, value = line.decode("utf-8", "replace").partition(":")
-            header[field.strip().lower()] = value.strip()
+            field, value = field.strip().lower(), value.strip()
+            # this field may occur several times, and its identifiers hold no spaces
+            header[field] = f"{header[field]} {value}" if field == "warc-concurrent-to" and field in header else value
         yield header, archive.read(int(header.get("content-length") or 0))
 
 
@@ -108,17 +113,15 @@ def _record_row(header: dict[str, str], block: bytes) -> tuple:
     digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
     declared = header.get("warc-payload-digest", "").removeprefix("sha1:")
     return (
-        header.get("warc-concurrent-to", record_id), kind, record_id, header.get("warc-target-uri"), header.get("warc-date"), header.get("warc-refers-to"),
+        header.get("warc-concurrent-to"), kind, record_id, header.get("warc-target-uri"), header.get("warc-date"), header.get("warc-refers-to"),
         declared or None, head, payload, len(payload), digest,
     )
 
 
-def read_captures(spark: SparkSession, path: str) -> DataFrame:
-    """One nested row per capture in the archives at ``path``: ``capture, request, response, metadata``.
+def read_records(spark: SparkSession, path: str) -> DataFrame:
+    """Every record in the archives at ``path``, with the fields ``RECORD_FIELDS``.
 
-    ``response.kind`` tells responses from revisits; a revisit has no payload
-    and names the response that holds it. Metadata is the record's text. A
-    record without companions is a capture of its own with nulls for the others.
+    ``concurrent_to`` lists the records that it names, with spaces between them.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,12 +144,52 @@ def read_captures(spark: SparkSession, path: str) -> DataFrame:
         if rows:
             yield batch_of(rows)
 
-    records = spark.read.format("binaryFile").load(path).select("content").mapInArrow(read, ", ".join(f"{n} {t}" for n, t in RECORD_FIELDS.items()))
+    return spark.read.format("binaryFile").load(path).select("content").mapInArrow(read, ", ".join(f"{n} {t}" for n, t in RECORD_FIELDS.items()))
+
+
+def capture_names(records: DataFrame) -> DataFrame:
+    """``record_id, capture`` for records that name others: the name of their common capture.
+
+    Mostly all records of a capture name one that names none, and that is the
+    capture's name. Only where names form chains are the linked records searched.
+    """
+    links = records.select("record_id", F.explode(F.split("concurrent_to", " ")).alias("other")).where("record_id <> other").distinct()
+    naming = links.groupBy("record_id").agg(F.count("*").alias("n"))
+    chained = links.join(naming.withColumnRenamed("record_id", "other").withColumnRenamed("n", "others_links"), "other", "left").join(naming, "record_id")
+    named = links.select(F.col("other").alias("record_id"), F.lit(True).alias("named")).distinct()
+    long = (F.col("n") > 1) | F.col("others_links").isNotNull() | F.col("named").isNotNull()
+    chained = materialize(chained.join(named, "record_id", "left").select("record_id", "other", long.alias("chained")))
+    simple = chained.where("not chained").select("record_id", F.col("other").alias("capture"))
+    long = chained.where("chained").select(F.col("record_id").alias("a"), F.col("other").alias("b"))
+    if long.isEmpty():
+        return simple
+    found = materialize(connected_components(long))
+    capture = found.select(F.col("node").alias("capture"), "component")
+    simple = simple.join(capture, "capture", "left").select("record_id", F.coalesce("component", "capture").alias("capture"))
+    return found.select(F.col("node").alias("record_id"), F.col("component").alias("capture")).unionByName(simple.join(found, simple["record_id"] == found["node"], "left_anti"))
+
+
+def gather_captures(records: DataFrame) -> DataFrame:
+    """One nested row per capture of some ``records``: ``capture, request, response, metadata``.
+
+    ``request`` and ``response`` are whole records (the first by name, should
+    there be several), and ``metadata`` lists all metadata records by name.
+    ``response.kind`` tells responses from revisits; a revisit has no payload and
+    names the response that holds it. A record without companions is a capture of
+    its own.
+    """
     parts = {"request": ["request"], "response": ["response", "revisit", "resource"], "metadata": ["metadata"]}
-    fields = [f for f in RECORD_FIELDS if f != "capture"]
-    gathered = [F.max(F.when(F.col("kind").isin(kinds), F.col(f))).alias(f"{part}_{f}") for part, kinds in parts.items() for f in fields]
-    nested = [F.struct(*[F.col(f"{part}_{f}").alias(f) for f in fields]).alias(part) for part in parts]
-    return records.groupBy("capture").agg(*gathered).select("capture", *nested)
+    fields = F.struct("record_id", *[c for c in records.columns if c not in ("record_id", "concurrent_to")])
+    of = {part: F.when(F.col("kind").isin(kinds), fields) for part, kinds in parts.items()}
+    named = records.join(capture_names(records.select("record_id", "concurrent_to")), "record_id", "left").withColumn("capture", F.coalesce("capture", "record_id"))
+    return named.groupBy("capture").agg(
+        F.min(of["request"]).alias("request"), F.min(of["response"]).alias("response"), F.array_sort(F.collect_list(of["metadata"])).alias("metadata")
+    )
+
+
+def read_captures(spark: SparkSession, path: str) -> DataFrame:
+    """The captures in the archives at ``path``, as ``gather_captures`` gives them."""
+    return gather_captures(read_records(spark, path))
 
 
 def archived_pages(pages: DataFrame, path: str) -> DataFrame:
@@ -157,9 +200,13 @@ def archived_pages(pages: DataFrame, path: str) -> DataFrame:
     """
     write_archives(pages, path)
     response = F.col("response")
+    # the report needs no payload but that of the metadata
+    records = materialize(read_records(pages.sparkSession, path).select(
+        "record_id", "concurrent_to", "kind", "refers_to", "payload_bytes", "payload_digest", F.when(F.col("kind") == "metadata", F.col("payload")).alias("payload")
+    ))
     kind = pages.schema["page_id"].dataType
-    page_id = F.nullif(F.regexp_extract(F.decode("metadata.payload", "UTF-8"), r"page_id: (.*)", 1), F.lit("")).cast(kind)
-    captures = read_captures(pages.sparkSession, path).select(
+    page_id = F.nullif(F.regexp_extract(F.decode(F.get("metadata", F.lit(0))["payload"], "UTF-8"), r"page_id: (.*)", 1), F.lit("")).cast(kind)
+    captures = gather_captures(records).select(
         page_id.alias("page_id"), response["record_id"].alias("record_id"), response["kind"].alias("record_type"),
         response["refers_to"].alias("target"), response["payload_bytes"].alias("payload_bytes"), response["payload_digest"].alias("payload_digest"),
     )

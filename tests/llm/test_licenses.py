@@ -41,3 +41,8 @@ def test_odd_and_empty_tables(spark, odd_rows):
     notice = spark.createDataFrame([(500, "Licensed under CC BY 4.0.")], "doc_id long, text string")
     assert [r.license for r in scan_licenses(odd_rows.select("doc_id", "text").union(notice)).collect()] == ["CC-BY-4.0"]
     assert scan_licenses(odd_rows.limit(0)).count() == 0
+
+
+def test_very_many_license_lines():
+    text = "Some code. See the license of part 7 for more.\n" * 20000
+    assert find_licenses(text + "Licensed under the MIT License.\n")[-1]["license"] == "MIT"

@@ -1,10 +1,12 @@
 import os
+import random
 import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
 from tokenizers import Tokenizer
 
+from marquee.llm import packing
 from marquee.llm.mixing import mix_sources, order_by_mix, schedule
 from marquee.llm.packing import pack_documents
 
@@ -27,6 +29,13 @@ def test_sources_that_run_out_leave_their_slots_to_the_others():
     assert abs(order[20:420].count("b") - 200) <= 2
 
 
+def test_very_many_sources():
+    """Each runs out after a few blocks."""
+    sources = {f"s{i}": 1 + i % 5 for i in range(100000)}
+    order = list(schedule({s: float(n) for s, n in sources.items()}, sources))
+    assert Counter(order) == sources
+
+
 def test_mix_places_every_document_once(spark, documents, odd_rows):
     weights = {"s1": 3.0, "s2": 1.0, "s3": 1.0, "s0": 1.0, "": 1.0}
     rows = mix_sources(documents, weights=weights, block_bytes=500).collect()
@@ -38,6 +47,8 @@ def test_mix_places_every_document_once(spark, documents, odd_rows):
     inside = defaultdict(int)
     for r in rows:
         inside[r.source, r.block] += r.n_bytes
+    clashing = documents.withColumn("place", documents["n_chars"]).withColumn("slot", documents["lang"])
+    assert sorted(order_by_mix(clashing).collect(), key=str) == sorted(clashing.collect(), key=str)
     ordered = order_by_mix(odd_rows)
     assert ordered.columns == odd_rows.columns and ordered.count() == odd_rows.count()
     assert mix_sources(odd_rows.limit(0)).count() == 0
@@ -73,3 +84,18 @@ def test_pieces_cover_each_document_and_fill_the_sequences(documents, odd_rows,
         assert at == 4096 or sequence == max(used)
     assert pack_documents(odd_rows).count() >= odd_rows.count()
     assert pack_documents(odd_rows.limit(0)).count() == 0
+
+
+def test_special_tokens_and_forgotten_words(monkeypatch):
+    """Random texts with both special tokens, and a tokenizer that remembers few words."""
+    monkeypatch.setattr(packing, "REMEMBERED_WORDS", 40)
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        definition = file.read()
+    plain, words = Tokenizer.from_str(definition), packing.WordTokenizer(definition)
+    rng = random.Random(8)
+    parts = ["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "end", "The", " ", "  ", "\n", "né,", "a1!", "x\x00y", "漢", "words.", "Don't"]
+    for _ in range(60):
+        texts = ["".join(rng.choices(parts[rng.choice([0, 2]) :], k=rng.randrange(12))) + f" w{rng.randrange(999)}" for _ in range(5)]
+        ids, at = words.encode([t.encode() for t in texts])
+        for text, a, b in zip(texts, at[:-1], at[1:], strict=True):
+            assert ids[a:b].tolist() == [*plain.encode(text, add_special_tokens=False).ids, 2], text

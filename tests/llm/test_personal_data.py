@@ -57,3 +57,7 @@ def test_report_and_odd_tables(documents, odd_rows, texts):
     clean = redact_documents(odd_rows)
     assert clean.columns == odd_rows.columns and clean.where("text is null").count() == odd_rows.where("text is null").count()
     assert len(KINDS) == 6
+
+
+def test_long_runs_of_spaces_take_no_time():
+    assert find_personal_data("token" + " " * 100000 + "!" + " token" + " \t" * 50000 + ": abc12345")["account"]

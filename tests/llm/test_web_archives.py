@@ -27,7 +27,26 @@ def test_pages_come_back_byte_for_byte(spark):
     captures = read_captures(spark, path).collect()
     payloads = sorted(bytes(c.response.payload) for c in captures if c.response.kind == "response")
     assert payloads == sorted({h.encode() for h in by_payload})
-    assert all(c.request.kind == "request" and c.metadata.kind == "metadata" for c in captures)
+    assert all(c.request.kind == "request" and [m.kind for m in c.metadata] == ["metadata"] for c in captures)
+
+
+def test_archives_of_other_tools(spark, tmp_path):
+    """Made-up captures whose records name each other in other ways."""
+
+    def record(kind, name, *others, body=b"x"):
+        lines = ["WARC/1.0", f"WARC-Type: {kind}", f"WARC-Record-ID: <urn:{name}>", *[f"WARC-Concurrent-To: <urn:{o}>" for o in others], f"Content-Length: {len(body)}"]
+        return "\r\n".join(lines).encode() + b"\r\n\r\n" + body + b"\r\n\r\n"
+
+    chain = [record("response", "b1", "b2"), record("request", "b2"), record("metadata", "b3", "b1", body=b"one"), record("metadata", "b0", "b1", body=b"two")]
+    several = [record("request", "c1"), record("response", "c2"), record("metadata", "c3", "c1", "c2")]
+    alone = [record("warcinfo", "d1"), record("response", "e1")]
+    (tmp_path / "x.warc").write_bytes(b"".join([*chain, *several, *alone]))
+    found = sorted(
+        ((c.request and c.request.record_id), (c.response and c.response.record_id), [(m.record_id, bytes(m.payload)) for m in c.metadata])
+        for c in read_captures(spark, str(tmp_path)).collect() if c.capture != "<urn:d1>" and c.request
+    )
+    assert found == [("<urn:b2>", "<urn:b1>", [("<urn:b0>", b"two"), ("<urn:b3>", b"one")]), ("<urn:c1>", "<urn:c2>", [("<urn:c3>", b"x")])]
+    assert {c.capture for c in read_captures(spark, str(tmp_path)).collect() if not c.request} == {"<urn:d1>", "<urn:e1>"}
 
 
 def test_empty_table(spark):
