@@ -14,56 +14,57 @@ import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import islice
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from marquee.llm.text_arrays import CHUNK_BYTES, text_buffer
+from marquee.llm.language_model import split_words
+from marquee.llm.text_arrays import text_buffer
 from marquee.sources.tables import new_workspace, replace_table
 
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 2
 #: Words whose ids a task remembers. When there are more, the later half goes, as frequent words are met early.
 REMEMBERED_WORDS = 3 << 18
+#: Bytes of text that are tokenized together; a longer text is never cut.
+TEXT_BYTES = 1 << 23
 TOKENIZER_FILE = "word_bpe_49k.json"
 
 
-_LETTERS = re.compile("[a-zà-öø-ÿ]+")
-_BREAK = b" \x00 "
+_PLAIN = re.compile("([a-zà-öø-ÿ]+)([.,;:!?]*)")
 
 
 def _byte_letters() -> dict[int, str]:
     """The letters that byte-level vocabularies use for bytes: printable ones stand for themselves, the others
-    follow from 256 on. A space stays, as it divides words here."""
+    follow from 256 on. Space and line break stay, as they divide words here."""
     printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
     others = iter(range(256, 512))
-    return {b: chr(b) if b in printable else chr(next(others)) for b in range(256)} | {32: " "}
+    return {b: chr(b) if b in printable else chr(next(others)) for b in range(256)} | {32: " ", 10: "\n"}
 
 
 class WordTokenizer:
     """Token ids of whole texts for a byte-level tokenizer that lowers case and never joins across white space.
 
     Each different word is tokenized once and its ids are remembered. Words of
-    plain letters need no normalizing and go through the vocabulary many at a
-    time, with a break between them; all others take the whole tokenizer.
+    plain letters need no normalizing and go straight to the vocabulary; all
+    others take the whole tokenizer.
     """
 
     def __init__(self, definition: str, end: int = END_OF_DOCUMENT):
         self.tokenizer, self.whole = Tokenizer.from_str(definition), Tokenizer.from_str(definition)
         # words are in lower case here, while special tokens stand only for themselves as they are written
         self.tokenizer.encode_special_tokens = True
-        self.special = [t["content"].encode() for t in json.loads(definition)["added_tokens"]]
+        self.special = [t["content"] for t in json.loads(definition)["added_tokens"]]
         plain = json.loads(definition) | {"normalizer": None, "pre_tokenizer": {"type": "WhitespaceSplit"}, "added_tokens": []}
         self.vocabulary = Tokenizer.from_str(json.dumps(plain))
-        self.break_id = self.tokenizer.encode(_BREAK.decode(), add_special_tokens=False).ids[0]
         self.letters = _byte_letters()
-        self.end = end
-        self.index: dict[bytes, int] = {b" ": 0}  # the end of a text, as no word is a space
+        self.index: dict[str, int] = {"": 0}  # the end of a text, as no word is empty
         self.ids, self.starts = np.array([end], dtype=np.uint32), np.array([0, 1])
 
     def _forget(self) -> None:
@@ -72,66 +73,55 @@ class WordTokenizer:
         self.index = dict(islice(self.index.items(), keep))
         self.ids, self.starts = self.ids[: self.starts[keep]].copy(), self.starts[: keep + 1].copy()
 
-    def _learn(self, words: list[bytes]) -> None:
-        plain, pieces, others = [], [], []
+    def _learn(self, words: list[str]) -> None:
+        plain, pieces, special, others = [], [], [], []
         for word in words:
-            letters = word.rstrip(b".,;:!?")
-            if word[:1] == b" ":
-                others.append(word)
-            elif letters.isalpha() or _LETTERS.fullmatch(letters.decode()):
+            if match := _PLAIN.fullmatch(word):
                 plain.append(word)
-                pieces.append(letters if letters == word else letters + b" " + word[len(letters) :])
+                pieces.append(f"{match[1]} {match[2]}" if match[2] else word)
             else:
-                others.append(word)
-        ids, sizes = [self.ids], []
-        for start in range(0, len(plain), 2000):
-            text = _BREAK.join([*pieces[start : start + 2000], b""]).decode("latin-1").translate(self.letters)
-            self._add(self.vocabulary.encode(text, add_special_tokens=False).ids, ids, sizes)
-        special = [w for w in others if w.startswith(b" ")]
-        for text in special:
-            ids.append(np.array(self.whole.encode(text[1:].decode(), add_special_tokens=False).ids, dtype=np.uint32))
-            sizes.append([len(ids[-1])])
-        others = [w for w in others if not w.startswith(b" ")]
-        whole = [w for w in others if b"\x00" not in w]
-        for start in range(0, len(whole), 2000):
-            self._add(self.tokenizer.encode(_BREAK.join([*whole[start : start + 2000], b""]).decode(), add_special_tokens=False).ids, ids, sizes)
-        rest = [w for w in others if b"\x00" in w]
-        for word in rest:
-            ids.append(np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, dtype=np.uint32))
-            sizes.append([len(ids[-1])])
-        words = [*plain, *special, *whole, *rest]
+                (special if word[0] == " " else others).append(word)
+        pieces = "\n".join(pieces).encode().decode("latin-1").translate(self.letters).split("\n") if pieces else []
+        found = [
+            *self.vocabulary.encode_batch_fast(pieces, add_special_tokens=False),
+            *self.tokenizer.encode_batch_fast(others, add_special_tokens=False),
+            *self.whole.encode_batch_fast([text[1:] for text in special], add_special_tokens=False),
+        ]
+        ids = [f.ids for f in found]
+        words = [*plain, *others, *special]
         self.index.update(zip(words, range(len(self.index), len(self.index) + len(words)), strict=True))
-        self.ids = np.concatenate(ids)
-        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(np.concatenate(sizes))])
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(ids), dtype=np.uint32)])
+        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(np.fromiter(map(len, ids), dtype=np.int64, count=len(ids)))])
 
-    def _add(self, found: list[int], ids: list[np.ndarray], sizes: list[np.ndarray]) -> None:
-        """Divide the ids of many words at the breaks."""
-        found = np.array(found, dtype=np.uint32)
-        breaks = found == self.break_id
-        sizes.append(np.diff(np.flatnonzero(breaks), prepend=-1) - 1)
-        ids.append(found[~breaks])
+    def _words(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """All words, and where each text's words end. A text with special tokens is one word that begins with a space."""
+        if not any(pc.any(pc.match_substring(texts, token)).as_py() for token in self.special):
+            return split_words(texts)
+        lists = [[" " + t] if any(token in t for token in self.special) else split_words(pa.array([t]))[0].to_pylist() for t in texts.to_pylist()]
+        return pa.array(list(chain.from_iterable(lists)), pa.string()), np.cumsum([len(words) for words in lists])
 
-    def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in one array, each text's followed by the end id, and where each text begins."""
         if len(self.index) > REMEMBERED_WORDS:
             self._forget()
-        words, ends = [], []
-        for text in texts:
-            if any(token in text for token in self.special):
-                words.append(b" " + text)  # tokenized as a whole; no word begins with a space
-            else:
-                words += text.lower().split()
-            words.append(b" ")
-            ends.append(len(words))
-        numbers = list(map(self.index.get, words))
+        texts = texts.fill_null("")
+        words, ends = self._words(texts)
+        encoded = words.dictionary_encode()
+        different = encoded.dictionary.to_pylist()
+        numbers = list(map(self.index.get, different))
         if None in numbers:
-            self._learn(list(dict.fromkeys(w for w, n in zip(words, numbers, strict=True) if n is None)))
-            numbers = list(map(self.index.get, words))
-        numbers = np.array(numbers, dtype=np.int64)
-        first, sizes = self.starts[numbers], np.diff(self.starts)[numbers]
+            self._learn([w for w, n in zip(different, numbers, strict=True) if n is None])
+            numbers = [self.index[w] if n is None else n for w, n in zip(different, numbers, strict=True)]
+        # a 0 after each text stands for its end
+        stops = ends + np.arange(1, len(ends) + 1)
+        all_numbers = np.zeros(len(words) + len(ends), dtype=np.int64)
+        inside = np.ones(len(all_numbers), dtype=bool)
+        inside[stops - 1] = False
+        all_numbers[inside] = np.array(numbers, dtype=np.int64)[encoded.indices.to_numpy()]
+        first, sizes = self.starts[all_numbers], np.diff(self.starts)[all_numbers]
         until = np.cumsum(sizes)
         ids = self.ids[np.repeat(first - until + sizes, sizes) + np.arange(until[-1] if len(until) else 0)]
-        return ids, np.concatenate([[0], until[np.array(ends, dtype=np.int64) - 1]]) if ends else np.zeros(1, np.int64)
+        return ids, np.concatenate([[0], until[stops - 1]])
 
 
 @lru_cache(maxsize=1)
@@ -152,12 +142,11 @@ def tokenize(docs: DataFrame, tokenizer_dir: str) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, task, made = _word_tokenizer(definition.value), TaskContext.get().partitionId(), 0
         for batch in batches:
-            data, offsets = text_buffer(batch.column(1))
-            raw = memoryview(data)
+            _, offsets = text_buffer(batch.column(1))
             first = 0
             while first < len(batch):
-                last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + CHUNK_BYTES, side="right")) - 1)
-                ids, at = words.encode([bytes(raw[offsets[i] : offsets[i + 1]]) for i in range(first, last)])
+                last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + TEXT_BYTES, side="right")) - 1)
+                ids, at = words.encode(batch.column(1).slice(first, last - first))
                 column = pa.Array.from_buffers(
                     pa.large_binary(), last - first, [None, pa.py_buffer((at * 4).astype(np.int64)), pa.py_buffer(ids.astype("<u4"))]
                 ).cast(pa.binary())

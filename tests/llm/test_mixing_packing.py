@@ -4,6 +4,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from marquee.llm import packing
@@ -96,6 +97,6 @@ def test_special_tokens_and_forgotten_words(monkeypatch):
     parts = ["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "end", "The", " ", "  ", "\n", "né,", "a1!", "x\x00y", "漢", "words.", "Don't"]
     for _ in range(60):
         texts = ["".join(rng.choices(parts[rng.choice([0, 2]) :], k=rng.randrange(12))) + f" w{rng.randrange(999)}" for _ in range(5)]
-        ids, at = words.encode([t.encode() for t in texts])
+        ids, at = words.encode(pa.array(texts))
         for text, a, b in zip(texts, at[:-1], at[1:], strict=True):
             assert ids[a:b].tolist() == [*plain.encode(text, add_special_tokens=False).ids, 2], text
