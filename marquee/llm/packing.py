@@ -33,7 +33,7 @@ END_OF_DOCUMENT = 2
 #: Words whose ids a task remembers. When there are more, the later half goes, as frequent words are met early.
 REMEMBERED_WORDS = 3 << 18
 #: Bytes of text that are tokenized together; a longer text is never cut.
-TEXT_BYTES = 1 << 23
+TEXT_BYTES = 1 << 22
 TOKENIZER_FILE = "word_bpe_49k.json"
 
 
@@ -114,13 +114,16 @@ class WordTokenizer:
             numbers = [self.index[w] if n is None else n for w, n in zip(different, numbers, strict=True)]
         # a 0 after each text stands for its end
         stops = ends + np.arange(1, len(ends) + 1)
-        all_numbers = np.zeros(len(words) + len(ends), dtype=np.int64)
+        all_numbers = np.zeros(len(words) + len(ends), dtype=np.int32)
         inside = np.ones(len(all_numbers), dtype=bool)
         inside[stops - 1] = False
-        all_numbers[inside] = np.array(numbers, dtype=np.int64)[encoded.indices.to_numpy()]
-        first, sizes = self.starts[all_numbers], np.diff(self.starts)[all_numbers]
+        all_numbers[inside] = np.array(numbers, dtype=np.int32)[encoded.indices.to_numpy()]
+        del words, encoded, different, numbers, inside
+        sizes = np.diff(self.starts)[all_numbers]
         until = np.cumsum(sizes)
-        ids = self.ids[np.repeat(first - until + sizes, sizes) + np.arange(until[-1] if len(until) else 0)]
+        place = np.repeat(self.starts[all_numbers] + sizes - until, sizes)
+        place += np.arange(len(place))
+        ids = self.ids[place]
         return ids, np.concatenate([[0], until[stops - 1]])
 
 
