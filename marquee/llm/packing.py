@@ -82,12 +82,11 @@ class WordTokenizer:
             else:
                 (special if word[0] == " " else others).append(word)
         pieces = "\n".join(pieces).encode().decode("latin-1").translate(self.letters).split("\n") if pieces else []
-        found = [
-            *self.vocabulary.encode_batch_fast(pieces, add_special_tokens=False),
-            *self.tokenizer.encode_batch_fast(others, add_special_tokens=False),
-            *self.whole.encode_batch_fast([text[1:] for text in special], add_special_tokens=False),
-        ]
-        ids = [f.ids for f in found]
+        ids = []
+        for tokenizer, texts in ((self.vocabulary, pieces), (self.tokenizer, others), (self.whole, [text[1:] for text in special])):
+            # what the tokenizer returns takes much room, so only the ids are kept
+            for start in range(0, len(texts), 4096):
+                ids += [found.ids for found in tokenizer.encode_batch_fast(texts[start : start + 4096], add_special_tokens=False)]
         words = [*plain, *others, *special]
         self.index.update(zip(words, range(len(self.index), len(self.index) + len(words)), strict=True))
         self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(ids), dtype=np.uint32)])
