@@ -8,18 +8,20 @@ place. These anchors, about one in 35 bytes, lead equal strings to each other:
    sends one row from each task.
 2. Anchors meet by hash. Equal surroundings make the later ones repeats. Anchors
    with one text around them everywhere are done.
-3. Where the surroundings differ, their bytes are gathered into shards. A suffix
-   array with common prefixes finds the strings that a shard holds twice. An anchor
-   with more surroundings than a shard takes is dealt over several; each names the
-   first place of every string it holds, and the earliest of these is the first of all.
-4. Each document gets its repeated stretches and is cut.
+3. Where the surroundings differ, their bytes are gathered by anchor. An anchor with
+   very many of them is made longer: a 100-byte string around 32 bytes holds at least
+   34 more on one side, so each surrounding is dealt once by those before the anchor
+   and once by those after it. Equal halves are settled as in step 2, and groups that
+   are still large are dealt again, by 17 more bytes, and so on.
+4. A suffix array with common prefixes over whole groups finds the strings that occur twice.
+5. Each document gets its repeated stretches and is cut.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -33,9 +35,12 @@ from marquee.sources.tables import new_workspace, replace_table
 MATCH = 100
 ANCHOR = 32
 AROUND = 2 * MATCH - ANCHOR
+#: Places where a 100-byte string around an anchor can start.
+STARTS = MATCH - ANCHOR + 1
 #: Anchors that a task holds before it settles those that are equal.
 HELD_ANCHORS = 1 << 21
-SHARD_ROWS = 8192
+#: Different surroundings that one suffix array takes.
+GROUP_ROWS = 8192
 
 
 def _sliding(values: np.ndarray, size: int, pick) -> np.ndarray:
@@ -48,11 +53,11 @@ def _sliding(values: np.ndarray, size: int, pick) -> np.ndarray:
 
 
 def anchors(chunk: TextChunk) -> tuple[np.ndarray, ...]:
-    """For each anchor: text number, first and last start of a 100-byte string around it, its hash, and
-    the hash of all bytes around it."""
-    n, window = len(chunk.data), MATCH - ANCHOR + 1
+    """For each anchor: text number, first and last start of a 100-byte string around it, how many starts
+    the text's beginning cuts off, its hash, and the hash of all bytes around it."""
+    n, window = len(chunk.data), STARTS
     if n < MATCH:
-        return tuple(np.zeros(0, dtype=t) for t in (np.int64, np.int64, np.int64, np.uint64, np.uint64))
+        return tuple(np.zeros(0, dtype=t) for t in (np.int64, np.int64, np.int64, np.int64, np.uint64, np.uint64))
     starts = np.arange(n - ANCHOR + 1)
     key = chunk.range_hash(starts, starts + ANCHOR) | np.uint64(1)
     least = _sliding(key, window, np.minimum)
@@ -64,7 +69,7 @@ def anchors(chunk: TextChunk) -> tuple[np.ndarray, ...]:
     low = np.maximum(places - (MATCH - ANCHOR), chunk.offsets[owner])
     high = np.minimum(places, chunk.offsets[owner + 1] - MATCH)
     around = mix(chunk.range_hash(low, high + MATCH) + (places - low).astype(np.uint64))
-    return owner, low - chunk.offsets[owner], high - chunk.offsets[owner], key[places], around
+    return owner, low - chunk.offsets[owner], high - chunk.offsets[owner], low - places + STARTS - 1, key[places], around
 
 
 def merged(rows: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -81,7 +86,7 @@ def merged(rows: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndar
 
 
 def _batch(names: str, *columns: np.ndarray) -> pa.RecordBatch:
-    places = {"low": np.int32, "high": np.int32}
+    places = {"low": np.int32, "high": np.int32, "skip": np.int32}
     arrays = [pa.array(c.astype(places.get(n, c.dtype), copy=False)) for n, c in zip(names.split(), columns, strict=True)]
     return pa.RecordBatch.from_arrays(arrays, names.split())
 
@@ -91,7 +96,7 @@ def _send_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     held: list[tuple[np.ndarray, ...]] = []
 
     def settle() -> Iterator[pa.RecordBatch]:
-        row, low, high, key, around = (np.concatenate(c) for c in zip(*held, strict=True))
+        row, low, high, skip, key, around = (np.concatenate(c) for c in zip(*held, strict=True))
         held.clear()
         both = key ^ mix(around)
         order = np.lexsort((low, row, both))
@@ -100,10 +105,11 @@ def _send_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         done = merged(row[later], low[later], high[later])
         scattered = mix(done[0].astype(np.uint64) * np.uint64(31) + done[1].astype(np.uint64))
         none = np.zeros(len(scattered), dtype=np.int64)
-        for settled, columns in ((True, (scattered.view(np.int64), none, *done)), (False, (key[first].view(np.int64), around[first].view(np.int64), row[first], low[first], high[first]))):
+        unsettled = (key[first].view(np.int64), around[first].view(np.int64), row[first], low[first], high[first], skip[first])
+        for settled, columns in ((True, (scattered.view(np.int64), none, *done, none)), (False, unsettled)):
             for start in range(0, len(columns[0]), 1 << 17):
                 part = [c[start : start + (1 << 17)] for c in columns]
-                yield _batch("settled key around row low high", np.full(len(part[0]), settled), *part)
+                yield _batch("settled key around row low high skip", np.full(len(part[0]), settled), *part)
 
     count = 0
     for batch in batches:
@@ -127,10 +133,10 @@ def _compare_surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
     anchor has other surroundings too; nothing else is held.
     """
     last = None  # (key, around) of the row before
-    waiting = None  # (key, row, low, high, whether another of its key came before)
+    waiting = None  # (key, row, low, high, skip, whether another of its key came before)
     for batch in batches:
         settled = batch.column(0).to_numpy(zero_copy_only=False)
-        key, around, row, low, high = (batch.column(k).to_numpy()[~settled] for k in range(1, 6))
+        key, around, row, low, high, skip = (batch.column(k).to_numpy()[~settled] for k in range(1, 7))
         again = np.zeros(len(key), dtype=bool)
         again[1:] = (key[1:] == key[:-1]) & (around[1:] == around[:-1])
         if len(key) and last is not None:
@@ -138,19 +144,27 @@ def _compare_surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
         if len(key):
             last = (key[-1], around[-1])
         out = [[batch.column(k).to_numpy()[settled] for k in (3, 4, 5)], [c[again] for c in (row, low, high)]]
-        yield _batch("row low high key", *(np.concatenate(c) for c in zip(*out, strict=True)), np.zeros(sum(len(o[0]) for o in out), dtype=np.int64))
-        first = [c[~again] for c in (key, row, low, high)]
+        none = np.zeros(sum(len(o[0]) for o in out), dtype=np.int64)
+        yield _batch("row low high skip key", *(np.concatenate(c) for c in zip(*out, strict=True)), none, none)
+        first = [c[~again] for c in (key, row, low, high, skip)]
         if not len(first[0]):
             continue
         if waiting is not None:
             first = [np.append(np.array([w], dtype=c.dtype), c) for w, c in zip(waiting, first, strict=False)]
         same = first[0][1:] == first[0][:-1]
-        before = np.append(waiting is not None and waiting[4], same)
+        before = np.append(waiting is not None and waiting[5], same)
         look = before[:-1] | same
-        yield _batch("row low high key", *(c[:-1][look] for c in (*first[1:], first[0])))
+        yield _batch("row low high skip key", *(c[:-1][look] for c in (*first[1:], first[0])))
         waiting = (*(c[-1] for c in first), bool(before[-1]))
-    if waiting is not None and waiting[4]:
-        yield _batch("row low high key", *(np.array([w], dtype=t) for w, t in zip((*waiting[1:4], waiting[0]), (np.int64, np.int32, np.int32, np.int64), strict=True)))
+    if waiting is not None and waiting[5]:
+        yield _batch("row low high skip key", *(np.array([w], dtype=np.int64) for w in (*waiting[1:5], waiting[0])))
+
+
+def _pieces(data: np.ndarray, begin: np.ndarray, size: np.ndarray) -> pa.Array:
+    """The byte strings that begin at ``begin`` and have ``size`` bytes."""
+    ends = np.concatenate([[0], np.cumsum(size)])
+    joined = data[np.repeat(begin - ends[:-1], size) + np.arange(ends[-1])]
+    return pa.Array.from_buffers(pa.binary(), len(size), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(joined)])
 
 
 def _cut_surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -159,20 +173,35 @@ def _cut_surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         data, offsets = text_buffer(batch.column(1))
         places = batch.column(2)
         owner = np.repeat(np.arange(len(batch)), places.value_lengths().to_numpy(zero_copy_only=False))
-        key, low, high, shard = (places.flatten().field(k).to_numpy() for k in range(4))
+        key, low, high, skip = (places.flatten().field(k).to_numpy() for k in range(4))
         rows = batch.column(0).to_numpy()[owner]
         for start in range(0, len(key), 1 << 15):
             part = slice(start, start + (1 << 15))
-            begin, size = offsets[owner[part]] + low[part], high[part] - low[part] + MATCH
-            ends = np.concatenate([[0], np.cumsum(size)])
-            joined = data[np.repeat(begin - ends[:-1], size) + np.arange(ends[-1])]
-            text = pa.Array.from_buffers(pa.binary(), len(size), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(joined)])
-            yield pa.RecordBatch.from_arrays([pa.array(key[part]), pa.array(shard[part]), pa.array(rows[part]), pa.array(low[part]), text], ["key", "shard", "row", "low", "text"])
+            text = _pieces(data, offsets[owner[part]] + low[part], high[part] - low[part] + MATCH)
+            yield pa.RecordBatch.from_arrays([*(pa.array(c[part]) for c in (key, rows, low, skip)), text], ["key", "row", "low", "skip", "text"])
 
 
-def _compare_strings(rows: np.ndarray, low: np.ndarray, texts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ...]:
-    """For every 100-byte string of some surroundings: its flat position, row and start, whether it
-    occurs earlier among them, and whether it stands for its first place."""
+def _halve(batches: Iterator[pa.RecordBatch], starts: int) -> Iterator[pa.RecordBatch]:
+    """Surroundings of ``starts`` possible starts as two of half as many, each with the bytes that all its strings share as key."""
+    half = (starts + 1) // 2
+    for batch in batches:
+        row, low, skip = (batch.column(k).to_numpy().astype(np.int64) for k in range(3))
+        data, offsets = text_buffer(batch.column(3))
+        chunk = TextChunk(data, offsets)
+        for begin in (0, starts - half):
+            first = np.maximum(skip, begin)
+            last = np.minimum(skip + np.diff(offsets) - MATCH, begin + half - 1)
+            some = np.flatnonzero(first <= last)
+            first, last, origin = first[some], last[some], (offsets[:-1] - skip)[some]
+            key = chunk.range_hash(origin + begin + half - 1, origin + begin + MATCH) | np.uint64(1)
+            around = mix(chunk.range_hash(origin + first, origin + last + MATCH) + (first - begin).astype(np.uint64))
+            numbers = (key.view(np.int64), around.view(np.int64), row[some], (low - skip)[some] + first, first - begin)
+            text = _pieces(data, origin + first, last - first + MATCH)
+            yield pa.RecordBatch.from_arrays([*_batch("key around row low skip", *numbers).columns, text], ["key", "around", "row", "low", "skip", "text"])
+
+
+def _repeated_strings(rows: np.ndarray, low: np.ndarray, texts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Row and start of every 100-byte string of some surroundings that occurs earlier among them."""
     order = suffix_order(texts, lengths, MATCH)
     same = common_prefixes(texts, lengths, order, MATCH) >= MATCH
     column, text = order % AROUND, order // AROUND
@@ -182,50 +211,62 @@ def _compare_strings(rows: np.ndarray, low: np.ndarray, texts: np.ndarray, lengt
     by_place = np.lexsort((start, row, group))
     new = np.append(True, group[by_place[1:]] != group[by_place[:-1]])
     source = by_place[np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))]
-    repeated, first = np.zeros((2, len(group)), dtype=bool)
-    repeated[by_place] = (row[by_place] != row[source]) | (start[by_place] != start[source])
-    first[by_place] = new
-    return order[whole], row, start, repeated, first
+    later = (row[by_place] != row[source]) | (start[by_place] != start[source])
+    return row[by_place[later]], start[by_place[later]]
 
 
-def _search_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From surroundings sorted by anchor and shard, the ranges of strings that occur earlier in them
-    (key 0), and the first place of each string of an anchor that has several shards."""
+def _search_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From surroundings sorted by anchor, the ranges of strings that occur earlier around the same anchor.
+
+    Whole groups share a suffix array, up to ``GROUP_ROWS`` surroundings or one group.
+    """
     held: pa.Table | None = None
 
-    def search(table: pa.Table) -> Iterator[pa.RecordBatch]:
+    def search(table: pa.Table) -> pa.RecordBatch:
         table = table.combine_chunks()
-        keys, shards, rows, low = (table[c].to_numpy() for c in ("key", "shard", "row", "low"))
         data, offsets = text_buffer(table["text"].chunk(0))
         lengths = np.diff(offsets)
-        texts = np.zeros((len(keys), AROUND), dtype=np.uint8)
+        texts = np.zeros((len(lengths), AROUND), dtype=np.uint8)
         texts[np.arange(AROUND) < lengths[:, None]] = data[offsets[0] : offsets[-1]]
-        position, row, start, repeated, first = _compare_strings(rows, low, texts, lengths)
-        found = merged(row[repeated], start[repeated], start[repeated])
-        none = np.zeros(len(found[0]), dtype=np.int64)
-        yield _batch("row low high key string", *found, none, none)
-        first &= shards[position // AROUND] >= 0
-        if first.any():
-            position, row, start = position[first], row[first], start[first]
-            flat = TextChunk(texts.reshape(-1), np.array([0, texts.size]))
-            string = flat.range_hash(position, position + MATCH).view(np.int64)
-            for at in range(0, len(row), 1 << 17):
-                part = slice(at, at + (1 << 17))
-                yield _batch("row low high key string", row[part], start[part], start[part], keys[position[part] // AROUND], string[part])
+        row, start = _repeated_strings(table["row"].to_numpy(), table["low"].to_numpy(), texts, lengths)
+        return _batch("row low high", *merged(row, start, start))
 
     for batch in batches:
         table = pa.Table.from_batches([batch])
         held = table if held is None else pa.concat_tables([held, table])
-        while len(held) > SHARD_ROWS:
-            key, shard = held["key"].to_numpy(), held["shard"].to_numpy()
-            begins = np.flatnonzero((key[1:] != key[:-1]) | (shard[1:] != shard[:-1])) + 1
+        while len(held) > GROUP_ROWS:
+            key = held["key"].to_numpy()
+            begins = np.flatnonzero(key[1:] != key[:-1]) + 1
             if not len(begins):
                 break
-            cut = int(begins[max(0, np.searchsorted(begins, SHARD_ROWS, side="right") - 1)])
-            yield from search(held.slice(0, cut))
+            cut = int(begins[max(0, np.searchsorted(begins, GROUP_ROWS, side="right") - 1)])
+            yield search(held.slice(0, cut))
             held = held.slice(cut)
     if held is not None and len(held):
-        yield from search(held)
+        yield search(held)
+
+
+def _deal_large_groups(around: DataFrame, group_rows: int) -> tuple[list[DataFrame], list[DataFrame]]:
+    """Surroundings in groups of at most ``group_rows``, and the ranges found to be repeated on the way.
+
+    At most seven turns: then the key is a whole 100-byte string, and each has one row.
+    """
+    spark, starts = around.sparkSession, STARTS
+    groups, repeated = [], []
+    while True:
+        counts = around.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") > group_rows).select("key")
+        large = replace_table(counts, new_workspace(spark, "large_groups"))
+        if large.isEmpty():
+            return [*groups, around], repeated
+        groups.append(around.join(large, "key", "left_anti"))
+        source = around.join(large, "key", "left_semi").select("row", "low", "skip", "text")
+        halves = replace_table(source.mapInArrow(partial(_halve, starts=starts), "key long, around long, row long, low int, skip int, text binary"), new_workspace(spark, "halves"))
+        first = halves.groupBy("key", "around").agg(F.min(F.struct("row", "low", "skip", "text")).alias("first"))
+        around = replace_table(first.select("key", "around", "first.*"), new_workspace(spark, "surroundings"))
+        place = around.select("key", "around", F.struct("row", "low").alias("first"))
+        later = halves.join(place, ["key", "around"]).where(F.struct("row", "low") != F.col("first"))
+        repeated.append(later.select("row", "low", (F.col("low") + F.length("text") - MATCH).alias("high")))
+        starts = (starts + 1) // 2
 
 
 def _number_rows(docs: DataFrame) -> DataFrame:
@@ -238,30 +279,22 @@ def _number_rows(docs: DataFrame) -> DataFrame:
     return replace_table(ordered.withColumn("row", F.monotonically_increasing_id()), new_workspace(docs.sparkSession, "numbered"))
 
 
-def repeated_ranges(texts: DataFrame, shard_rows: int = SHARD_ROWS) -> DataFrame:
+def repeated_ranges(texts: DataFrame, group_rows: int = GROUP_ROWS) -> DataFrame:
     """Ranges of starts (inclusive) of 100-byte strings of ``texts`` (``row, text``) that occur earlier.
 
-    An anchor with more than ``shard_rows`` different surroundings is dealt over several tasks.
+    No task compares more than ``group_rows`` different surroundings of one anchor.
     """
     spark = texts.sparkSession
-    sent = texts.select("row", "text").mapInArrow(_send_anchors, "settled boolean, key long, around long, row long, low int, high int")
+    sent = texts.select("row", "text").mapInArrow(_send_anchors, "settled boolean, key long, around long, row long, low int, high int, skip int")
     met = sent.repartition("key").sortWithinPartitions("key", "around", "row", "low")
-    compared = replace_table(met.mapInArrow(_compare_surroundings, "row long, low int, high int, key long"), new_workspace(spark, "anchors"))
+    compared = replace_table(met.mapInArrow(_compare_surroundings, "row long, low int, high int, skip int, key long"), new_workspace(spark, "anchors"))
     # keys are odd numbers, so 0 marks the ranges that are known to be repeated
-    unclear = compared.where("key <> 0")
-    # half full on average, so that chance does not overfill a shard
-    many = unclear.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") > shard_rows).select("key", F.ceil(2 * F.col("n") / shard_rows).alias("shards"))
-    shard = F.coalesce(F.pmod(F.xxhash64("row", "low"), F.col("shards")), F.lit(-1)).cast("int")
-    dealt = unclear.join(F.broadcast(many), "key", "left").withColumn("shard", shard)
-    places = dealt.groupBy("row").agg(F.collect_list(F.struct("key", "low", "high", "shard")).alias("places"))
-    around = texts.select("row", "text").join(places, "row").select("row", "text", "places").mapInArrow(_cut_surroundings, "key long, shard int, row long, low int, text binary")
-    met_again = around.repartition("key", "shard").sortWithinPartitions("key", "shard", "row", "low")
-    searched = replace_table(met_again.mapInArrow(_search_shards, "row long, low int, high int, key long, string long"), new_workspace(spark, "strings"))
-    strings = searched.where("key <> 0")
-    earliest = strings.groupBy("key", "string").agg(F.min(F.struct("row", "low")).alias("earliest"), F.count("*").alias("n")).where("n > 1").drop("n")
-    later = strings.join(earliest, ["key", "string"]).where(F.struct("row", "low") != F.col("earliest"))
-    parts = [compared.where("key = 0"), searched.where("key = 0"), later]
-    return reduce(DataFrame.union, [p.select("row", "low", "high") for p in parts])
+    places = compared.where("key <> 0").groupBy("row").agg(F.collect_list(F.struct("key", "low", "high", "skip")).alias("places"))
+    cut = texts.select("row", "text").join(places, "row").select("row", "text", "places").mapInArrow(_cut_surroundings, "key long, row long, low int, skip int, text binary")
+    groups, repeated = _deal_large_groups(replace_table(cut, new_workspace(spark, "surroundings")), group_rows)
+    around = reduce(DataFrame.union, [g.select("key", "row", "low", "text") for g in groups])
+    searched = around.repartition("key").sortWithinPartitions("key", "row", "low").mapInArrow(_search_groups, "row long, low int, high int")
+    return reduce(DataFrame.union, [compared.where("key = 0").select("row", "low", "high"), searched, *repeated])
 
 
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:

@@ -52,7 +52,7 @@ def starts_of_ranges(rows):
     return {(r.row, start) for r in rows for start in range(r.low, r.high + 1)}
 
 
-def test_one_anchor_dealt_over_many_shards(spark):
+def test_one_anchor_with_many_surroundings(spark):
     """A phrase amid much different text, some of it repeated, and runs of one sign with overlapping anchors."""
     rng = random.Random(9)
     phrase = prose(1, 30)[:60]
@@ -67,32 +67,55 @@ def test_one_anchor_dealt_over_many_shards(spark):
                 want.add((row, start))
             seen.add(data[start : start + 100])
     source = spark.createDataFrame(list(enumerate(texts)), "row long, text string").repartition(6)
-    assert starts_of_ranges(rp.repeated_ranges(source, shard_rows=7).collect()) == want != set()
+    assert starts_of_ranges(rp.repeated_ranges(source, group_rows=7).collect()) == want != set()
     assert starts_of_ranges(rp.repeated_ranges(source).collect()) == want
 
 
 def test_no_task_gets_all_surroundings_of_one_anchor(spark, monkeypatch):
     sizes = spark.sparkContext.accumulator(0)
-    search = rp._search_shards
+    search = rp._search_groups
 
     def counted(batches):
         held = list(batches)
-        groups = Counter(pair for b in held for pair in zip(b["key"].to_pylist(), b["shard"].to_pylist(), strict=True))
+        groups = Counter(key for b in held for key in b["key"].to_pylist())
         sizes.add(sum(n > 40 for n in groups.values()))
         yield from search(iter(held))
 
-    monkeypatch.setattr(rp, "_search_shards", counted)
+    monkeypatch.setattr(rp, "_search_groups", counted)
     phrase = prose(1, 30)[:60]
     source = spark.createDataFrame([(i, prose(1000 + i, 40) + phrase + prose(5000 + i, 40)) for i in range(400)], "row long, text string")
-    assert rp.repeated_ranges(source, shard_rows=40).count() == 0
+    assert rp.repeated_ranges(source, group_rows=40).count() == 0
     assert sizes.value == 0
 
 
 def test_overlapping_anchors_of_one_text_do_not_repeat_each_other(spark):
-    """Surroundings that overlap in one text share strings at the same place, also across shards."""
+    """Surroundings that overlap in one text share strings at the same place, also when dealt by their halves."""
     text = prose(3, 30) + "-" * 69 + prose(4, 30)
     source = spark.createDataFrame([(5, text), (6, prose(7, 30) + "-" * 69 + prose(8, 30))], "row long, text string")
-    assert rp.repeated_ranges(source, shard_rows=1).collect() == []
+    assert rp.repeated_ranges(source, group_rows=1).collect() == []
+
+
+def test_rows_follow_the_number_of_surroundings(spark, monkeypatch):
+    """A long phrase amid different text, in some texts repeated with its surroundings: few rows for each text."""
+    sent = spark.sparkContext.accumulator(0)
+    halve = rp._halve
+
+    def counted(batches, starts):
+        for batch in halve(batches, starts):
+            sent.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr(rp, "_halve", counted)
+    phrase, rows = prose(1, 60)[:160], {}
+    for n in (200, 800):
+        sent.value = 0
+        data = [(i, prose(1000 + i, 40) + phrase + prose(5000 + i, 40)) for i in range(n)]
+        found = rp.repeated_ranges(spark.createDataFrame(data, "row long, text string"), group_rows=20).collect()
+        size = len(phrase.encode())
+        places = {(i, len(data[i][1].encode().split(phrase.encode())[0]) + k) for i in range(1, n) for k in range(size - 99)}
+        assert places <= starts_of_ranges(found)
+        rows[n] = sent.value
+    assert 0 < rows[800] < 5 * rows[200]
 
 
 def test_suffix_order_and_prefixes():
