@@ -1,8 +1,9 @@
 """Fingerprints that stay alike when a text is edited: digests of its most improbable byte windows.
 
-Each window of 64 bytes is ranked by its collision entropy, measured by how many
-of its bytes recur shortly after. The window with the fewest recurrences in its
-neighbourhood is a feature. Features go into a chain of Bloom filters of 2048
+Each window of 64 bytes is ranked by how rare its entropy is over all documents.
+The window with the rarest entropy in its neighbourhood is a feature; nearly
+uniform windows, such as rules of dashes, come last, as they say little about a
+text. Features go into a chain of Bloom filters of 2048
 bits, 160 to a filter, and two chains are compared by the bits they share
 beyond what chance would give.
 """
@@ -18,11 +19,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.text_arrays import CHUNK_BYTES, TextChunk, mix, whole_windows
+from marquee.llm.text_arrays import CHUNK_BYTES, TextChunk, chunks, mix, whole_windows
 
 WINDOW = 64
 NEIGHBOURS = 32
-LOOK_AHEAD = 15
+#: Steps between no entropy and that of 64 different bytes.
+LEVELS = 1000
+#: Windows of less entropy are ranked behind all others.
+PLAIN_LEVEL = 100
 FILTER_BITS = 2048
 FILTER_FEATURES = 160
 BITS_PER_FEATURE = 5
@@ -30,22 +34,59 @@ BITS_PER_FEATURE = 5
 RANGES_PER_PARTITION = 4
 
 
-def _improbable_windows(chunk: TextChunk) -> np.ndarray:
-    """Starts of the windows that no neighbour beats; a window never leaves its text."""
-    data = chunk.data
+_COUNTS = np.arange(WINDOW + 1)
+#: c * log2(c) as whole numbers, so that a running sum over windows stays exact.
+_COUNT_WEIGHT = np.rint(_COUNTS * np.log2(np.maximum(_COUNTS, 1)) * (1 << 20)).astype(np.int64)
+_FULL_WEIGHT = int(_COUNT_WEIGHT[WINDOW])
+
+
+def entropy_levels(data: np.ndarray) -> np.ndarray:
+    """Entropy of the bytes of every window, from 0 (all equal) to ``LEVELS`` (all different).
+
+    A window's entropy follows from the one before: one byte enters, one leaves,
+    and each changes only the count of its own value.
+    """
     if len(data) < WINDOW:
         return np.zeros(0, dtype=np.int64)
-    recurs = np.zeros(len(data), dtype=np.uint8)
-    for gap in range(1, LOOK_AHEAD + 1):
-        recurs[:-gap] += data[:-gap] == data[gap:]
-    # the last bytes of a text must not look into the next one
-    for back in range(1, LOOK_AHEAD + 1):
-        ends = chunk.offsets[1:] - back
-        recurs[ends[ends >= 0]] = 0
-    total = np.zeros(len(data) + 1, dtype=np.int64)
-    np.cumsum(recurs, out=total[1:])
-    starts = np.arange(len(data) - WINDOW + 1)
-    key = ((total[WINDOW:] - total[:-WINDOW]) << 32).astype(np.uint64) | chunk.range_hash(starts, starts + WINDOW) >> np.uint64(32)
+    ahead, behind = np.zeros((2, len(data)), dtype=np.uint8)
+    for gap in range(1, WINDOW):
+        same = (data[:-gap] == data[gap:]).view(np.uint8)
+        ahead[:-gap] += same
+        behind[gap:] += same
+    step = np.diff(_COUNT_WEIGHT)
+    entered = np.cumsum(step[behind])[WINDOW - 1 :]
+    entered[1:] -= np.cumsum(step[ahead[: len(entered) - 1]])
+    return LEVELS - entered * LEVELS // _FULL_WEIGHT
+
+
+def level_ranks(docs: DataFrame) -> np.ndarray:
+    """The rank of each entropy level, the rarest over all windows of all texts first."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(LEVELS + 1, dtype=np.int64)
+        for batch in batches:
+            for chunk in chunks(batch.column(0)):
+                levels = entropy_levels(chunk.data)
+                total += np.bincount(levels[whole_windows(chunk.offsets, WINDOW)], minlength=LEVELS + 1)
+        found = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], ["level", "n"])
+
+    counted = docs.select(F.col("text").cast("string")).mapInArrow(count, "level long, n long").groupBy("level").agg(F.sum("n").alias("n"))
+    seen = np.zeros(LEVELS + 1, dtype=np.int64)
+    for row in counted.collect():  # at most one row for each level
+        seen[row.level] = row.n
+    levels = np.arange(LEVELS + 1)
+    ranks = np.empty(LEVELS + 1, dtype=np.uint64)
+    ranks[np.lexsort((levels, seen, levels < PLAIN_LEVEL))] = levels
+    return ranks
+
+
+def improbable_windows(chunk: TextChunk, ranks: np.ndarray) -> np.ndarray:
+    """Starts of the windows that no neighbour beats; a window never leaves its text."""
+    if len(chunk.data) < WINDOW:
+        return np.zeros(0, dtype=np.int64)
+    starts = np.arange(len(chunk.data) - WINDOW + 1)
+    key = ranks[entropy_levels(chunk.data)] << np.uint64(32) | chunk.range_hash(starts, starts + WINDOW) >> np.uint64(32)
     key[~whole_windows(chunk.offsets, WINDOW)] = np.uint64(2**64 - 1)
     least = np.full(len(key) + 2 * NEIGHBOURS, np.uint64(2**64 - 1))
     least[NEIGHBOURS:-NEIGHBOURS] = key
@@ -55,7 +96,7 @@ def _improbable_windows(chunk: TextChunk) -> np.ndarray:
     return np.flatnonzero((key == least) & (key != np.uint64(2**64 - 1)))
 
 
-def bloom_chains(texts: list[bytes]) -> list[np.ndarray]:
+def bloom_chains(texts: list[bytes], ranks: np.ndarray) -> list[np.ndarray]:
     """Each text's filters as rows of bytes. Texts shorter than a window are one feature as a whole;
     an empty text has no filter."""
     chains, first = [], 0
@@ -66,7 +107,7 @@ def bloom_chains(texts: list[bytes]) -> list[np.ndarray]:
             last += 1
         offsets = np.concatenate([[0], np.cumsum([len(t) for t in texts[first:last]])])
         chunk = TextChunk(np.frombuffer(b"".join(texts[first:last]), dtype=np.uint8), offsets)
-        starts = _improbable_windows(chunk)
+        starts = improbable_windows(chunk, ranks)
         ends = starts + WINDOW
         short = np.flatnonzero((np.diff(offsets) > 0) & (np.diff(offsets) < WINDOW))
         starts, ends = np.concatenate([starts, offsets[short]]), np.concatenate([ends, offsets[short + 1]])
@@ -139,7 +180,9 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
     The edited copy has its later half replaced by the beginning of the next
     document by id. Null texts count as empty; repeated ids follow each other;
     a row with a null id that no other follows is edited with an empty text.
+    Fingerprints of different corpora have different ranks and can't be compared.
     """
+    ranks = level_ranks(docs)
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: tuple | None = None  # range, id, text and filters of the row whose next one is still to come
@@ -147,7 +190,7 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
         def finish(pairs: list[tuple]) -> pa.RecordBatch:
             edited = [edited_text(text, other[2] if other else "").encode() for (_, _, text, _), other in pairs]
             rows = []
-            for (_, doc_id, text, own), (_, other), raw, chain in zip([p[0] for p in pairs], pairs, edited, bloom_chains(edited), strict=True):
+            for (_, doc_id, text, own), (_, other), raw, chain in zip([p[0] for p in pairs], pairs, edited, bloom_chains(edited, ranks), strict=True):
                 after = other[3] if other else own[:0]
                 codes = [base64.b64encode(x.tobytes()).decode() for x in (own, chain)]
                 rows.append((doc_id, len(text), hashlib.sha256(raw).hexdigest(), *codes, likeness(own, chain), likeness(own, after)))
@@ -160,7 +203,7 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
             for start in range(0, len(batch), 1000):
                 part = batch.slice(start, 1000)
                 texts = [t or "" for t in part.column(3).to_pylist()]
-                chains = bloom_chains([t.encode() for t in texts])
+                chains = bloom_chains([t.encode() for t in texts], ranks)
                 pairs = []
                 for id_range, follows, doc_id, text, chain in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), part.column(2).to_pylist(), texts, chains, strict=True):
                     row = (id_range, doc_id, text, chain)
