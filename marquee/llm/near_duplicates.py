@@ -296,4 +296,11 @@ def keep_one_of_each_group(docs: DataFrame, words: int = 5) -> DataFrame:
     Of rows that repeat a document id, the one with the smallest text stays.
     """
     kept = near_duplicates(docs, words=words).where("kept").select(F.col("doc_id").alias("near_duplicates_kept_id")).distinct()
-    return docs.join(kept, docs["doc_id"].cast("long").eqNullSafe(F.col("near_duplicates_kept_id")), "left_semi")
+    staying = docs.join(kept, docs["doc_id"].cast("long").eqNullSafe(kept["near_duplicates_kept_id"]), "left_semi")
+    repeated = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    if repeated.isEmpty():
+        return staying
+    repeated = materialize(repeated)
+    smallest = F.min_by(F.struct(*docs.columns), F.coalesce(F.col("text").cast("string"), F.lit("")))
+    one_each = staying.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(smallest.alias("smallest_row"))
+    return staying.join(repeated, "doc_id", "left_anti").select(*docs.columns).union(one_each.select("smallest_row.*"))

@@ -277,7 +277,9 @@ def judge_quality(docs: DataFrame, text: str = "text", lang: str = "lang", stats
 
 def keep_good_documents(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that the quality rules keep, with the columns they came with."""
-    return judge_quality(docs).where("quality_kept").select(*docs.columns)
+    names = {c: f"column_{k}" for k, c in enumerate(docs.columns)}  # input columns may be named like the verdict's
+    judged = judge_quality(docs.toDF(*names.values()), names["text"], names["lang"])
+    return judged.where("quality_kept").select(*names.values()).toDF(*docs.columns)
 
 
 def quality_verdicts(docs: DataFrame) -> DataFrame:
