@@ -13,7 +13,8 @@ place. These anchors, about one in 35 bytes, lead equal strings to each other:
    34 more on one side, so each surrounding is dealt once by those before the anchor
    and once by those after it. Equal halves are settled as in step 2, and groups that
    are still large are dealt again, by 17 more bytes, and so on.
-4. A suffix array with common prefixes over whole groups finds the strings that occur twice.
+4. Surroundings that share no long stretch at the same distance from the anchor are left out.
+   A suffix array with common prefixes over whole groups of the others finds the strings that occur twice.
 5. Each document gets its repeated stretches and is cut.
 """
 
@@ -41,6 +42,8 @@ STARTS = MATCH - ANCHOR + 1
 HELD_ANCHORS = 1 << 21
 #: Different surroundings that one suffix array takes.
 GROUP_ROWS = 8192
+#: Neighbouring starts whose strings are looked for by the bytes that they all hold.
+STEP = 8
 
 
 def _sliding(values: np.ndarray, size: int, pick) -> np.ndarray:
@@ -215,15 +218,37 @@ def _repeated_strings(rows: np.ndarray, low: np.ndarray, texts: np.ndarray, leng
     return row[by_place[later]], start[by_place[later]]
 
 
+def _may_repeat(key: np.ndarray, skip: np.ndarray, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Whether surroundings may share a 100-byte string with others of their anchor.
+
+    Equal strings start equally far from the anchor. Those of ``STEP`` neighbouring
+    starts all hold the bytes from the last start to the first one's end.
+    """
+    chunk = TextChunk(data[offsets[0] : offsets[-1]], offsets - offsets[0])
+    origin, size = chunk.offsets[:-1] - skip, skip + np.diff(offsets)
+    shared = np.zeros(len(key), dtype=bool)
+    for begin in range(0, STARTS, STEP):
+        first, last = np.maximum(skip, begin), np.minimum(size - MATCH, begin + STEP - 1)
+        some = np.flatnonzero(first <= last)
+        stretch = chunk.range_hash(origin[some] + begin + STEP - 1, origin[some] + begin + MATCH) ^ mix(key[some].view(np.uint64))
+        order = np.argsort(stretch)
+        same = stretch[order[1:]] == stretch[order[:-1]]
+        shared[some[order[1:][same]]] = True
+        shared[some[order[:-1][same]]] = True
+    return shared
+
+
 def _search_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """From surroundings sorted by anchor, the ranges of strings that occur earlier around the same anchor.
 
     Whole groups share a suffix array, up to ``GROUP_ROWS`` surroundings or one group.
     """
     held: pa.Table | None = None
+    kept: list[pa.Table] = []
 
-    def search(table: pa.Table) -> pa.RecordBatch:
-        table = table.combine_chunks()
+    def search() -> pa.RecordBatch:
+        table = pa.concat_tables(kept).combine_chunks()
+        kept.clear()
         data, offsets = text_buffer(table["text"].chunk(0))
         lengths = np.diff(offsets)
         texts = np.zeros((len(lengths), AROUND), dtype=np.uint8)
@@ -231,6 +256,14 @@ def _search_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         row, start = _repeated_strings(table["row"].to_numpy(), table["low"].to_numpy(), texts, lengths)
         return _batch("row low high", *merged(row, start, start))
 
+    def keep(table: pa.Table) -> Iterator[pa.RecordBatch]:
+        table = table.combine_chunks()
+        table = table.filter(pa.array(_may_repeat(table["key"].to_numpy(), table["skip"].to_numpy().astype(np.int64), *text_buffer(table["text"].chunk(0)))))
+        if kept and sum(map(len, kept)) + len(table) > GROUP_ROWS:
+            yield search()
+        if len(table):
+            kept.append(table)
+
     for batch in batches:
         table = pa.Table.from_batches([batch])
         held = table if held is None else pa.concat_tables([held, table])
@@ -240,10 +273,12 @@ def _search_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             if not len(begins):
                 break
             cut = int(begins[max(0, np.searchsorted(begins, GROUP_ROWS, side="right") - 1)])
-            yield search(held.slice(0, cut))
+            yield from keep(held.slice(0, cut))
             held = held.slice(cut)
     if held is not None and len(held):
-        yield search(held)
+        yield from keep(held)
+    if kept:
+        yield search()
 
 
 def _deal_large_groups(around: DataFrame, group_rows: int) -> tuple[list[DataFrame], list[DataFrame]]:
@@ -292,7 +327,7 @@ def repeated_ranges(texts: DataFrame, group_rows: int = GROUP_ROWS) -> DataFrame
     places = compared.where("key <> 0").groupBy("row").agg(F.collect_list(F.struct("key", "low", "high", "skip")).alias("places"))
     cut = texts.select("row", "text").join(places, "row").select("row", "text", "places").mapInArrow(_cut_surroundings, "key long, row long, low int, skip int, text binary")
     groups, repeated = _deal_large_groups(replace_table(cut, new_workspace(spark, "surroundings")), group_rows)
-    around = reduce(DataFrame.union, [g.select("key", "row", "low", "text") for g in groups])
+    around = reduce(DataFrame.union, [g.select("key", "row", "low", "skip", "text") for g in groups])
     searched = around.repartition("key").sortWithinPartitions("key", "row", "low").mapInArrow(_search_groups, "row long, low int, high int")
     return reduce(DataFrame.union, [compared.where("key = 0").select("row", "low", "high"), searched, *repeated])
 

@@ -5,7 +5,8 @@ are ordered by their first ``depth`` bytes, by Larsson and Sadakane's refinement
 groups of suffixes that are still equal are sorted by the rank of what follows,
 which doubles the compared length each time. Common prefixes of neighbours are
 found by Kasai's rule, for all rows side by side: the next suffix of a row shares
-at most one byte less.
+at most one byte less. Suffixes that are equal up to ``depth`` stand in any order, so
+after one of these the rule holds only if the same two texts are neighbours again.
 """
 
 from __future__ import annotations
@@ -47,7 +48,10 @@ def suffix_order(strings: np.ndarray, lengths: np.ndarray, depth: int) -> np.nda
 
 
 def common_prefixes(strings: np.ndarray, lengths: np.ndarray, order: np.ndarray, most: int) -> np.ndarray:
-    """For each suffix in ``order``, the bytes it shares with the one before it, up to ``most``."""
+    """For each suffix in ``order``, the bytes it shares with the one before it, up to ``most``.
+
+    ``order`` must go by at least the first ``most`` bytes.
+    """
     rows, width = strings.shape
     flat = strings.reshape(-1)
     left = (lengths[:, None] - np.arange(width)).reshape(-1)
@@ -55,10 +59,12 @@ def common_prefixes(strings: np.ndarray, lengths: np.ndarray, order: np.ndarray,
     before[order[1:]] = order[:-1]
     shared = np.zeros(rows * width, dtype=np.int64)
     length = np.zeros(rows, dtype=np.int64)
+    last = np.full(rows, -1, dtype=np.int64)
     for start in range(width):
         here = np.arange(rows) * width + start
         other = before[here]
-        length = np.where(other < 0, 0, np.maximum(length - 1, 0))
+        known = (other >= 0) & ((length < most) | (other == last + 1))
+        length, last = np.where(known, np.maximum(length - 1, 0), 0), other
         limit = np.where(other < 0, 0, np.clip(np.minimum(left[here], left[other]), 0, most))
         length = np.minimum(length, np.maximum(limit, 0))
         growing = np.flatnonzero(length < limit)

@@ -48,6 +48,17 @@ def test_overlapping_pieces_of_many_lengths(spark):
     check(spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(7), texts)
 
 
+def test_copies_whose_ends_differ(spark):
+    """Cut copies of a few passages between other letters, which often go on alike after a different byte."""
+    rng = random.Random(11)
+    pool = ["".join(rng.choices("abcdefghijkl", k=168)) for _ in range(60)]
+    texts = {}
+    for i in range(600):
+        source, first, last = rng.choice(pool), rng.randrange(60), rng.randrange(108, 168)
+        texts[i] = "".join([*rng.choices("abcdefghijkl", k=first), source[first:last], *rng.choices("abcdefghijkl", k=168 - last)])
+    check(spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(3), texts)
+
+
 def starts_of_ranges(rows):
     return {(r.row, start) for r in rows for start in range(r.low, r.high + 1)}
 
@@ -132,6 +143,17 @@ def test_suffix_order_and_prefixes():
         assert shared[k] == next((n for n, (x, y) in enumerate(zip(a, b, strict=False)) if x != y), min(len(a), len(b)))
 
 
+def test_prefixes_of_suffixes_that_are_equal_as_far_as_they_are_ordered():
+    rng = np.random.default_rng(5)
+    strings = np.array([np.concatenate([rng.integers(1, 9, 8), np.arange(20, 40), rng.integers(1, 9, 8)]) for _ in range(40)]).astype(np.uint8)
+    order = suffix_order(strings, np.full(40, 36), 16)
+    shared = common_prefixes(strings, np.full(40, 36), order, 16)
+    ends = [strings[p // 36, p % 36 :][:16].tolist() for p in order]
+    for k in range(1, len(order)):
+        a, b = ends[k - 1], ends[k]
+        assert shared[k] == next((n for n, (x, y) in enumerate(zip(a, b, strict=False)) if x != y), min(len(a), len(b)))
+
+
 def test_odd_and_empty_tables(odd_rows):
     assert rp.remove_repeated_passages(odd_rows).count() == odd_rows.count()
     assert rp.remove_repeated_passages(odd_rows.limit(0)).count() == 0
