@@ -29,3 +29,9 @@ def test_no_rows_or_no_lists(spark):
     wanted = spark.createDataFrame([("x",)], "wanted string")
     assert ks.sum_holders(table, wanted.limit(0), "id", ["a"]).count() == 0
     assert ks.sum_holders(table.limit(0), wanted, "id", ["a"]).count() == 0
+
+
+def test_keys_may_hold_other_white_space(spark):
+    table = spark.createDataFrame([(1, "a\tb c", 1), (2, "a b c", 1)], "id long, keys string, a int")
+    wanted = spark.createDataFrame([("a\tb",), ("c",)], "wanted string")
+    assert {r.wanted: r.a for r in ks.sum_holders(table, wanted, "id", ["a"]).collect()} == {"a\tb": 1, "c": 2}

@@ -159,3 +159,20 @@ def test_messages_stand_beside_their_movies(spark, odd):
         ratings = [r.counted_rating for r in rows if r.title is not None]
         shown = float("".join(c for c in rows[0].message.split()[-1] if c.isdigit() or c == "."))
         assert abs(shown - (sum(ratings) / len(ratings) if ratings else 0.0)) <= 0.00501
+
+
+@pytest.fixture
+def listed(spark, monkeypatch):
+    """A small catalog, a request whose words and genres narrow it, and how many patterns were listed by characters."""
+    rows = [("1", "red star", "1990", "drama", 7.0), ("2", "tars red", "1991", "comedy", 6.0), ("3", "blue", "1992", "drama", 5.0)]
+    catalog = spark.createDataFrame(rows, "movie_id string, title string, year_raw string, genres string, avg_rating double")
+    requests = spark.createDataFrame([(1, "Red Star", "drama")], "request_id long, title string, genres string")
+    patterns, chars = [], pr.Matcher.chars
+    monkeypatch.setattr(pr.Matcher, "chars", lambda m, p: patterns.append(p.count()) or chars(m, p))
+    return catalog, requests, patterns
+
+
+def test_tiers_are_counted_without_listing_movies(listed):
+    catalog, requests, patterns = listed
+    assert [tuple(r) for r in pr.narrowing_tiers(catalog, requests).collect()] == [(1, "words_and_genres", 2, 1, 2)]
+    assert sum(patterns) == 0
