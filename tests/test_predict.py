@@ -176,3 +176,10 @@ def test_tiers_are_counted_without_listing_movies(listed):
     catalog, requests, patterns = listed
     assert [tuple(r) for r in pr.narrowing_tiers(catalog, requests).collect()] == [(1, "words_and_genres", 2, 1, 2)]
     assert sum(patterns) == 0
+
+
+def test_popularity_is_counted_without_listing_movies(spark, listed):
+    catalog, requests, patterns = listed
+    totals = spark.createDataFrame([("1", 4), ("2", 6), ("3", 8)], "movie_id string, rating_count long")
+    assert [tuple(r) for r in pr.popularity_batch(catalog, totals, requests).collect()] == [(1, 1, 4.0, 6.0)]
+    assert sum(patterns) == 0
