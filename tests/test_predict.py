@@ -183,3 +183,9 @@ def test_popularity_is_counted_without_listing_movies(spark, listed):
     totals = spark.createDataFrame([("1", 4), ("2", 6), ("3", 8)], "movie_id string, rating_count long")
     assert [tuple(r) for r in pr.popularity_batch(catalog, totals, requests).collect()] == [(1, 1, 4.0, 6.0)]
     assert sum(patterns) == 0
+
+
+def test_only_movies_of_the_narrowed_set_are_listed(listed):
+    catalog, requests, patterns = listed
+    assert [tuple(r) for r in pr.similar_movies(catalog, requests).collect()] == [(1, "red star", "1990", "drama", 7.0)]
+    assert sum(patterns) == 0
