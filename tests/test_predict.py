@@ -189,3 +189,11 @@ def test_only_movies_of_the_narrowed_set_are_listed(listed):
     catalog, requests, patterns = listed
     assert [tuple(r) for r in pr.similar_movies(catalog, requests).collect()] == [(1, "red star", "1990", "drama", 7.0)]
     assert sum(patterns) == 0
+
+
+@pytest.mark.parametrize("rule, supports", [("chars", [2, 2, 2]), ("words", [2, 1, 1])])
+def test_subsets_are_counted_without_listing_movies(listed, rule, supports):
+    catalog, requests, patterns = listed
+    found = pr.subset_support(catalog, requests, rule).orderBy("subset_no").collect()
+    assert [r.support for r in found] == supports
+    assert sum(patterns) == 0
