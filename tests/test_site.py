@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 
 from pyspark.sql import functions as F
@@ -65,3 +66,12 @@ def test_numbers_and_records_as_text(spark):
     summary = spark.createDataFrame([(1, "one"), (2, "none")], "request_id int, outcome string")
     printed = {r.request_id: (r.message, r.records) for r in rp.search_text_report(summary, answer).collect()}
     assert printed == {1: ("Movie Found!", [record]), 2: ("No Movies Found with That Name!", [])}
+
+
+def test_stored_answers_take_little_space_for_repeated_texts(spark):
+    texts = [F.sha2(F.concat(F.lit(str(k)), F.col("id").cast("string")), 256).alias(f"text{k}") for k in range(2)]
+    answers = spark.range(3000).repartition(1).select(*texts, F.explode(F.sequence(F.lit(1), F.lit(200))).alias("request_id"))
+    folder = tempfile.mkdtemp()
+    stored = StoredTable(spark, folder, "answers").replace(answers)
+    assert stored.count() == 600_000
+    assert sum(os.path.getsize(f.removeprefix("file://")) for f in stored.inputFiles()) < 2_000_000
