@@ -197,3 +197,9 @@ def test_subsets_are_counted_without_listing_movies(listed, rule, supports):
     found = pr.subset_support(catalog, requests, rule).orderBy("subset_no").collect()
     assert [r.support for r in found] == supports
     assert sum(patterns) == 0
+
+
+def test_similar_movies_are_looked_up_before_requests_get_their_rows(spark, odd):
+    found = pj.similar_movies_corrected_job(spark, odd)
+    joins = [line for line in found._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join" in line]
+    assert "movie_id" not in joins[0]
