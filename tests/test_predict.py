@@ -199,6 +199,12 @@ def test_subsets_are_counted_without_listing_movies(listed, rule, supports):
     assert sum(patterns) == 0
 
 
+def test_similar_movies_are_not_brought_together_by_request(spark, odd):
+    """The messages, not the many movies, are what moves in the join of the two."""
+    shown = pj.similar_movies_display_job(spark, odd)
+    assert "Join LeftOuter, (request_id" not in shown._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_similar_movies_are_looked_up_before_requests_get_their_rows(spark, odd):
     found = pj.similar_movies_corrected_job(spark, odd)
     joins = [line for line in found._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join" in line]
