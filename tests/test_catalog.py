@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from marquee.plans import catalog_jobs as cj
 from marquee.plans import catalog_sql as cs
+from marquee.sources import lines as ln
 from oracle import assert_same
 
 CASES = [
@@ -39,3 +41,16 @@ def test_catalog_job_matches_sql(spark, request, folder, job, sql):
 def test_catalog_as_of_after_last_arrival_equals_catalog(spark, sf001):
     late = cj.catalog_as_of(spark, sf001, "2100-01-01 00:00:00")
     assert_same(late, sf001, cs.CATALOG_SQL)
+
+
+def test_plain_rating_lines_are_told_by_one_look(spark):
+    """The short look comes first and judges no line otherwise than its fields do."""
+    reasons = {
+        "1::2::7::99": None, "1::2::7": None, "::::7": None, "1::2::7::": None, "1::2::7:::9": None, "1::2:: +7 ::9": None, "1:x::2::7": None,
+        "1::2:::7": "bad_rating", "1:::2::7": None, "1::2::7:5::9": "bad_rating", "1::2::7\n": None, "1::2::7.5::9": "bad_rating", "1::2::::9": "bad_rating",
+        "1::2::2147483647": None, "1::2::2147483648": "bad_rating", "1::2::000000000007": None, "1::2": "too_few_fields", "": "too_few_fields", "1::2::x::3::7": "bad_rating",
+    }
+    lines = spark.createDataFrame([(line,) for line in reasons], "value string").withColumn("reason", ln.rating_line_reason(F.col("value")))
+    assert {r.value: r.reason for r in lines.collect()} == reasons
+    plan = lines._jdf.queryExecution().optimizedPlan().toString()
+    assert -1 < plan.find("RLIKE(value") < plan.find("replace(value")
